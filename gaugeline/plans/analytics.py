@@ -209,3 +209,91 @@ def entry_co2_monthly_avg(spark: SparkSession, folder: str) -> DataFrame:
     docs = filters.in_bucket(metrics_from_events_query(spark, folder), "co2")
     return aggregates.monthly_avg(docs, num("co2"))
 
+
+
+# ---- reference SQL ------------------------------------------------------------
+# DuckDB statements over the same tables (registered as views under their
+# names) that state what each query returns; the tests compare against them.
+
+def _duck_num(key: str, data: str = "data") -> str:
+    """DuckDB form of the reading rule: JSON number or numeric string, finite, else NULL."""
+    t = f"json_extract_string({data}, '$.{key}')"
+    return (f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"AND isfinite(TRY_CAST({t} AS DOUBLE)) THEN TRY_CAST({t} AS DOUBLE) END)")
+
+
+_MONTH = "strftime(timestamp, '%m')"
+
+SCAN_METRICS_SQL = "SELECT id, timestamp, bucket, data FROM metrics"
+SCAN_TYPED_SQL = "SELECT id, timestamp, co2 FROM co2_readings"
+DERIVE_JSON_COLUMNS_SQL = (f"SELECT id, timestamp, bucket, data, {_duck_num('co2')} AS co2, "
+                           f"{_duck_num('humidity')} AS humidity FROM metrics")
+DERIVE_MONTH_SQL = f"SELECT id, timestamp, bucket, data, {_MONTH} AS month FROM metrics"
+SCAN_DERIVED_SQL = (f"SELECT id, timestamp, bucket, data, {_duck_num('co2')} AS co2, "
+                    f"{_duck_num('humidity')} AS humidity, {_MONTH} AS month FROM metrics")
+PROJECT_FIELDS_SQL = (
+    "SELECT id, bucket, " + ", ".join(f"{_duck_num(k)} AS {k}" for k in
+                                      ("co2", "humidity", "lux", "longitude", "latitude"))
+    + ", " + ", ".join(f"json_extract_string(data, '$.{k}') AS \"{k}\"" for k in ("level", "endpoint", "user"))
+    + " FROM metrics")
+FILTER_BUCKET_SQL = "SELECT id, timestamp, bucket, data FROM metrics WHERE bucket = 'co2'"
+FILTER_FIELD_EQUALS_SQL = ("SELECT id, timestamp, bucket, data FROM metrics "
+                           "WHERE json_extract_string(data, '$.level') = 'error'")
+FILTER_ABOVE_SQL = (f"SELECT id, timestamp, bucket, {_duck_num('co2')} AS co2 FROM metrics "
+                    f"WHERE {_duck_num('co2')} > 1990")
+FILTER_TRUTHY_SQL = (f"SELECT id, timestamp, bucket, {_duck_num('humidity')} AS humidity FROM metrics "
+                     f"WHERE {_duck_num('humidity')} <> 0")
+FILTER_LOOKBACK_SQL = ("SELECT id, timestamp, bucket FROM metrics "
+                       "WHERE timestamp > TIMESTAMP '2024-01-01 00:00:00' - INTERVAL 90 DAY")
+GPS_BOUNDING_BOX_SQL = (
+    f"SELECT id, {_duck_num('longitude')} AS longitude, {_duck_num('latitude')} AS latitude FROM metrics "
+    f"WHERE bucket = 'location' AND {_duck_num('longitude')} > 6 AND {_duck_num('longitude')} < 10 "
+    f"AND {_duck_num('latitude')} > 45 AND {_duck_num('latitude')} < 50")
+GPS_BOUNDING_BOX_FLOAT32_SQL = (
+    f"SELECT id, longitude, latitude FROM (SELECT id, bucket, CAST({_duck_num('longitude')} AS FLOAT) AS longitude, "
+    f"CAST({_duck_num('latitude')} AS FLOAT) AS latitude FROM metrics) "
+    "WHERE bucket = 'location' AND longitude > CAST(6 AS FLOAT) AND longitude < CAST(10 AS FLOAT) "
+    "AND latitude > CAST(45 AS FLOAT) AND latitude < CAST(50 AS FLOAT)")
+CO2_HIGH_COUNT_SQL = f"SELECT count(*) AS count FROM metrics WHERE {_duck_num('co2')} > 1990"
+CO2_HIGH_COUNT_ROUNDED_SQL = (f"SELECT count(*) AS count FROM metrics WHERE {_duck_num('co2')} <> 0 "
+                              f"AND round({_duck_num('co2')}) > 1990")
+CO2_HIGH_COUNT_TYPED_SQL = "SELECT count(*) AS count FROM co2_readings WHERE co2 > 1990"
+CO2_MONTHLY_AVG_SQL = (f"SELECT {_MONTH} AS month, avg({_duck_num('co2')}) AS avg FROM metrics "
+                       f"WHERE bucket = 'co2' GROUP BY 1")
+CO2_MONTHLY_AVG_ROUNDED_SQL = (f"SELECT {_MONTH} AS month, avg(round_even({_duck_num('co2')}, 0)) AS avg "
+                               f"FROM metrics WHERE bucket = 'co2' GROUP BY 1")
+HUMIDITY_MONTHLY_AVG_SQL = (f"SELECT {_MONTH} AS month, avg({_duck_num('humidity')}) AS avg FROM metrics "
+                            f"WHERE {_duck_num('humidity')} <> 0 GROUP BY 1")
+HUMIDITY_MONTHLY_AVG_SAMPLE_SQL = (f"SELECT {_MONTH} AS month, min(timestamp) AS timestamp, "
+                                   f"avg({_duck_num('humidity')}) AS avg FROM metrics "
+                                   f"WHERE {_duck_num('humidity')} <> 0 GROUP BY 1")
+HUMIDITY_MONTHLY_AVG_TYPED_SQL = (f"SELECT {_MONTH} AS month, avg(humidity) AS avg "
+                                  "FROM humidity_readings GROUP BY 1")
+ERRORS_BY_ENDPOINT_SQL = (
+    "SELECT json_extract_string(data, '$.endpoint') AS endpoint, count(*) AS count FROM metrics "
+    "WHERE bucket = 'logs' AND json_extract_string(data, '$.level') = 'error' "
+    "AND timestamp > TIMESTAMP '2023-10-03 00:00:00' GROUP BY 1 ORDER BY count")
+ERRORS_BY_ENDPOINT_INCLUSIVE_SQL = ERRORS_BY_ENDPOINT_SQL.replace("timestamp > ", "timestamp >= ")
+LATEST_ROWS_SQL = "SELECT id, timestamp, bucket, data FROM metrics ORDER BY id DESC LIMIT 10"
+CHRONOLOGICAL_ORDER_SQL = (
+    "SELECT row_number() OVER (ORDER BY timestamp, CASE bucket WHEN 'location' THEN 1 WHEN 'co2' THEN 2 "
+    "WHEN 'logs' THEN 3 ELSE 4 END, id) AS position, id, timestamp, bucket FROM metrics")
+METRICS_FROM_EVENTS_SQL = (
+    "WITH e AS (SELECT event_id, user_id, event_type, CAST(round(value * 100) AS BIGINT) AS c, "
+    "(event_id * 2654435761) % 4294967296 AS h, "
+    "TIMESTAMP '2023-01-01 00:00:00' + (ts - TIMESTAMP '2024-01-01 00:00:00') * 14 AS t FROM events) "
+    "SELECT event_id + 1 AS id, t AS timestamp, "
+    "CASE event_type WHEN 'view' THEN 'co2' WHEN 'click' THEN 'location' WHEN 'error' THEN 'logs' "
+    "WHEN 'signup' THEN 'humidity' ELSE 'brightness' END AS bucket, "
+    "CASE event_type WHEN 'view' THEN '{\"co2\":' || (h % 5000)::VARCHAR || '.' || (c % 10)::VARCHAR || '}' "
+    "WHEN 'click' THEN '{\"latitude\":' || (40 + h % 15)::VARCHAR || '.' || (c % 10)::VARCHAR "
+    "|| ',\"longitude\":' || (user_id % 15)::VARCHAR || '.' || (event_id % 10)::VARCHAR || '}' "
+    "WHEN 'error' THEN '{\"endpoint\":\"/api/' || (user_id % 12)::VARCHAR || '\",\"level\":\"' "
+    "|| CASE WHEN c % 4 = 0 THEN 'error' ELSE 'success' END || '\",\"message\":\"m' || c::VARCHAR "
+    "|| '\",\"span_id\":' || h::VARCHAR || ',\"user\":\"u' || user_id::VARCHAR || '\"}' "
+    "WHEN 'signup' THEN '{\"humidity\":' || CASE WHEN c % 20 = 0 THEN '0' "
+    "ELSE (h % 100)::VARCHAR || '.' || (c % 10)::VARCHAR END || '}' "
+    "ELSE '{\"lux\":' || c::VARCHAR || '}' END AS data FROM e")
+ENTRY_CO2_MONTHLY_AVG_SQL = (
+    f"SELECT {_MONTH} AS month, avg(TRY_CAST(json_extract_string(data, '$.co2') AS DOUBLE)) AS avg "
+    f"FROM ({METRICS_FROM_EVENTS_SQL}) WHERE bucket = 'co2' GROUP BY 1")
