@@ -55,7 +55,7 @@ def _is_object(v: Column) -> Column:
 
 
 def _field(v: Column, key: str) -> Column:
-    return F.try_variant_get(v, f"$.{key}")
+    return F.try_variant_get(v, f"$.{key}", "variant")
 
 
 def _is_string(v: Column) -> Column:
