@@ -40,7 +40,7 @@ def _count(span_ms: int, every_ms: int) -> int:
 def uniform(seed: int, field: str, index: Column) -> Column:
     """Deterministic draw in [0, 1) from ``(seed, field, index)``."""
     h = F.xxhash64(F.lit(seed), F.lit(field), index)
-    return F.shiftright(h, 11).bitwise_and(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
+    return F.shiftright(h, 11).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
 
 
 def _at(start: str, offset_ms: Column) -> Column:

@@ -21,8 +21,6 @@ appended; nothing is rewritten in place.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
@@ -70,7 +68,7 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     mark = purge_mark(spark, path)
     if mark is not None:
         df = df.where(F.col("id") > F.lit(mark))
-    return df
+    return df.select(*schema.fieldNames())
 
 
 def highest_id(spark: SparkSession, paths: list[str]) -> int:
@@ -115,20 +113,18 @@ def purge(spark: SparkSession, paths: list[str]) -> list[tuple[str, int]]:
     Returns ``(path, rows_removed)`` per table. All tables get the same mark,
     the highest id any of them issued, so a shared counter continues above it.
     """
-    counts = []
-    for path in paths:
-        counts.append((path, 0))
     mark = highest_id(spark, paths)
+    id_only = StructType([StructField("id", LongType(), True)])
     result = []
-    for path, _ in counts:
-        visible = spark.read.schema(StructType([StructField("id", LongType(), True)])).parquet(path)
+    for path in paths:
+        visible = spark.read.schema(id_only).parquet(path)
         old = purge_mark(spark, path)
         if old is not None:
             visible = visible.where(F.col("id") > F.lit(old))
         removed = visible.count()
         stamp = spark.createDataFrame([(mark,)], "purged_through bigint").withColumn(
             "purged_at", F.localtimestamp())
-        stamp.write.mode("append").parquet(f"{path}/{PURGE_FOLDER}")
+        stamp.coalesce(1).write.mode("append").parquet(f"{path}/{PURGE_FOLDER}")
         result.append((path, removed))
     return result
 
@@ -183,15 +179,16 @@ class MetricsStore:
     def append_typed(self, sensor: str, df: DataFrame) -> None:
         append(df, self.typed_paths[sensor], schemas.TYPED[schemas.SENSOR_TABLES[sensor]])
 
+    def purge_metrics(self) -> int:
+        """Empty metrics; returns the number of rows removed."""
+        return purge(self.spark, [self.metrics_path])[0][1]
+
+    def purge_typed(self) -> dict[str, int]:
+        """Empty the four typed tables under their shared counter; rows removed per table."""
+        removed = dict(purge(self.spark, list(self.typed_paths.values())))
+        return {schemas.SENSOR_TABLES[s]: removed[p] for s, p in self.typed_paths.items()}
+
     def append_quarantine(self, df: DataFrame) -> None:
         append(df, self.quarantine_path, schemas.QUARANTINE, ("source",),
                not_null=["source", "request_id", "reason"])
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local checks."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def is_folder(path: str) -> bool:
-    return os.path.isdir(local_path(path))
