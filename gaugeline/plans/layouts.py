@@ -127,3 +127,26 @@ def layout_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
     parts = [measures("json", json_layout), measures("derived", derived_layout), measures("typed", typed)]
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+# ---- reference SQL ------------------------------------------------------------
+# DuckDB statement over the ``metrics`` view stating what the conversion returns.
+
+def _readings_sql() -> str:
+    from gaugeline.plans.analytics import _duck_num
+
+    cols = []
+    for sensor, names in schemas.SENSOR_READINGS.items():
+        for c in names:
+            cols.append(f"CASE WHEN bucket = '{sensor}' THEN {_duck_num(c)} END AS {c}")
+    return ", ".join(cols)
+
+
+ROUTE_METRICS_TO_TYPED_SQL = (
+    "SELECT source_id, sensor, row_number() OVER (ORDER BY source_id) AS id, timestamp, "
+    "co2, humidity, lux, longitude, latitude FROM ("
+    f"SELECT id AS source_id, bucket AS sensor, timestamp, {_readings_sql()} FROM metrics "
+    "WHERE bucket IN ('co2', 'humidity', 'brightness', 'location')) r "
+    "WHERE (sensor = 'co2' AND co2 IS NOT NULL) OR (sensor = 'humidity' AND humidity IS NOT NULL) "
+    "OR (sensor = 'brightness' AND lux IS NOT NULL) "
+    "OR (sensor = 'location' AND longitude IS NOT NULL AND latitude IS NOT NULL)")
