@@ -25,19 +25,23 @@ TIMESTAMP_PATTERN = (
 
 
 def parse_timestamp(text: Column) -> Column:
-    """Parse timestamp text to a UTC ``TIMESTAMP_NTZ``; NULL when invalid."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, TIMESTAMP_PATTERN, i)
+    """Parse timestamp text to a UTC ``TIMESTAMP_NTZ``; NULL when invalid.
 
+    Three regex passes per value: a shape test, a rewrite into canonical
+    ``yyyy-MM-dd HH:mm:ss.ffffff`` text (fraction padded, then cut to
+    microseconds) and the zone suffix. ``try_cast`` then rejects impossible
+    calendar values such as February 30.
+    """
     shaped = text.rlike(TIMESTAMP_PATTERN)
-    fraction = F.rpad(F.substring(part(4), 1, 6), 6, "0")
-    local = F.concat(part(1), F.lit(" "), part(2), F.lit("."), fraction).try_cast("timestamp_ntz")
-    sign = F.when(part(6) == "-", F.lit(-1)).otherwise(F.lit(1))
-    hours = F.when(part(7) == "", F.lit(0)).otherwise(part(7).try_cast("int"))
-    minutes = F.when(part(8) == "", F.lit(0)).otherwise(part(8).try_cast("int"))
+    canonical = F.substring(F.regexp_replace(text, TIMESTAMP_PATTERN, "$1 $2.$4000000"), 1, 26)
+    local = canonical.try_cast("timestamp_ntz")
+    zone = F.regexp_extract(text, TIMESTAMP_PATTERN, 5)
+    has_offset = zone.startswith("+") | zone.startswith("-")
+    hours = F.when(has_offset, F.substring(zone, 2, 2).try_cast("int")).otherwise(F.lit(0))
+    minutes = F.when(has_offset, F.substring(zone, 5, 2).try_cast("int")).otherwise(F.lit(0))
+    sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
     offset_ok = (hours <= 23) & (minutes <= 59)
-    offset_minutes = sign * (hours * 60 + minutes)
-    utc = F.timestamp_add("MINUTE", -offset_minutes, local)
+    utc = F.timestamp_add("MINUTE", -sign * (hours * 60 + minutes), local)
     return F.when(shaped & offset_ok, utc)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline import schemas
-from gaugeline.functions import num, parse_timestamp
+from gaugeline.functions import num_text, parse_timestamp
 
 MALFORMED = "malformed"
 BAD_BUCKET = "bad bucket"
@@ -66,23 +66,6 @@ def _string(v: Column) -> Column:
     return F.when(_is_string(v), F.try_variant_get(v, "$", "string"))
 
 
-def _timestamp(envelope: Column, null_means_absent: bool) -> tuple[Column, Column]:
-    """``(ok, value)`` for the envelope's timestamp; value NULL means "use arrival time"."""
-    ts = _field(envelope, "timestamp")
-    absent = ts.isNull()
-    is_null = F.coalesce(F.is_variant_null(ts), F.lit(False))
-    parsed = parse_timestamp(_string(ts))
-    if null_means_absent:
-        ok = absent | is_null | parsed.isNotNull()
-    else:
-        ok = absent | (~is_null & parsed.isNotNull())
-    return ok, parsed
-
-
-def _data_json(envelope: Column) -> Column:
-    return F.to_json(_field(envelope, "data"))
-
-
 def _first_reason(*checks: tuple[Column, str]) -> Column:
     reason = F.lit(None).cast("string")
     for failed, name in reversed(checks):
@@ -90,32 +73,69 @@ def _first_reason(*checks: tuple[Column, str]) -> Column:
     return reason
 
 
+# Intermediate columns. Each expensive step (JSON parse, variant lookups,
+# timestamp parsing) is computed once into its own column; Spark keeps such a
+# column instead of inlining it into every condition that reads it.
+_V, _TS, _TS_TEXT, _TS_NULL, _TS_OK, _DATA = "__v", "__ts", "__ts_text", "__ts_null", "__ts_ok", "__data"
+
+
+def _with_envelope(df: DataFrame, source: str, null_means_absent: bool, keys: tuple[str, ...]) -> DataFrame:
+    """Parse ``source`` once and pull out the envelope fields the checks need."""
+    df = df.withColumn(_V, F.try_parse_json(F.col(source)) if source == "body" else F.col(source))
+    fields = {f"__f_{k}": _field(F.col(_V), k) for k in keys}
+    fields["__is_object"] = _is_object(F.col(_V))
+    fields["__ts_v"] = _field(F.col(_V), "timestamp")
+    fields[_DATA] = _field(F.col(_V), "data")
+    df = df.withColumns(fields)
+    df = df.withColumns({
+        _TS_TEXT: _string(F.col("__ts_v")),
+        _TS_NULL: F.coalesce(F.is_variant_null(F.col("__ts_v")), F.lit(False)),
+    })
+    df = df.withColumn(_TS, parse_timestamp(F.col(_TS_TEXT)))
+    absent = F.col("__ts_v").isNull()
+    parsed = F.col(_TS).isNotNull()
+    ok = absent | F.col(_TS_NULL) | parsed if null_means_absent else absent | (~F.col(_TS_NULL) & parsed)
+    return df.withColumn(_TS_OK, ok)
+
+
+def _drop_work(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("__")])
+
+
 def check_bucketed(posts: DataFrame) -> DataFrame:
     """Add ``reason`` (NULL if accepted), ``timestamp``, ``bucket`` and ``data``."""
-    v = F.try_parse_json("body")
-    bucket = _field(v, "bucket")
-    ts_ok, ts = _timestamp(v, null_means_absent=True)
-    reason = _first_reason((~_is_object(v), MALFORMED), (~_is_string(bucket), BAD_BUCKET),
-                           (_field(v, "data").isNull(), MISSING_DATA), (~ts_ok, BAD_TIMESTAMP))
-    return posts.withColumns({
+    df = _with_envelope(posts, "body", null_means_absent=True, keys=("bucket",))
+    df = df.withColumn("__bucket_is_string", _is_string(F.col("__f_bucket")))
+    reason = _first_reason((~F.col("__is_object"), MALFORMED), (~F.col("__bucket_is_string"), BAD_BUCKET),
+                           (F.col(_DATA).isNull(), MISSING_DATA), (~F.col(_TS_OK), BAD_TIMESTAMP))
+    df = df.withColumns({
         "reason": reason,
-        "timestamp": F.coalesce(ts, F.col("received_at")),
-        "bucket": _string(bucket),
-        "data": _data_json(v),
+        "timestamp": F.coalesce(F.col(_TS), F.col("received_at")),
+        "bucket": F.when(F.col("__bucket_is_string"), F.try_variant_get(F.col("__f_bucket"), "$", "string")),
+        "data": F.to_json(F.col(_DATA)),
     })
+    return _drop_work(df)
 
 
 def check_plain(posts: DataFrame) -> DataFrame:
     """Add ``reason``, ``timestamp`` and ``data`` for ``{timestamp?, data}`` bodies."""
-    v = F.try_parse_json("body")
-    ts_ok, ts = _timestamp(v, null_means_absent=False)
-    reason = _first_reason((~_is_object(v), MALFORMED), (_field(v, "data").isNull(), MISSING_DATA),
-                           (~ts_ok, BAD_TIMESTAMP))
-    return posts.withColumns({
+    df = _with_envelope(posts, "body", null_means_absent=False, keys=())
+    reason = _first_reason((~F.col("__is_object"), MALFORMED), (F.col(_DATA).isNull(), MISSING_DATA),
+                           (~F.col(_TS_OK), BAD_TIMESTAMP))
+    df = df.withColumns({
         "reason": reason,
-        "timestamp": F.coalesce(ts, F.col("received_at")),
-        "data": _data_json(v),
+        "timestamp": F.coalesce(F.col(_TS), F.col("received_at")),
+        "data": F.to_json(F.col(_DATA)),
     })
+    return _drop_work(df)
+
+
+def _element_ts(e: Column) -> tuple[Column, Column]:
+    """``(ok, value)`` of one array element's timestamp (absent ok, null invalid)."""
+    ts = _field(e, "timestamp")
+    is_null = F.coalesce(F.is_variant_null(ts), F.lit(False))
+    parsed = parse_timestamp(_string(ts))
+    return ts.isNull() | (~is_null & parsed.isNotNull()), parsed
 
 
 def check_array(posts: DataFrame) -> DataFrame:
@@ -124,51 +144,58 @@ def check_array(posts: DataFrame) -> DataFrame:
     The first reason that applies to any element decides; an empty array is
     accepted and yields nothing.
     """
-    elements = F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")
-    not_object = F.exists(elements, lambda e: ~_is_object(e))
-    no_data = F.exists(elements, lambda e: _field(e, "data").isNull())
-    bad_ts = F.exists(elements, lambda e: ~_timestamp(e, null_means_absent=False)[0])
-    reason = _first_reason((elements.isNull() | not_object, MALFORMED), (no_data, MISSING_DATA),
-                           (bad_ts, BAD_TIMESTAMP))
-    return posts.withColumns({"reason": reason, "elements": elements})
+    df = posts.withColumn("elements", F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>"))
+    elements = F.col("elements")
+    df = df.withColumns({
+        "__not_object": F.exists(elements, lambda e: ~_is_object(e)),
+        "__no_data": F.exists(elements, lambda e: _field(e, "data").isNull()),
+        "__bad_ts": F.exists(elements, lambda e: ~_element_ts(e)[0]),
+    })
+    reason = _first_reason((elements.isNull() | F.col("__not_object"), MALFORMED),
+                           (F.col("__no_data"), MISSING_DATA), (F.col("__bad_ts"), BAD_TIMESTAMP))
+    return _drop_work(df.withColumn("reason", reason))
 
 
 def explode_array(checked: DataFrame) -> DataFrame:
     """One row per element of accepted arrays: ``(request_id, position, timestamp, data)``."""
     accepted = checked.where(F.col("reason").isNull())
     rows = accepted.select("request_id", "received_at",
-                           F.posexplode("elements").alias("position", "element"))
-    _, ts = _timestamp(F.col("element"), null_means_absent=False)
-    return rows.select("request_id", F.col("position").cast(schemas.POSITION_TYPE).alias("position"),
-                       F.coalesce(ts, F.col("received_at")).alias("timestamp"),
-                       _data_json(F.col("element")).alias("data"))
+                           F.posexplode("elements").alias("position", "__element"))
+    df = _with_envelope(rows, "__element", null_means_absent=False, keys=())
+    return df.select("request_id", F.col("position").cast(schemas.POSITION_TYPE).alias("position"),
+                     F.coalesce(F.col(_TS), F.col("received_at")).alias("timestamp"),
+                     F.to_json(F.col(_DATA)).alias("data"))
 
 
 def check_typed(posts: DataFrame) -> DataFrame:
     """Add ``reason``, ``type``, ``timestamp`` and the five reading columns."""
-    v = F.try_parse_json("body")
-    kind = _field(v, "type")
-    type_name = _string(kind)
-    ts_ok, ts = _timestamp(v, null_means_absent=False)
-    data = _data_json(v)
-    readings = {r: num(r, data) for r in schemas.READING_COLUMNS}
+    df = _with_envelope(posts, "body", null_means_absent=False, keys=("type",))
+    df = df.withColumns({
+        "__type_is_string": _is_string(F.col("__f_type")),
+        "__data_json": F.to_json(F.col(_DATA)),
+    })
+    df = df.withColumn("type", F.when(F.col("__type_is_string"),
+                                      F.try_variant_get(F.col("__f_type"), "$", "string")))
+    df = df.select("*", F.json_tuple("__data_json", *schemas.READING_COLUMNS).alias(
+        *[f"__raw_{c}" for c in schemas.READING_COLUMNS]))
+    type_name = F.col("type")
+    own = {c: F.lit(None).cast("double") for c in schemas.READING_COLUMNS}
+    for sensor, cols in schemas.SENSOR_READINGS.items():
+        for c in cols:
+            own[c] = F.when(type_name == F.lit(sensor), num_text(F.col(f"__raw_{c}"))).cast("double")
+    df = df.withColumns(own)
     usable = F.lit(False)
     for sensor, cols in schemas.SENSOR_READINGS.items():
         present = F.lit(True)
         for c in cols:
-            present = present & readings[c].isNotNull()
+            present = present & F.col(c).isNotNull()
         usable = F.when(type_name == F.lit(sensor), present).otherwise(usable)
-    known = type_name.isin(*schemas.SENSOR_READINGS)
-    reason = _first_reason((~_is_object(v), MALFORMED), (~_is_string(kind), BAD_TYPE),
-                           (_field(v, "data").isNull(), MISSING_DATA), (~ts_ok, BAD_TIMESTAMP),
-                           (~F.coalesce(known, F.lit(False)), UNKNOWN_TYPE), (~usable, MISSING_READING))
-    # Readings belong to the row's own sensor only; other columns stay NULL.
-    own = {c: F.when(F.lit(False), F.lit(None)) for c in schemas.READING_COLUMNS}
-    for sensor, cols in schemas.SENSOR_READINGS.items():
-        for c in cols:
-            own[c] = F.when(type_name == F.lit(sensor), readings[c]).cast("double")
-    return posts.withColumns({"reason": reason, "type": type_name,
-                              "timestamp": F.coalesce(ts, F.col("received_at")), **own})
+    known = F.coalesce(type_name.isin(*schemas.SENSOR_READINGS), F.lit(False))
+    reason = _first_reason((~F.col("__is_object"), MALFORMED), (~F.col("__type_is_string"), BAD_TYPE),
+                           (F.col(_DATA).isNull(), MISSING_DATA), (~F.col(_TS_OK), BAD_TIMESTAMP),
+                           (~known, UNKNOWN_TYPE), (~usable, MISSING_READING))
+    df = df.withColumns({"reason": reason, "timestamp": F.coalesce(F.col(_TS), F.col("received_at"))})
+    return _drop_work(df)
 
 
 def rejected(checked: DataFrame, source: str) -> DataFrame:
