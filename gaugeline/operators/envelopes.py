@@ -41,9 +41,11 @@ def unique_requests(posts: DataFrame, presorted: bool = False) -> DataFrame:
 
     Range-partitions on ``request_id`` so the same exchange also serves the
     ordered id numbering that follows (``number_rows(..., presorted=True)``).
+    Because copies are whole-row equal, ``distinct`` removes them with a hash
+    aggregate inside each range partition (no sort, no second exchange).
     """
     ranged = posts if presorted else posts.repartitionByRange("request_id")
-    return ranged.dropDuplicates(["request_id"])
+    return ranged.distinct()
 
 
 def _kind(v: Column) -> Column:

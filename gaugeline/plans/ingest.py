@@ -121,22 +121,27 @@ def ingest_typed(spark: SparkSession, posts: DataFrame, store: MetricsStore,
     return stored.select(*TYPED_OUTPUT)
 
 
-def rejections(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rejected request of the four raw upload tables: ``(source, request_id, reason, body)``.
+CHECKS = {
+    "bucketed_posts": envelopes.check_bucketed,
+    "plain_posts": envelopes.check_plain,
+    "array_posts": envelopes.check_array,
+    "typed_posts": envelopes.check_typed,
+}
 
-    Uses the same checks and reason order as the ingest jobs.
+
+def rejected_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """``(source, request_id, reason)`` of every rejected request of the four upload tables.
+
+    The checks run once per raw row and only the narrow verdict is kept
+    (persisted), so the filter on ``reason`` does not re-run the JSON parse.
+    Copies of a request share their verdict; ``distinct`` keeps one.
     """
     configure(spark)
-    checks = {
-        "bucketed_posts": envelopes.check_bucketed,
-        "plain_posts": envelopes.check_plain,
-        "array_posts": envelopes.check_array,
-        "typed_posts": envelopes.check_typed,
-    }
     parts = []
-    for source, check in checks.items():
-        unique = read_table(spark, folder, source).dropDuplicates(["request_id"])
-        parts.append(envelopes.rejected(check(unique), source).select("source", "request_id", "reason", "body"))
+    for source, check in CHECKS.items():
+        verdicts = (check(read_table(spark, folder, source)).select(
+            F.lit(source).alias("source"), "request_id", "reason").persist(StorageLevel.MEMORY_AND_DISK))
+        parts.append(verdicts.where(F.col("reason").isNotNull()).distinct())
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -146,16 +151,23 @@ def rejections(spark: SparkSession, folder: str) -> DataFrame:
 # ---- jobs over a folder of tables -------------------------------------------------
 
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Write every rejected request to a quarantine table partitioned by source; read it back."""
+    """Write every rejected request with its original body to a quarantine table
+    partitioned by source; read it back as ``(source, request_id, reason, body)``."""
+    verdicts = rejected_requests(spark, folder)
+    bodies = None
+    for source in CHECKS:
+        raw = read_table(spark, folder, source).select(F.lit(source).alias("source"), "request_id", "body")
+        bodies = raw if bodies is None else bodies.unionByName(raw)
+    rows = verdicts.join(bodies, ["source", "request_id"]).dropDuplicates(["source", "request_id"])
     path = scratch_dir(spark, "quarantine") + "/quarantine"
-    rejections(spark, folder).write.partitionBy("source").parquet(path)
+    rows.write.partitionBy("source").parquet(path)
     return (spark.read.schema("request_id bigint, reason string, body string, source string").parquet(path)
             .select("source", "request_id", "reason", "body"))
 
 
 def rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected requests per source table and reason."""
-    return (rejections(spark, folder).groupBy("source", "reason")
+    return (rejected_requests(spark, folder).groupBy("source", "reason")
             .agg(F.count(F.lit(1)).alias("requests")))
 
 
