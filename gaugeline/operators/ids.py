@@ -19,6 +19,7 @@ the leading column is still split across partitions when later columns vary.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,17 +31,23 @@ _BEFORE = "__before"
 
 
 def number_rows(df: DataFrame, order_by: list[str | Column], first: int = 1, name: str = "id",
-                partitions: int | None = None, presorted: bool = False) -> DataFrame:
+                partitions: int | None = None, presorted: bool = False,
+                cache_input: bool = False) -> DataFrame:
     """Add ``name``: consecutive integers from ``first`` following ``order_by``.
 
     Rows that tie on the whole key get distinct numbers in an unspecified
     order; include a unique column in ``order_by`` for a repeatable result.
     ``presorted`` skips the range exchange when ``df`` is already
     range-partitioned on the leading key (for example by ``unique_requests``).
+    ``cache_input`` keeps an expensive input (such as one computed from JSON
+    payloads) on the executors while it is sampled for range bounds and
+    shuffled, so it is computed once instead of twice.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    if cache_input:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
     if presorted:
         ranged = df
     elif partitions:
@@ -51,6 +58,8 @@ def number_rows(df: DataFrame, order_by: list[str | Column], first: int = 1, nam
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_SEQ, F.monotonically_increasing_id())
               .checkpoint(eager=True))
+    if cache_input:
+        df.unpersist()
     sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__rows"))
     running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PART, F.coalesce(F.sum("__rows").over(running), F.lit(0)).alias(_BEFORE))

@@ -8,17 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline import schemas
-from gaugeline.functions import num
+from gaugeline.functions import num_text
 from gaugeline.operators.ids import number_rows
 
 
-def readings_of(sensor_col: Column, data: str = "data") -> dict[str, Column]:
-    """The five reading columns, each filled only for rows of its own sensor."""
+def with_readings(df: DataFrame, sensor_col: str, data: str = "data") -> DataFrame:
+    """Add the five reading columns, each filled only for rows of its own sensor.
+
+    ``json_tuple`` parses each payload once for all five keys.
+    """
+    raw = [f"__raw_{c}" for c in schemas.READING_COLUMNS]
+    df = df.select("*", F.json_tuple(F.col(data), *schemas.READING_COLUMNS).alias(*raw))
     out = {}
     for sensor, cols in schemas.SENSOR_READINGS.items():
         for c in cols:
-            out[c] = F.when(sensor_col == F.lit(sensor), num(c, data))
-    return out
+            out[c] = F.when(F.col(sensor_col) == F.lit(sensor), num_text(F.col(f"__raw_{c}")))
+    return df.withColumns(out).drop(*raw)
 
 
 def usable_reading(sensor_col: Column) -> Column:
@@ -39,11 +44,10 @@ def metrics_to_typed(metrics: DataFrame, first_id: int = 1) -> DataFrame:
     longitude, latitude)`` with new ids from ``first_id`` in ``source_id`` order,
     one counter across all four sensors.
     """
-    routed = (metrics.where(F.col("bucket").isin(*schemas.SENSOR_READINGS))
-              .select(F.col("id").alias("source_id"), F.col("bucket").alias("sensor"), "timestamp",
-                      *[c.alias(n) for n, c in readings_of(F.col("bucket")).items()]))
-    routed = routed.where(usable_reading(F.col("sensor")))
-    numbered = number_rows(routed, ["source_id"], first=first_id, name="id")
+    candidates = (metrics.where(F.col("bucket").isin(*schemas.SENSOR_READINGS))
+                  .select(F.col("id").alias("source_id"), F.col("bucket").alias("sensor"), "timestamp", "data"))
+    routed = with_readings(candidates, "sensor").drop("data").where(usable_reading(F.col("sensor")))
+    numbered = number_rows(routed, ["source_id"], first=first_id, name="id", cache_input=True)
     return numbered.select("source_id", "sensor", "id", "timestamp", *schemas.READING_COLUMNS)
 
 
