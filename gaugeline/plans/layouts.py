@@ -150,3 +150,16 @@ ROUTE_METRICS_TO_TYPED_SQL = (
     "WHERE (sensor = 'co2' AND co2 IS NOT NULL) OR (sensor = 'humidity' AND humidity IS NOT NULL) "
     "OR (sensor = 'brightness' AND lux IS NOT NULL) "
     "OR (sensor = 'location' AND longitude IS NOT NULL AND latitude IS NOT NULL)")
+
+
+def backfill_derived(spark: SparkSession, plain_path: str, target_path: str) -> DataFrame:
+    """Rewrite a plain document table with co2, humidity and month columns.
+
+    Rows stored before the derived layout existed get the same values that
+    ``ingest_plain(..., derived=True)`` writes for new rows, because both use
+    the same column expressions. The source table is left unchanged.
+    """
+    configure(spark)
+    plain = spark.read.schema(schemas.PLAIN).parquet(plain_path)
+    with_month(with_derived(plain)).write.parquet(target_path)
+    return spark.read.schema(schemas.PLAIN_DERIVED).parquet(target_path)

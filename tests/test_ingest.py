@@ -184,3 +184,16 @@ def test_plain_ingest_numbers_from_one(spark, derived):
             co2 = brute.num(d.get("co2")) if isinstance(d, dict) else None
             assert r.co2 == co2
             assert r.month == r.timestamp.strftime("%m")
+
+
+def test_backfilled_rows_match_ingested_rows(spark):
+    from gaugeline.plans.layouts import backfill_derived
+
+    root = scratch_dir(spark, "test-backfill")
+    posts = read_table(spark, data_dir("sf0.001"), "plain_posts")
+    ingest.ingest_plain(spark, posts, root + "/plain", root + "/q")
+    derived = ingest.ingest_plain(spark, posts, root + "/derived", root + "/q2", derived=True)
+    back = backfill_derived(spark, root + "/plain", root + "/backfilled")
+    cols = ["id", "timestamp", "data", "co2", "humidity", "month"]
+    assert back.select(*cols).exceptAll(derived.select(*cols)).count() == 0
+    assert derived.select(*cols).exceptAll(back.select(*cols)).count() == 0
