@@ -3,10 +3,10 @@
 Aggregates are Spark streaming aggregations in ``complete`` mode: the running
 counts and sums live in the state store under the checkpoint, so a restart
 neither loses nor double-counts rows. After every micro-batch the complete
-result is appended to a result table as one snapshot tagged with its
-``batch_id``; ``current`` reads the latest snapshot. A rerun micro-batch
-writes an identical snapshot, and rows are unique per key within a snapshot,
-so reading deduplicates by key.
+result is written to the result table as one snapshot folder
+``batch_id=N``; ``current`` lists the folders and reads only the newest. A
+rerun micro-batch appends an identical snapshot to its own folder, and rows
+are unique per key within a snapshot, so reading deduplicates by key.
 
 GPS box matches are a stateless filter written with Spark's exactly-once file
 sink.
@@ -27,7 +27,7 @@ CO2_THRESHOLD = 1990.0
 
 def _snapshot_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+        batch.coalesce(1).write.mode("append").parquet(f"{path}/batch_id={batch_id}")
     return write
 
 
@@ -64,12 +64,29 @@ def start_result(agg: DataFrame, path: str, checkpoint: str, trigger: dict | Non
     return _start_complete(agg, path, checkpoint, trigger, name)
 
 
+def latest_batch(spark: SparkSession, path: str) -> int | None:
+    """Highest ``batch_id=N`` folder of a result table (a file-system listing, no data read)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(root)
+           if st.isDirectory() and st.getPath().getName().startswith("batch_id=")]
+    return max(ids) if ids else None
+
+
 def current(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
-    """The latest complete snapshot of a result table, one row per key."""
-    snaps = spark.read.schema(schema + ", batch_id bigint").parquet(path)
-    last = snaps.agg(F.max("batch_id").alias("batch_id"))
-    latest = snaps.join(F.broadcast(last), "batch_id").drop("batch_id")
-    return latest.dropDuplicates(keys) if keys else latest.limit(1)
+    """The latest complete snapshot of a result table, one row per key.
+
+    Only the newest snapshot folder is read. A micro-batch that ran twice
+    wrote the same snapshot twice, so rows are deduplicated by key.
+    """
+    last = latest_batch(spark, path)
+    if last is None:
+        return spark.createDataFrame([], schema)
+    snapshot = spark.read.schema(schema).parquet(f"{path}/batch_id={last}")
+    return snapshot.dropDuplicates(keys) if keys else snapshot.limit(1)
 
 
 def start_gps_box(docs: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
