@@ -106,3 +106,17 @@ def test_continuous_results_equal_batch(spark):
     gps = spark.read.schema("id bigint, longitude double, latitude double").parquet(work + "/gps")
     assert sorted(r.id for r in gps.collect()) == sorted(
         i for i, _, b, d in rows if b == "location" and 6 < float(d.split(":")[1].split(",")[0]) < 10)
+
+
+def test_large_micro_batch_is_split(spark):
+    # Made-up uploads: 25 requests, some delivered twice, split into slices of at most 10.
+    rows = [(i, NOW, "s", '{"bucket":"co2","data":{"co2":%d}}' % i) for i in range(1, 26)]
+    rows += rows[:5]
+    batch = spark.createDataFrame(rows, schemas.POSTS)
+    slices = stream_ingest.request_slices(batch, 10)
+    sizes = [s.select("request_id").distinct().count() for s in slices]
+    assert sum(sizes) == 25 and max(sizes) <= 10
+    work = scratch_dir(spark, "test-stream-slices")
+    store = MetricsStore(spark, work + "/store").create()
+    stream_ingest._bucketed_batch(store, 1, "bucketed_posts", limit=10)(batch, 0)
+    assert sorted(r.id for r in store.metrics().collect()) == list(range(2, 27))
