@@ -8,12 +8,25 @@ from pyspark.sql import functions as F
 from gaugeline.functions import iso_micros
 
 
-def to_json_records(df: DataFrame) -> DataFrame:
+def to_json_records(df: DataFrame, timestamp_format: str = "iso", data_as: str = "text") -> DataFrame:
     """``(id, json)``: one JSON object per row with keys id, timestamp, bucket and data.
 
-    ``timestamp`` is ISO text with six fraction digits and a ``Z``; ``data``
-    is the stored payload text unchanged (a JSON string value).
+    ``timestamp_format``: ``"iso"`` gives ISO text with six fraction digits
+    and a ``Z``; ``"epoch_micros"`` gives microseconds since 1970-01-01 UTC.
+    ``data_as``: ``"text"`` keeps the stored payload text unchanged (a JSON
+    string value); ``"json"`` nests the payload as a JSON value.
     """
-    record = F.struct(F.col("id"), iso_micros("timestamp").alias("timestamp"),
-                      F.col("bucket"), F.col("data"))
+    if timestamp_format == "iso":
+        ts = iso_micros("timestamp")
+    elif timestamp_format == "epoch_micros":
+        ts = F.unix_micros(F.col("timestamp").cast("timestamp"))
+    else:
+        raise ValueError(f"unknown timestamp format {timestamp_format!r}")
+    if data_as == "text":
+        data = F.col("data")
+    elif data_as == "json":
+        data = F.try_parse_json(F.col("data"))
+    else:
+        raise ValueError(f"unknown data form {data_as!r}")
+    record = F.struct(F.col("id"), ts.alias("timestamp"), F.col("bucket"), data.alias("data"))
     return df.select("id", F.to_json(record, {"ignoreNullFields": "false"}).alias("json"))

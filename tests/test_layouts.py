@@ -85,3 +85,18 @@ def test_layout_agreement(spark):
     for values in by_key.values():
         assert set(values) == {"json", "derived", "typed"}
         assert max(values.values()) - min(values.values()) < 1e-9
+
+
+def test_export_shapes(spark):
+    import datetime as dt
+
+    from gaugeline.operators.export import to_json_records
+
+    # Made-up document for the test.
+    df = spark.createDataFrame([(7, dt.datetime(2023, 3, 1, 10, 0, 0, 123456), "a b", '{"co2":5.5,"x":[1]}')],
+                               schemas.METRICS)
+    iso = json.loads(to_json_records(df).first().json)
+    assert iso == {"id": 7, "timestamp": "2023-03-01T10:00:00.123456Z", "bucket": "a b",
+                   "data": '{"co2":5.5,"x":[1]}'}
+    nested = json.loads(to_json_records(df, "epoch_micros", "json").first().json)
+    assert nested["timestamp"] == 1677664800123456 and nested["data"] == {"co2": 5.5, "x": [1]}
