@@ -36,16 +36,14 @@ MISSING_READING = "missing reading"
 REASONS = (MALFORMED, BAD_BUCKET, BAD_TYPE, MISSING_DATA, BAD_TIMESTAMP, UNKNOWN_TYPE, MISSING_READING)
 
 
-def unique_requests(posts: DataFrame, presorted: bool = False) -> DataFrame:
-    """One row per ``request_id``; copies of a request are identical rows.
+def unique_requests(posts: DataFrame) -> DataFrame:
+    """One row per ``request_id``; copies of a request are whole-row equal.
 
-    Range-partitions on ``request_id`` so the same exchange also serves the
-    ordered id numbering that follows (``number_rows(..., presorted=True)``).
-    Because copies are whole-row equal, ``distinct`` removes them with a hash
-    aggregate inside each range partition (no sort, no second exchange).
+    ``distinct`` runs a partial aggregation inside each input task before the
+    shuffle, so even a request delivered millions of times leaves one row per
+    task and no single task receives the whole group.
     """
-    ranged = posts if presorted else posts.repartitionByRange("request_id")
-    return ranged.distinct()
+    return posts.distinct()
 
 
 def _kind(v: Column) -> Column:

@@ -38,7 +38,7 @@ def number_rows(df: DataFrame, order_by: list[str | Column], first: int = 1, nam
     Rows that tie on the whole key get distinct numbers in an unspecified
     order; include a unique column in ``order_by`` for a repeatable result.
     ``presorted`` skips the range exchange when ``df`` is already
-    range-partitioned on the leading key (for example by ``unique_requests``).
+    range-partitioned on the leading key and sorted order is all it needs.
     ``cache_input`` keeps an expensive input (such as one computed from JSON
     payloads) on the executors while it is sampled for range bounds and
     shuffled, so it is computed once instead of twice.

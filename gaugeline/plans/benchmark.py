@@ -55,7 +55,7 @@ def layout_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     derived_path = root + "/derived"
     t = time.perf_counter()
     (with_derived(metrics, ("co2", "humidity", "longitude", "latitude"))
-     .repartitionByRange("co2").sortWithinPartitions("co2").write.parquet(derived_path))
+     .repartitionByRange("co2", "id").sortWithinPartitions("co2", "id").write.parquet(derived_path))
     results.append(("derived", "ingest", time.perf_counter() - t, metrics.count()))
     derived = spark.read.schema(
         "id bigint, timestamp timestamp_ntz, bucket string, data string, co2 double, humidity double, "

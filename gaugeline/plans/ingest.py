@@ -6,8 +6,8 @@ Every job has the same shape:
       -> accepted: ordered ids, append to the layout's tables
       -> rejected: append to the quarantine table with the reason
 
-The copies of a request are collapsed on the same range exchange that orders
-requests for numbering, so a job shuffles its input once. Accepted rows are
+Copies of a request are collapsed with a map-side partial aggregation before
+any shuffle, so a hot request cannot overload one task. Accepted rows are
 numbered with ``number_rows`` (no single-task window) and checkpointed there,
 so the ids survive a lost executor and every output reads the same ids.
 """
@@ -44,7 +44,7 @@ def ingest_bucketed(spark: SparkSession, posts: DataFrame, store: MetricsStore,
     configure(spark)
     checked = _checked(posts, envelopes.check_bucketed)
     accepted = checked.where(F.col("reason").isNull()).select("request_id", "timestamp", "bucket", "data")
-    stored = number_rows(accepted, ["request_id"], first=store.next_metrics_id(), presorted=True)
+    stored = number_rows(accepted, ["request_id"], first=store.next_metrics_id())
     store.append_metrics(stored)
     store.append_quarantine(envelopes.rejected(checked, source))
     checked.unpersist()
@@ -69,7 +69,7 @@ def ingest_plain(spark: SparkSession, posts: DataFrame, table_path: str, quarant
     from gaugeline.sources.store import highest_id
     checked = _checked(posts, envelopes.check_plain)
     accepted = checked.where(F.col("reason").isNull()).select("request_id", "timestamp", "data")
-    stored = number_rows(accepted, ["request_id"], first=highest_id(spark, [table_path]) + 1, presorted=True)
+    stored = number_rows(accepted, ["request_id"], first=highest_id(spark, [table_path]) + 1)
     if derived:
         stored = with_month(with_derived(stored))
     schema = schemas.PLAIN_DERIVED if derived else schemas.PLAIN
@@ -93,8 +93,7 @@ def ingest_array(spark: SparkSession, posts: DataFrame, table_path: str, quarant
     from gaugeline.sources.store import highest_id
     checked = _checked(posts, envelopes.check_array)
     elements = envelopes.explode_array(checked)
-    stored = number_rows(elements, ["request_id", "position"], first=highest_id(spark, [table_path]) + 1,
-                         presorted=True)
+    stored = number_rows(elements, ["request_id", "position"], first=highest_id(spark, [table_path]) + 1)
     append(stored, table_path, schemas.PLAIN, not_null=["id", "timestamp", "data"])
     append(envelopes.rejected(checked, source), quarantine_path, schemas.QUARANTINE, ("source",),
            not_null=["source", "request_id", "reason"])
@@ -113,7 +112,7 @@ def ingest_typed(spark: SparkSession, posts: DataFrame, store: MetricsStore,
     checked = _checked(posts, envelopes.check_typed)
     accepted = checked.where(F.col("reason").isNull()).select(
         "request_id", "type", "timestamp", *schemas.READING_COLUMNS)
-    stored = number_rows(accepted, ["request_id"], first=store.next_typed_id(), presorted=True)
+    stored = number_rows(accepted, ["request_id"], first=store.next_typed_id())
     for sensor, cols in schemas.SENSOR_READINGS.items():
         store.append_typed(sensor, stored.where(F.col("type") == F.lit(sensor)).select("id", "timestamp", *cols))
     store.append_quarantine(envelopes.rejected(checked, source))

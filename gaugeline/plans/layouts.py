@@ -25,12 +25,12 @@ from gaugeline.sources.tables import read_metrics, read_typed
 def cluster_by_bucket_time(metrics: DataFrame, path: str) -> None:
     """Write partitioned by bucket, rows ordered by time inside each bucket.
 
-    Range partitioning on ``(bucket, timestamp)`` splits a large series over
-    many tasks (co2 alone is about half of all rows), so no single task writes
-    a whole bucket.
+    Range partitioning on ``(bucket, timestamp, id)`` splits a large series
+    over many tasks (co2 alone is about half of all rows), so no single task
+    writes a whole bucket, even when many rows share one timestamp.
     """
-    (metrics.repartitionByRange("bucket", "timestamp")
-     .sortWithinPartitions("bucket", "timestamp")
+    (metrics.repartitionByRange("bucket", "timestamp", "id")
+     .sortWithinPartitions("bucket", "timestamp", "id")
      .write.partitionBy("bucket").parquet(path))
 
 
@@ -38,15 +38,17 @@ def cluster_by_value(metrics: DataFrame, path: str, value: str = "co2") -> None:
     """Write with materialized co2/humidity, range-partitioned and sorted on ``value``.
 
     Each file then covers a narrow, non-overlapping ``value`` range, so Parquet
-    min/max statistics let threshold filters skip most files.
+    min/max statistics let threshold filters skip most files. The id breaks
+    ties, so the many rows without the reading (NULL) spread over many tasks.
     """
-    (with_derived(metrics).repartitionByRange(value).sortWithinPartitions(value)
+    (with_derived(metrics).repartitionByRange(value, "id").sortWithinPartitions(value, "id")
      .write.parquet(path))
 
 
 def cluster_by_month(metrics: DataFrame, path: str) -> None:
     """Write partitioned by two-digit month of year; month filters read one folder."""
-    (with_month(metrics).repartitionByRange("month", "timestamp").sortWithinPartitions("timestamp")
+    (with_month(metrics).repartitionByRange("month", "timestamp", "id")
+     .sortWithinPartitions("timestamp", "id")
      .write.partitionBy("month").parquet(path))
 
 
