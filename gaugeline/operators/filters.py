@@ -45,15 +45,13 @@ def since(df: DataFrame, anchor: str | _dt.datetime, days: int, inclusive: bool
     return df.where(F.col(ts) >= cutoff if inclusive else F.col(ts) > cutoff)
 
 
-# The fixed GPS search box: longitude 6..10, latitude 45..50, edges excluded.
-GPS_BOX = {"min_lon": 6.0, "max_lon": 10.0, "min_lat": 45.0, "max_lat": 50.0}
-
-
 def within_box(df: DataFrame, lon: str | Column, lat: str | Column, min_lon: float = 6.0,
                max_lon: float = 10.0, min_lat: float = 45.0, max_lat: float = 50.0,
                float32: bool = False) -> DataFrame:
     """Points strictly inside the box; returns ``(..., longitude, latitude)``.
 
+    The defaults are the fixed GPS search box: longitude 6..10, latitude 45..50.
+
     With ``float32`` the coordinates are narrowed to 32-bit floats first, and
     both the comparison and the output use the narrowed values (so 6.0000001
     becomes 6 and falls on the edge).

@@ -14,7 +14,6 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.functions import iso_micros
 
 DEFAULT_START = "2023-01-01 00:00:00"
 DEFAULT_END = "2023-12-31 00:00:00"
@@ -101,7 +100,3 @@ def year(spark: SparkSession, start: str = DEFAULT_START, end: str = DEFAULT_END
     return (locations(spark, start, end, seed).unionByName(co2(spark, start, end, seed))
             .unionByName(logs(spark, start, end, seed)))
 
-
-def with_iso_time(df: DataFrame) -> DataFrame:
-    """The timestamp as the ISO text a client would send."""
-    return df.withColumn("iso_timestamp", iso_micros("timestamp"))

@@ -23,7 +23,7 @@ from gaugeline.operators import envelopes
 from gaugeline.operators.derive import with_derived, with_month
 from gaugeline.operators.ids import number_rows
 from gaugeline.session import configure, scratch_dir
-from gaugeline.sources.store import MetricsStore, append, create_table
+from gaugeline.sources.store import MetricsStore, append, create_table, highest_id
 from gaugeline.sources.tables import read_table
 
 TYPED_OUTPUT = ("request_id", "type", "id", "timestamp", *schemas.READING_COLUMNS)
@@ -66,7 +66,6 @@ def ingest_plain(spark: SparkSession, posts: DataFrame, table_path: str, quarant
     configure(spark)
     _plain_table(spark, table_path, derived)
     create_table(spark, quarantine_path, schemas.QUARANTINE, ("source",))
-    from gaugeline.sources.store import highest_id
     checked = _checked(posts, envelopes.check_plain)
     accepted = checked.where(F.col("reason").isNull()).select("request_id", "timestamp", "data")
     stored = number_rows(accepted, ["request_id"], first=highest_id(spark, [table_path]) + 1)
@@ -90,7 +89,6 @@ def ingest_array(spark: SparkSession, posts: DataFrame, table_path: str, quarant
     configure(spark)
     _plain_table(spark, table_path, derived=False)
     create_table(spark, quarantine_path, schemas.QUARANTINE, ("source",))
-    from gaugeline.sources.store import highest_id
     checked = _checked(posts, envelopes.check_array)
     elements = envelopes.explode_array(checked)
     stored = number_rows(elements, ["request_id", "position"], first=highest_id(spark, [table_path]) + 1)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugeline import schemas
 from gaugeline.operators import generate
@@ -46,7 +45,3 @@ def populate_year(spark: SparkSession, store: MetricsStore, start: str = generat
     store.append_metrics(numbered.select("id", "timestamp", "bucket", "data"))
     return store.metrics()
 
-
-def generated_counts(df: DataFrame) -> DataFrame:
-    """Rows per series, for checking a generated load."""
-    return df.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows"))

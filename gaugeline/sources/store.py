@@ -32,17 +32,29 @@ PURGE_SCHEMA = StructType([StructField("purged_through", LongType(), True),
                            StructField("purged_at", TimestampNTZType(), True)])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _filesystem(spark: SparkSession, path: str):
+    """Hadoop file system and path object for ``path`` (any scheme the cluster supports)."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _filesystem(spark, path)
     return bool(fs.exists(hpath))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly inside ``path`` (empty if it does not exist)."""
+    fs, hpath = _filesystem(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
 def create_table(spark: SparkSession, path: str, schema: StructType,
                  partition_by: tuple[str, ...] = ()) -> None:
     """Create an empty table folder if it does not exist yet."""
-    if _exists(spark, path):
+    if path_exists(spark, path):
         return
     empty = spark.createDataFrame([], schema)
     writer = empty.write.mode("append")
@@ -54,7 +66,7 @@ def create_table(spark: SparkSession, path: str, schema: StructType,
 def purge_mark(spark: SparkSession, path: str) -> int | None:
     """Latest purge mark of a table, or None if it was never purged."""
     marks = f"{path}/{PURGE_FOLDER}"
-    if not _exists(spark, marks):
+    if not path_exists(spark, marks):
         return None
     row = spark.read.schema(PURGE_SCHEMA).parquet(marks).agg(F.max("purged_through")).first()
     return row[0]
@@ -75,7 +87,7 @@ def highest_id(spark: SparkSession, paths: list[str]) -> int:
     """Highest id ever issued across ``paths`` (stored rows and purge marks); 0 if none."""
     best = 0
     for path in paths:
-        if not _exists(spark, path):
+        if not path_exists(spark, path):
             continue
         stored = spark.read.schema(StructType([StructField("id", LongType(), True)])).parquet(path)
         top = stored.agg(F.max("id")).first()[0]

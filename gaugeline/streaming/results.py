@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeline.functions import month_of_year, num, txt
 from gaugeline.operators import filters
 from gaugeline.session import configure
+from gaugeline.sources.store import subfolders
 
 CO2_THRESHOLD = 1990.0
 
@@ -66,13 +67,7 @@ def start_result(agg: DataFrame, path: str, checkpoint: str, trigger: dict | Non
 
 def latest_batch(spark: SparkSession, path: str) -> int | None:
     """Highest ``batch_id=N`` folder of a result table (a file-system listing, no data read)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(root)
-           if st.isDirectory() and st.getPath().getName().startswith("batch_id=")]
+    ids = [int(name.split("=", 1)[1]) for name in subfolders(spark, path) if name.startswith("batch_id=")]
     return max(ids) if ids else None
 
 
