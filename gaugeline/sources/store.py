@@ -43,6 +43,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (parent folders included)."""
+    fs, hpath = _filesystem(spark, path)
+    fs.create(hpath, True).close()
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly inside ``path`` (empty if it does not exist)."""
     fs, hpath = _filesystem(spark, path)

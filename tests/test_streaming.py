@@ -59,15 +59,27 @@ def test_stream_ingest_matches_batch_and_survives_restart(spark):
     assert quarantined == {(3, "malformed"), (6, "bad bucket")}
 
 
-def test_replayed_batch_adds_nothing(spark):
+def test_replays_and_late_copies_add_nothing(spark):
     work = scratch_dir(spark, "test-stream-replay")
     store = MetricsStore(spark, work + "/store").create()
-    process = stream_ingest._bucketed_batch(store, 100, "bucketed_posts")
-    batch = spark.createDataFrame(WAVE_1, schemas.POSTS)
-    process(batch, 0)
-    process(batch, 0)
-    assert store.metrics().count() == 3
-    assert store.quarantine().count() == 1
+    ledger = stream_ingest.Ledger(spark, work + "/ckpt")
+    process = stream_ingest._bucketed_batch(store, 100, "bucketed_posts", ledger)
+    first = spark.createDataFrame(WAVE_1, schemas.POSTS)
+    process(first, 0)
+    process(first, 0)  # Spark runs a finished batch again after a stop
+    assert store.metrics().count() == 3 and store.quarantine().count() == 1
+    # A later batch that carries a copy of request 4 and two new requests.
+    process(spark.createDataFrame(WAVE_2[:3], schemas.POSTS), 1)
+    assert sorted(r.id for r in store.metrics().collect()) == [101, 102, 104, 105]
+    # An attempt that stopped half-way: it wrote request 7 but not its done mark.
+    second = spark.createDataFrame(WAVE_2[3:], schemas.POSTS)
+    ledger.mark(2, "started")
+    store.append_metrics(spark.createDataFrame(
+        [(107, dt.datetime(2022, 12, 1), "location", '{"latitude":46,"longitude":7}')], schemas.METRICS))
+    process(second, 2)
+    ids = [r.id for r in store.metrics().collect()]
+    assert sorted(ids) == [101, 102, 104, 105, 107]
+    assert store.quarantine().count() == 2
 
 
 def _docs():
@@ -118,5 +130,6 @@ def test_large_micro_batch_is_split(spark):
     assert sum(sizes) == 25 and max(sizes) <= 10
     work = scratch_dir(spark, "test-stream-slices")
     store = MetricsStore(spark, work + "/store").create()
-    stream_ingest._bucketed_batch(store, 1, "bucketed_posts", limit=10)(batch, 0)
+    ledger = stream_ingest.Ledger(spark, work + "/ckpt")
+    stream_ingest._bucketed_batch(store, 1, "bucketed_posts", ledger, limit=10)(batch, 0)
     assert sorted(r.id for r in store.metrics().collect()) == list(range(2, 27))
