@@ -34,3 +34,19 @@ def test_same_output_for_any_partitioning(spark):
     a = generate.co2(spark, end="2023-01-02 00:00:00").select("timestamp", "data")
     b = generate.co2(spark, end="2023-01-02 00:00:00").repartition(5).select("timestamp", "data")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_generated_year_statistics(spark):
+    """The loaded year behaves like the original loader's: about 60% of CO2 readings above
+    1990, about 16 of 52,416 worldwide points in the GPS box, about 5% errors in the lookback."""
+    from gaugeline.operators import aggregates, filters
+
+    feed = generate.year(spark)
+    high = aggregates.count_above(feed, num("co2"), 1990).first()["count"]
+    assert abs(high - 524_160 * 3010 / 5000) < 2_000
+    box = filters.within_box(filters.in_bucket(feed, "location"), num("longitude"), num("latitude")).count()
+    assert 3 <= box <= 40
+    logs = filters.since(filters.in_bucket(feed, "logs"), "2024-01-01 00:00:00", 90)
+    assert logs.count() == 21_350
+    errors = aggregates.errors_by(feed).agg(F.sum("count")).first()[0]
+    assert 900 <= errors <= 1_250
