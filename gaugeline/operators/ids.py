@@ -54,10 +54,14 @@ def number_rows(df: DataFrame, order_by: list[str | Column], first: int = 1, nam
         ranged = df.repartitionByRange(partitions, *keys)
     else:
         ranged = df.repartitionByRange(*keys)
-    tagged = (ranged.sortWithinPartitions(*keys)
-              .withColumn(_PART, F.spark_partition_id())
-              .withColumn(_SEQ, F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    # Persisting first lets the checkpoint write reuse the sorted rows instead
+    # of sorting them a second time.
+    sorted_rows = (ranged.sortWithinPartitions(*keys)
+                   .withColumn(_PART, F.spark_partition_id())
+                   .withColumn(_SEQ, F.monotonically_increasing_id())
+                   .persist(StorageLevel.MEMORY_AND_DISK))
+    tagged = sorted_rows.checkpoint(eager=True)
+    sorted_rows.unpersist()
     if cache_input:
         df.unpersist()
     sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__rows"))

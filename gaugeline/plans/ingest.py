@@ -51,10 +51,6 @@ def ingest_bucketed(spark: SparkSession, posts: DataFrame, store: MetricsStore,
     return stored.select("request_id", "id", "timestamp", "bucket", "data")
 
 
-def _plain_table(spark: SparkSession, path: str, derived: bool) -> None:
-    create_table(spark, path, schemas.PLAIN_DERIVED if derived else schemas.PLAIN)
-
-
 def ingest_plain(spark: SparkSession, posts: DataFrame, table_path: str, quarantine_path: str,
                  derived: bool = False, source: str = "plain_posts") -> DataFrame:
     """Store accepted ``{timestamp?, data}`` bodies as a plain document table.
@@ -64,8 +60,8 @@ def ingest_plain(spark: SparkSession, posts: DataFrame, table_path: str, quarant
     in ``request_id`` order. Returns the stored rows with their ``request_id``.
     """
     configure(spark)
-    _plain_table(spark, table_path, derived)
-    create_table(spark, quarantine_path, schemas.QUARANTINE, ("source",))
+    create_table(spark, table_path)
+    create_table(spark, quarantine_path)
     checked = _checked(posts, envelopes.check_plain)
     accepted = checked.where(F.col("reason").isNull()).select("request_id", "timestamp", "data")
     stored = number_rows(accepted, ["request_id"], first=highest_id(spark, [table_path]) + 1)
@@ -87,8 +83,8 @@ def ingest_array(spark: SparkSession, posts: DataFrame, table_path: str, quarant
     ``(request_id, position)``. Returns ``(request_id, position, id, timestamp, data)``.
     """
     configure(spark)
-    _plain_table(spark, table_path, derived=False)
-    create_table(spark, quarantine_path, schemas.QUARANTINE, ("source",))
+    create_table(spark, table_path)
+    create_table(spark, quarantine_path)
     checked = _checked(posts, envelopes.check_array)
     elements = envelopes.explode_array(checked)
     stored = number_rows(elements, ["request_id", "position"], first=highest_id(spark, [table_path]) + 1)

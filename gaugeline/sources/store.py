@@ -57,16 +57,15 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
 
 
-def create_table(spark: SparkSession, path: str, schema: StructType,
-                 partition_by: tuple[str, ...] = ()) -> None:
-    """Create an empty table folder if it does not exist yet."""
-    if path_exists(spark, path):
-        return
-    empty = spark.createDataFrame([], schema)
-    writer = empty.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def create_table(spark: SparkSession, path: str) -> None:
+    """Create an empty table folder if it does not exist yet.
+
+    Store tables are always read with their declared schema, so an empty
+    folder is a valid empty table; no Spark job is needed.
+    """
+    fs, hpath = _filesystem(spark, path)
+    if not fs.exists(hpath):
+        fs.mkdirs(hpath)
 
 
 def purge_mark(spark: SparkSession, path: str) -> int | None:
@@ -170,10 +169,8 @@ class MetricsStore:
         return self.path("quarantine")
 
     def create(self) -> "MetricsStore":
-        create_table(self.spark, self.metrics_path, schemas.METRICS, ("bucket",))
-        for sensor, path in self.typed_paths.items():
-            create_table(self.spark, path, schemas.TYPED[schemas.SENSOR_TABLES[sensor]])
-        create_table(self.spark, self.quarantine_path, schemas.QUARANTINE, ("source",))
+        for path in (self.metrics_path, *self.typed_paths.values(), self.quarantine_path):
+            create_table(self.spark, path)
         return self
 
     def metrics(self) -> DataFrame:
