@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from gaugeline.functions import iso_micros
 
 
-def to_json_records(df: DataFrame, timestamp_format: str = "iso", data_as: str = "text") -> DataFrame:
-    """``(id, json)``: one JSON object per row with keys id, timestamp, bucket and data.
+def record_columns(df: DataFrame, timestamp_format: str = "iso", data_as: str = "text") -> DataFrame:
+    """Columns of a JSON record per row: id, timestamp, bucket and data.
 
     ``timestamp_format``: ``"iso"`` gives ISO text with six fraction digits
     and a ``Z``; ``"epoch_micros"`` gives microseconds since 1970-01-01 UTC.
@@ -28,5 +28,17 @@ def to_json_records(df: DataFrame, timestamp_format: str = "iso", data_as: str =
         data = F.try_parse_json(F.col("data"))
     else:
         raise ValueError(f"unknown data form {data_as!r}")
-    record = F.struct(F.col("id"), ts.alias("timestamp"), F.col("bucket"), data.alias("data"))
-    return df.select("id", F.to_json(record, {"ignoreNullFields": "false"}).alias("json"))
+    return df.select(F.col("id"), ts.alias("timestamp"), F.col("bucket"), data.alias("data"))
+
+
+def to_json_records(df: DataFrame, timestamp_format: str = "iso", data_as: str = "text") -> DataFrame:
+    """``(id, json)``: each row of ``record_columns`` as one JSON object text."""
+    cols = record_columns(df, timestamp_format, data_as)
+    record = F.struct(*[F.col(c) for c in cols.columns])
+    return cols.select("id", F.to_json(record, {"ignoreNullFields": "false"}).alias("json"))
+
+
+def write_json_lines(df: DataFrame, path: str, timestamp_format: str = "iso", data_as: str = "text") -> None:
+    """Write the records as JSON-lines files (one object per line) into a new folder."""
+    (record_columns(df, timestamp_format, data_as).write.option("ignoreNullFields", "false")
+     .json(path))

@@ -15,7 +15,7 @@ from gaugeline import schemas
 from gaugeline.functions import num
 from gaugeline.operators import aggregates
 from gaugeline.operators.derive import with_derived, with_month
-from gaugeline.operators.export import to_json_records
+from gaugeline.operators.export import write_json_lines
 from gaugeline.operators.routing import merge_series, metrics_to_typed, split_by_sensor
 from gaugeline.session import configure, scratch_dir
 from gaugeline.sources.store import read_stored
@@ -83,7 +83,7 @@ def export_json(spark: SparkSession, folder: str) -> DataFrame:
     """Write every stored document as a JSON-lines record; read the files back."""
     configure(spark)
     path = scratch_dir(spark, "export-json")
-    to_json_records(read_metrics(spark, folder)).select("json").write.text(path)
+    write_json_lines(read_metrics(spark, folder), path)
     lines = spark.read.text(path)
     return lines.select(F.get_json_object("value", "$.id").cast("bigint").alias("id"),
                         F.col("value").alias("json"))

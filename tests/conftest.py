@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
 from collections import Counter
 
 import duckdb
@@ -27,8 +26,9 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8,
-                            **{"spark.checkpoint.dir": tempfile.mkdtemp(prefix="gaugeline-test-")})
+    # The shared folder comes from the session (spark.checkpoint.dir); a local
+    # session without one gets a temporary folder from gaugeline.session.
+    session = build_session("local[4]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
