@@ -22,7 +22,7 @@ from gaugeline import schemas
 from gaugeline.operators import envelopes
 from gaugeline.operators.derive import with_derived, with_month
 from gaugeline.operators.ids import number_rows
-from gaugeline.session import configure, scratch_dir
+from gaugeline.session import configure, scratch_dir, spread
 from gaugeline.sources.store import MetricsStore, append, create_table, highest_id
 from gaugeline.sources.tables import read_table
 
@@ -132,7 +132,7 @@ def rejected_requests(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     parts = []
     for source, check in CHECKS.items():
-        verdicts = (check(read_table(spark, folder, source)).select(
+        verdicts = (check(spread(read_table(spark, folder, source))).select(
             F.lit(source).alias("source"), "request_id", "reason").persist(StorageLevel.MEMORY_AND_DISK))
         parts.append(verdicts.where(F.col("reason").isNotNull()).distinct())
     out = parts[0]
