@@ -10,7 +10,7 @@ avoided on purpose: with ANSI mode a cast raises on dirty text, and
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text of a finite decimal number: optional sign, digits with an optional
@@ -44,6 +44,25 @@ def num(key: str, data: str | Column = "data") -> Column:
     return num_text(txt(key, data))
 
 
+def with_fields(df: DataFrame, nums: tuple[str, ...] = (), texts: tuple[str, ...] = (),
+                data: str = "data") -> DataFrame:
+    """Add payload fields as columns: ``nums`` as readings (doubles), ``texts`` as ``txt``.
+
+    All keys come out of one ``json_tuple`` call, so each payload is parsed
+    once per query. Its outputs are generator columns, which Catalyst cannot
+    inline into later filters, so a filter on a reading never parses the
+    payload a second time.
+    """
+    keys = list(dict.fromkeys([*nums, *texts]))
+    if not keys:
+        return df
+    raw = [f"__raw_{k}" for k in keys]
+    out = df.select("*", F.json_tuple(F.col(data), *keys).alias(*raw))
+    cols = {k: num_text(F.col(f"__raw_{k}")) for k in nums}
+    cols.update({k: F.col(f"__raw_{k}") for k in texts if k not in nums})
+    return out.withColumns(cols).drop(*raw)
+
+
 def finite_number(value: Column) -> Column:
     """Keep a double only if it is finite."""
     return F.when(F.abs(value) < F.lit(_INF), value)

@@ -9,15 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gaugeline.functions import month_of_year, num
+from gaugeline.functions import month_of_year, with_fields
 
 # Payload readings materialized by the derived-column layout.
 DERIVED_READINGS = ("co2", "humidity")
 
 
 def with_derived(df: DataFrame, fields: tuple[str, ...] = DERIVED_READINGS, data: str = "data") -> DataFrame:
-    """Add ``num(field)`` columns; a field that is already a column is left alone."""
-    return df.withColumns({f: num(f, data) for f in fields if f not in df.columns})
+    """Add reading columns (``num`` of each field); a field that is already a column is left alone."""
+    return with_fields(df, nums=tuple(f for f in fields if f not in df.columns), data=data)
 
 
 def with_month(df: DataFrame, ts: str = "timestamp") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.functions import num, num_text
+from gaugeline.functions import num_text, with_fields
 from gaugeline.operators import aggregates, filters, ordering
 from gaugeline.operators.derive import with_derived, with_month
 from gaugeline.session import configure
@@ -70,18 +70,19 @@ def filter_bucket(spark: SparkSession, folder: str, name: str = "co2") -> DataFr
 
 def filter_field_equals(spark: SparkSession, folder: str) -> DataFrame:
     """Documents whose payload ``level`` is exactly ``"error"``, any series."""
-    return filters.field_equals(_metrics(spark, folder), "level", "error")
+    df = with_fields(_metrics(spark, folder), texts=("level",))
+    return df.where(F.col("level") == F.lit("error")).select("id", "timestamp", "bucket", "data")
 
 
 def filter_above(spark: SparkSession, folder: str, threshold: float = CO2_THRESHOLD) -> DataFrame:
     """Documents with a co2 reading strictly above the threshold, any series."""
-    df = _metrics(spark, folder).withColumn("co2", num("co2"))
+    df = with_fields(_metrics(spark, folder), nums=("co2",))
     return filters.above(df, "co2", threshold).select("id", "timestamp", "bucket", "co2")
 
 
 def filter_truthy(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with a present, non-zero humidity reading, any series."""
-    df = _metrics(spark, folder).withColumn("humidity", num("humidity"))
+    df = with_fields(_metrics(spark, folder), nums=("humidity",))
     return filters.truthy(df, "humidity").select("id", "timestamp", "bucket", "humidity")
 
 
@@ -112,12 +113,12 @@ def gps_bounding_box_float32(spark: SparkSession, folder: str) -> DataFrame:
 
 def co2_high_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of documents with co2 above 1990, any series."""
-    return aggregates.count_above(_metrics(spark, folder), num("co2"), CO2_THRESHOLD)
+    return aggregates.count_above(with_fields(_metrics(spark, folder), nums=("co2",)), "co2", CO2_THRESHOLD)
 
 
 def co2_high_count_rounded(spark: SparkSession, folder: str) -> DataFrame:
     """As ``co2_high_count`` after a truthiness guard and rounding half up."""
-    return aggregates.count_above(_metrics(spark, folder), num("co2"), CO2_THRESHOLD,
+    return aggregates.count_above(with_fields(_metrics(spark, folder), nums=("co2",)), "co2", CO2_THRESHOLD,
                                   rounding="half_up", skip_zero=True)
 
 
@@ -136,24 +137,26 @@ def co2_high_count_typed(spark: SparkSession, folder: str) -> DataFrame:
 
 def co2_monthly_avg(spark: SparkSession, folder: str) -> DataFrame:
     """Mean CO2 of the co2 series per month of year."""
-    df = filters.in_bucket(_metrics(spark, folder), "co2")
-    return aggregates.monthly_avg(df, num("co2"))
+    df = with_fields(filters.in_bucket(_metrics(spark, folder), "co2"), nums=("co2",))
+    return aggregates.monthly_avg(df, "co2")
 
 
 def co2_monthly_avg_rounded(spark: SparkSession, folder: str) -> DataFrame:
     """Mean CO2 per month of year, each reading first rounded half to even."""
-    df = filters.in_bucket(_metrics(spark, folder), "co2")
-    return aggregates.monthly_avg(df, num("co2"), rounding="half_even")
+    df = with_fields(filters.in_bucket(_metrics(spark, folder), "co2"), nums=("co2",))
+    return aggregates.monthly_avg(df, "co2", rounding="half_even")
 
 
 def humidity_monthly_avg(spark: SparkSession, folder: str) -> DataFrame:
     """Mean non-zero humidity per month of year over all documents."""
-    return aggregates.monthly_avg(_metrics(spark, folder), num("humidity"), skip_zero=True)
+    df = with_fields(_metrics(spark, folder), nums=("humidity",))
+    return aggregates.monthly_avg(df, "humidity", skip_zero=True)
 
 
 def humidity_monthly_avg_sample(spark: SparkSession, folder: str) -> DataFrame:
     """As ``humidity_monthly_avg``, labelled with the earliest averaged timestamp."""
-    return aggregates.monthly_avg(_metrics(spark, folder), num("humidity"), skip_zero=True,
+    df = with_fields(_metrics(spark, folder), nums=("humidity",))
+    return aggregates.monthly_avg(df, "humidity", skip_zero=True,
                                   sample_timestamp=True).select("month", "timestamp", "avg")
 
 
@@ -206,8 +209,8 @@ def metrics_from_events_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def entry_co2_monthly_avg(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly mean CO2 over the stand-in documents built from events."""
-    docs = filters.in_bucket(metrics_from_events_query(spark, folder), "co2")
-    return aggregates.monthly_avg(docs, num("co2"))
+    docs = with_fields(filters.in_bucket(metrics_from_events_query(spark, folder), "co2"), nums=("co2",))
+    return aggregates.monthly_avg(docs, "co2")
 
 
 
