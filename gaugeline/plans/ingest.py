@@ -151,8 +151,9 @@ def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     for source in CHECKS:
         raw = read_table(spark, folder, source).select(F.lit(source).alias("source"), "request_id", "body")
         bodies = raw if bodies is None else bodies.unionByName(raw)
-    # Copies of a request are identical rows, so a hash-based distinct keeps one.
-    rows = verdicts.join(bodies, ["source", "request_id"]).distinct()
+    # Copies are whole-row equal: collapse them (map-side) before the join, so
+    # the join is one-to-one and a much-repeated request cannot skew it.
+    rows = verdicts.join(bodies.distinct(), ["source", "request_id"])
     path = scratch_dir(spark, "quarantine") + "/quarantine"
     rows.write.partitionBy("source").parquet(path)
     return (spark.read.schema("request_id bigint, reason string, body string, source string").parquet(path)

@@ -11,6 +11,7 @@ from gaugeline import schemas
 from gaugeline.functions import num
 from gaugeline.operators import aggregates, filters, ordering
 
+# Hand-made documents for the test: values on thresholds, box edges and the lookback cutoff.
 ROWS = [
     (1, "2023-01-15 00:00:00", "co2", '{"co2":1990}'),
     (2, "2023-01-16 00:00:00", "co2", '{"co2":1990.4}'),

@@ -26,6 +26,7 @@ def _posts(spark, bodies):
 
 
 def test_bucketed_edge_envelopes(spark):
+    # Made-up upload bodies for the test, several deliberately damaged.
     bodies = [
         '{"bucket":"co2","data":{"co2":1}}',
         '{"bucket":"a","data":1,"timestamp":"2023-03-01T00:30:00+02:00"}',
@@ -54,6 +55,7 @@ def test_bucketed_edge_envelopes(spark):
 
 
 def test_array_edge_envelopes(spark, tmp_path):
+    # Made-up batch bodies for the test, some with bad elements.
     bodies = ['[{"data":1},{"data":1}]', '[]', '[{"data":1},{"data":2,"timestamp":"junk"}]',
               '{"data":1}', '[{"data":1}, 5]', '[{"timestamp":null,"data":1}]', '[{"x":1}]']
     root = str(tmp_path)
@@ -65,6 +67,7 @@ def test_array_edge_envelopes(spark, tmp_path):
 
 
 def test_typed_edge_envelopes(spark):
+    # Made-up typed bodies for the test.
     bodies = ['{"type":"brightness","data":{"lux":3,"x":1}}',
               '{"type":"location","data":{"longitude":8}}',
               '{"type":"noise","data":{}}',

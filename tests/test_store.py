@@ -16,6 +16,7 @@ T = dt.datetime(2023, 5, 1)
 
 
 def _docs(spark, rows):
+    """Made-up stored documents for the test."""
     return spark.createDataFrame(rows, schemas.METRICS)
 
 
