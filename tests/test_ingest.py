@@ -82,8 +82,8 @@ def test_typed_edge_envelopes(spark):
     assert out[3].co2 == 1995.5
 
 
-def _compare_with_brute(spark, source, check_spark, check_brute, key):
-    folder = data_dir("sf0.01")
+def _compare_with_brute(spark, source, check_spark, check_brute, key, scale):
+    folder = data_dir(scale)
     posts = read_table(spark, folder, source)
     raw = {r.request_id: (r.body, r.received_at) for r in posts.collect()}
     want = {rid: check_brute(body, received) for rid, (body, received) in raw.items()}
@@ -95,31 +95,35 @@ def _compare_with_brute(spark, source, check_spark, check_brute, key):
             key(got[rid], value, raw[rid][0])
 
 
-def test_bucketed_matches_brute_force(spark):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_bucketed_matches_brute_force(spark, scale):
     def same(row, value, body):
         t, bucket, data = value
         assert row.timestamp == t and row.bucket == bucket and json.loads(row.data) == data, body
-    _compare_with_brute(spark, "bucketed_posts", envelopes.check_bucketed, brute.check_bucketed, same)
+    _compare_with_brute(spark, "bucketed_posts", envelopes.check_bucketed, brute.check_bucketed, same, scale)
 
 
-def test_plain_matches_brute_force(spark):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_plain_matches_brute_force(spark, scale):
     def same(row, value, body):
         t, data = value
         assert row.timestamp == t and json.loads(row.data) == data, body
-    _compare_with_brute(spark, "plain_posts", envelopes.check_plain, brute.check_plain, same)
+    _compare_with_brute(spark, "plain_posts", envelopes.check_plain, brute.check_plain, same, scale)
 
 
-def test_typed_matches_brute_force(spark):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_typed_matches_brute_force(spark, scale):
     def same(row, value, body):
         kind, t, readings = value
         assert row.type == kind and row.timestamp == t, body
         for c in schemas.READING_COLUMNS:
             assert row[c] == readings.get(c), body
-    _compare_with_brute(spark, "typed_posts", envelopes.check_typed, brute.check_typed, same)
+    _compare_with_brute(spark, "typed_posts", envelopes.check_typed, brute.check_typed, same, scale)
 
 
-def test_array_matches_brute_force(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_array_matches_brute_force(spark, scale):
+    folder = data_dir(scale)
     posts = read_table(spark, folder, "array_posts")
     raw = {r.request_id: (r.body, r.received_at) for r in posts.collect()}
     want = {rid: brute.check_array(b, t) for rid, (b, t) in raw.items()}
