@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeline.functions import month_of_year, num, txt
+from gaugeline.functions import month_of_year, with_fields
 from gaugeline.operators import filters
 from gaugeline.session import configure
 from gaugeline.sources.store import subfolders
@@ -43,19 +43,21 @@ def _start_complete(agg: DataFrame, path: str, checkpoint: str, trigger: dict |
 
 def co2_high_count(docs: DataFrame) -> DataFrame:
     """Running count of documents with co2 above 1990 (any bucket)."""
-    return docs.where(num("co2") > F.lit(CO2_THRESHOLD)).groupBy().agg(F.count(F.lit(1)).alias("count"))
+    readings = with_fields(docs.select("data"), nums=("co2",))
+    return readings.where(F.col("co2") > F.lit(CO2_THRESHOLD)).groupBy().agg(F.count(F.lit(1)).alias("count"))
 
 
 def co2_monthly_avg(docs: DataFrame) -> DataFrame:
     """Running mean CO2 of the co2 series per month of year."""
-    co2 = filters.in_bucket(docs, "co2")
-    return co2.groupBy(month_of_year("timestamp").alias("month")).agg(F.avg(num("co2")).alias("avg"))
+    co2 = with_fields(filters.in_bucket(docs, "co2").select("timestamp", "data"), nums=("co2",))
+    return co2.groupBy(month_of_year("timestamp").alias("month")).agg(F.avg("co2").alias("avg"))
 
 
 def errors_by_endpoint(docs: DataFrame, anchor: str = "2024-01-01 00:00:00", days: int = 90) -> DataFrame:
     """Running count of recent error log entries per endpoint."""
-    logs = filters.field_equals(filters.since(filters.in_bucket(docs, "logs"), anchor, days), "level", "error")
-    return logs.groupBy(txt("endpoint").alias("endpoint")).agg(F.count(F.lit(1)).alias("count"))
+    recent = filters.since(filters.in_bucket(docs, "logs"), anchor, days).select("data")
+    logs = with_fields(recent, texts=("level", "endpoint")).where(F.col("level") == F.lit("error"))
+    return logs.groupBy("endpoint").agg(F.count(F.lit(1)).alias("count"))
 
 
 def start_result(agg: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
@@ -88,9 +90,9 @@ def start_gps_box(docs: DataFrame, path: str, checkpoint: str, trigger: dict | N
                   name: str | None = None) -> StreamingQuery:
     """Append GPS points inside the open box to the Parquet folder at ``path``, exactly once."""
     configure(docs.sparkSession)
-    located = filters.in_bucket(docs, "location").select(
-        "id", num("longitude").alias("lon"), num("latitude").alias("lat"))
-    matches = filters.within_box(located, "lon", "lat").select("id", "longitude", "latitude")
+    located = with_fields(filters.in_bucket(docs, "location").select("id", "data"),
+                          nums=("longitude", "latitude"))
+    matches = filters.within_box(located, "longitude", "latitude").select("id", "longitude", "latitude")
     writer = (matches.writeStream.format("parquet").option("path", path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     if name:
