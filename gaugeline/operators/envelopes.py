@@ -51,7 +51,9 @@ def _kind(v: Column) -> Column:
 
 
 def _is_object(v: Column) -> Column:
-    return F.coalesce(_kind(v).startswith("OBJECT<"), F.lit(False))
+    # Casting to an empty struct succeeds only for JSON objects and looks at no
+    # field, so large payloads are not walked (unlike building their schema).
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
 
 def _field(v: Column, key: str) -> Column:

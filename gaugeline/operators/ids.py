@@ -47,7 +47,7 @@ def number_rows(df: DataFrame, order_by: list[str | Column], first: int = 1, nam
     ensure_checkpoint_dir(spark)
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
     if cache_input:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        df = df.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     if presorted:
         ranged = df
     elif partitions:
@@ -59,7 +59,7 @@ def number_rows(df: DataFrame, order_by: list[str | Column], first: int = 1, nam
     sorted_rows = (ranged.sortWithinPartitions(*keys)
                    .withColumn(_PART, F.spark_partition_id())
                    .withColumn(_SEQ, F.monotonically_increasing_id())
-                   .persist(StorageLevel.MEMORY_AND_DISK))
+                   .persist(StorageLevel.MEMORY_AND_DISK_DESER))
     tagged = sorted_rows.checkpoint(eager=True)
     sorted_rows.unpersist()
     if cache_input:

@@ -31,7 +31,7 @@ TYPED_OUTPUT = ("request_id", "type", "id", "timestamp", *schemas.READING_COLUMN
 
 def _checked(posts: DataFrame, check) -> DataFrame:
     """Collapse copies and run the checks; kept for the two outputs (accepted, rejected)."""
-    return check(envelopes.unique_requests(posts)).persist(StorageLevel.MEMORY_AND_DISK)
+    return check(envelopes.unique_requests(posts)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
 def ingest_bucketed(spark: SparkSession, posts: DataFrame, store: MetricsStore,
@@ -133,7 +133,7 @@ def rejected_requests(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for source, check in CHECKS.items():
         verdicts = (check(spread(read_table(spark, folder, source))).select(
-            F.lit(source).alias("source"), "request_id", "reason").persist(StorageLevel.MEMORY_AND_DISK))
+            F.lit(source).alias("source"), "request_id", "reason").persist(StorageLevel.MEMORY_AND_DISK_DESER))
         parts.append(verdicts.where(F.col("reason").isNotNull()).distinct())
     out = parts[0]
     for p in parts[1:]:
