@@ -56,7 +56,7 @@ def locations(spark: SparkSession, start: str = DEFAULT_START, end: str = DEFAUL
     return spark.range(n).select(
         _at(start, i * LOCATION_EVERY_MS).alias("timestamp"), F.lit("location").alias("bucket"),
         F.to_json(F.struct(lon.alias("longitude"), lat.alias("latitude"))).alias("data"),
-        i.alias("seq"))
+        i.alias("seq"), (i * LOCATION_EVERY_MS).alias("offset_ms"))
 
 
 def co2(spark: SparkSession, start: str = DEFAULT_START, end: str = DEFAULT_END,
@@ -67,7 +67,8 @@ def co2(spark: SparkSession, start: str = DEFAULT_START, end: str = DEFAULT_END,
     value = uniform(seed, "co2", i) * 5000
     return spark.range(n).select(
         _at(start, i * CO2_EVERY_MS).alias("timestamp"), F.lit("co2").alias("bucket"),
-        F.to_json(F.struct(value.alias("co2"))).alias("data"), i.alias("seq"))
+        F.to_json(F.struct(value.alias("co2"))).alias("data"), i.alias("seq"),
+        (i * CO2_EVERY_MS).alias("offset_ms"))
 
 
 def logs(spark: SparkSession, start: str = DEFAULT_START, end: str = DEFAULT_END,
@@ -91,12 +92,48 @@ def logs(spark: SparkSession, start: str = DEFAULT_START, end: str = DEFAULT_END
         F.col("endpoint"))
     offset = F.col("burst") * BURST_EVERY_MS + F.col("k") * BURST_STEP_MS
     return rows.select(_at(start, offset).alias("timestamp"), F.lit("logs").alias("bucket"),
-                       F.to_json(payload).alias("data"), i.alias("seq"))
+                       F.to_json(payload).alias("data"), i.alias("seq"), offset.alias("offset_ms"))
 
 
 def year(spark: SparkSession, start: str = DEFAULT_START, end: str = DEFAULT_END,
          seed: int = DEFAULT_SEED) -> DataFrame:
-    """The three series in one feed ``(timestamp, bucket, data, seq)``, duplicates kept."""
+    """The three series in one feed ``(timestamp, bucket, data, seq, offset_ms)``, duplicates kept."""
     return (locations(spark, start, end, seed).unionByName(co2(spark, start, end, seed))
             .unionByName(logs(spark, start, end, seed)))
 
+
+
+def _ceil_div(a: Column, b: int) -> Column:
+    return F.floor((a + F.lit(b - 1)) / F.lit(b)).cast("bigint")
+
+
+def _at_most(a: Column, n: int) -> Column:
+    return F.least(a, F.lit(n).cast("bigint"))
+
+
+def load_order_ids(feed: DataFrame, first: int, start: str = DEFAULT_START,
+                   end: str = DEFAULT_END) -> DataFrame:
+    """Add ``id``: the position of each row in load order, counted from ``first``.
+
+    Load order is by time, ties by series (location, co2, logs). Because the
+    cadence is fixed, the number of rows of each series before a time ``t`` is
+    arithmetic on ``t``, so every row gets its id from its own time alone: no
+    sort, no shuffle, the same ids for any partitioning.
+    """
+    span = _ms(start, end)
+    n_loc = _count(span, LOCATION_EVERY_MS)
+    n_co2 = _count(span, CO2_EVERY_MS)
+    n_bursts = _count(span, BURST_EVERY_MS)
+    t = F.col("offset_ms")
+    loc_before = _at_most(_ceil_div(t, LOCATION_EVERY_MS), n_loc)
+    co2_before = _at_most(_ceil_div(t, CO2_EVERY_MS), n_co2)
+    bursts_before = _at_most(_ceil_div(t, BURST_EVERY_MS), n_bursts)
+    last_start = (bursts_before - 1) * BURST_EVERY_MS
+    in_last = F.least(_ceil_div(t - last_start, BURST_STEP_MS), F.lit(BURST_SIZE).cast("bigint"))
+    logs_before = F.when(bursts_before > 0, (bursts_before - 1) * BURST_SIZE + in_last).otherwise(F.lit(0))
+    loc_at = F.when((t % LOCATION_EVERY_MS == 0) & (t / LOCATION_EVERY_MS < n_loc), 1).otherwise(0)
+    co2_at = F.when((t % CO2_EVERY_MS == 0) & (t / CO2_EVERY_MS < n_co2), 1).otherwise(0)
+    ties = (F.when(F.col("bucket") == "co2", loc_at)
+            .when(F.col("bucket") == "logs", loc_at + co2_at).otherwise(F.lit(0)))
+    position = loc_before + co2_before + logs_before + ties
+    return feed.withColumn("id", (F.lit(first).cast("bigint") + position).cast("bigint"))

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline import schemas
 from gaugeline.operators import generate
-from gaugeline.operators.ids import number_rows
-from gaugeline.operators.ordering import series_rank
 from gaugeline.session import configure
 from gaugeline.sources.store import MetricsStore
 
@@ -35,13 +33,14 @@ def populate_year(spark: SparkSession, store: MetricsStore, start: str = generat
 
     Rows are numbered in time order, ties by series (location, co2, logs), so
     ids follow the order a loader would send them in; they continue above the
-    purged table's id mark. Returns the store's metrics afterwards.
+    purged table's id mark. The fixed cadence makes each row's position
+    arithmetic on its time, so numbering needs no sort or shuffle. Returns the
+    store's metrics afterwards.
     """
     configure(spark)
     store.purge_metrics()
     first = store.next_metrics_id()
-    feed = generate.year(spark, start, end, seed).withColumn("__rank", series_rank())
-    numbered = number_rows(feed, ["timestamp", "__rank", "seq"], first=first)
-    store.append_metrics(numbered.select("id", "timestamp", "bucket", "data"))
+    feed = generate.load_order_ids(generate.year(spark, start, end, seed), first, start, end)
+    store.append_metrics(feed.select("id", "timestamp", "bucket", "data"))
     return store.metrics()
 

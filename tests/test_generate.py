@@ -50,3 +50,17 @@ def test_generated_year_statistics(spark):
     assert logs.count() == 21_350
     errors = aggregates.errors_by(feed).agg(F.sum("count")).first()[0]
     assert 900 <= errors <= 1_250
+
+
+def test_load_order_ids_match_a_sort(spark):
+    from gaugeline.operators.ids import number_rows
+    from gaugeline.operators.ordering import series_rank
+
+    end = "2023-01-03 00:00:00"
+    feed = generate.year(spark, end=end)
+    arithmetic = generate.load_order_ids(feed, 500, end=end).select("bucket", "seq", "id")
+    sorted_ids = number_rows(feed.withColumn("r", series_rank()), ["timestamp", "r", "seq"], first=500).select(
+        "bucket", "seq", F.col("id").alias("sorted_id"))
+    joined = arithmetic.join(sorted_ids, ["bucket", "seq"])
+    assert joined.count() == feed.count() == 288 + 2880 + 480
+    assert joined.where(F.col("id") != F.col("sorted_id")).count() == 0
