@@ -204,3 +204,24 @@ def test_backfilled_rows_match_ingested_rows(spark):
     cols = ["id", "timestamp", "data", "co2", "humidity", "month"]
     assert back.select(*cols).exceptAll(derived.select(*cols)).count() == 0
     assert derived.select(*cols).exceptAll(back.select(*cols)).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rejection_reports_match_brute_force(spark, scale):
+    from collections import Counter
+
+    folder = data_dir(scale)
+    checks = {"bucketed_posts": brute.check_bucketed, "plain_posts": brute.check_plain,
+              "array_posts": brute.check_array, "typed_posts": brute.check_typed}
+    want_rows = set()
+    for source, check in checks.items():
+        for r in read_table(spark, folder, source).collect():
+            reason, _ = check(r.body, r.received_at)
+            if reason is not None:
+                want_rows.add((source, r.request_id, reason, r.body))
+    got = [(r.source, r.request_id, r.reason, r.body) for r in ingest.quarantine_rejects(spark, folder).collect()]
+    assert len(got) == len({(s, rid) for s, rid, _, _ in got})
+    assert set(got) == want_rows
+    want_counts = Counter((s, reason) for s, _, reason, _ in want_rows)
+    got_counts = {(r.source, r.reason): r.requests for r in ingest.rejection_summary(spark, folder).collect()}
+    assert got_counts == dict(want_counts)
