@@ -18,9 +18,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Lets MIN/MAX/COUNT over plain columns be answered from Parquet footers
-    # (used when looking up the highest stored id).
-    "spark.sql.parquet.aggregatePushdown": "true",
     # Store timestamps with min/max statistics so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

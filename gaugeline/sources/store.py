@@ -4,8 +4,11 @@ A store table is a folder of Parquet files written by Spark. Rows are only ever
 appended; nothing is rewritten in place.
 
 * **Ids.** Every table (or group of tables sharing one counter) hands out ids
-  above the highest id it ever issued. The highest id is found from the
-  Parquet footers (MIN/MAX aggregate pushdown), so it costs no data scan.
+  above the highest id it ever issued. Each append observes the highest id it
+  writes (a Spark ``Observation`` collected during the write itself, no extra
+  pass) and records it in a small side folder ``_id_marks``; the counter is
+  the largest recorded mark, so looking it up never scans the table. A table
+  written by other tools (no marks) falls back to a scan of its id column.
 * **Purge.** Emptying a table records a purge mark, the highest id issued so
   far, in a small side folder ``_purged`` inside the table folder. Readers of
   the table only see rows above the latest mark, so the table reads as empty
@@ -21,13 +24,17 @@ appended; nothing is rewritten in place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from gaugeline import schemas
 
 PURGE_FOLDER = "_purged"
+ID_MARK_FOLDER = "_id_marks"
+ID_MARK_SCHEMA = StructType([StructField("max_id", LongType(), True)])
 PURGE_SCHEMA = StructType([StructField("purged_through", LongType(), True),
                            StructField("purged_at", TimestampNTZType(), True)])
 
@@ -43,6 +50,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _has_data(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds anything besides side folders (names starting with '_' or '.')."""
+    fs, hpath = _filesystem(spark, path)
+    if not fs.exists(hpath):
+        return False
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (parent folders included)."""
     fs, hpath = _filesystem(spark, path)
@@ -89,13 +104,17 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 
 def highest_id(spark: SparkSession, paths: list[str]) -> int:
-    """Highest id ever issued across ``paths`` (stored rows and purge marks); 0 if none."""
+    """Highest id ever issued across ``paths`` (id marks or stored rows, and purge marks); 0 if none."""
     best = 0
     for path in paths:
         if not path_exists(spark, path):
             continue
-        stored = spark.read.schema(StructType([StructField("id", LongType(), True)])).parquet(path)
-        top = stored.agg(F.max("id")).first()[0]
+        marks = f"{path}/{ID_MARK_FOLDER}"
+        if path_exists(spark, marks):
+            top = spark.read.schema(ID_MARK_SCHEMA).parquet(marks).agg(F.max("max_id")).first()[0]
+        else:
+            stored = spark.read.schema(StructType([StructField("id", LongType(), True)])).parquet(path)
+            top = stored.agg(F.max("id")).first()[0]
         mark = purge_mark(spark, path)
         best = max(best, top or 0, mark or 0)
     return best
@@ -116,12 +135,23 @@ def require_not_null(df: DataFrame, columns: list[str]) -> DataFrame:
 def append(df: DataFrame, path: str, schema: StructType, partition_by: tuple[str, ...] = (),
            not_null: list[str] | None = None) -> None:
     """Append rows with the table's column order, enforcing the not-null columns."""
+    spark = df.sparkSession
     out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     out = require_not_null(out, list(not_null if not_null is not None else schema.fieldNames()))
+    observed = None
+    if "id" in schema.fieldNames():
+        # Fresh tables, or tables whose every append recorded its mark, keep marks.
+        if path_exists(spark, f"{path}/{ID_MARK_FOLDER}") or not _has_data(spark, path):
+            observed = Observation(f"append-{uuid.uuid4().hex}")
+            out = out.observe(observed, F.max("id").alias("max_id"))
     writer = out.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if observed is not None:
+        top = observed.get["max_id"]
+        marks = spark.createDataFrame([(top,)], ID_MARK_SCHEMA)
+        marks.coalesce(1).write.mode("append").parquet(f"{path}/{ID_MARK_FOLDER}")
 
 
 def purge(spark: SparkSession, paths: list[str]) -> list[tuple[str, int]]:

@@ -67,3 +67,19 @@ def test_populate_year_after_purge(spark):
     assert counts == {"location": 288, "co2": 2880, "logs": 480}
     ids = [r.id for r in out.orderBy("timestamp", "id").collect()]
     assert min(ids) == 701 and len(set(ids)) == len(ids) and ids == sorted(ids)
+
+
+def test_id_counter_comes_from_recorded_marks(spark):
+    from gaugeline.sources.store import ID_MARK_FOLDER, highest_id
+
+    root = scratch_dir(spark, "test-marks")
+    store = MetricsStore(spark, root).create()
+    store.append_metrics(_docs(spark, [(3, T, "co2", "{}"), (12, T, "logs", "{}")]))
+    store.append_metrics(_docs(spark, [(20, T, "co2", "{}")]))
+    marks = spark.read.parquet(f"{store.metrics_path}/{ID_MARK_FOLDER}").collect()
+    assert sorted(r.max_id for r in marks) == [12, 20]
+    assert store.next_metrics_id() == 21
+    # A folder written by another tool has no marks: the counter falls back to its ids.
+    other = root + "/other"
+    _docs(spark, [(7, T, "co2", "{}")]).write.parquet(other)
+    assert highest_id(spark, [other]) == 7
