@@ -7,8 +7,10 @@ appended; nothing is rewritten in place.
   above the highest id it ever issued. Each append observes the highest id it
   writes (a Spark ``Observation`` collected during the write itself, no extra
   pass) and records it in a small side folder ``_id_marks``; the counter is
-  the largest recorded mark, so looking it up never scans the table. A table
-  written by other tools (no marks) falls back to a scan of its id column.
+  the largest recorded mark, so looking it up never scans the table. The
+  marks also carry row counts, so a purge reports the rows it hides without
+  a scan. A table written by other tools (no marks) falls back to a scan of
+  its id column.
 * **Purge.** Emptying a table records a purge mark, the highest id issued so
   far, in a small side folder ``_purged`` inside the table folder. Readers of
   the table only see rows above the latest mark, so the table reads as empty
@@ -34,7 +36,7 @@ from gaugeline import schemas
 
 PURGE_FOLDER = "_purged"
 ID_MARK_FOLDER = "_id_marks"
-ID_MARK_SCHEMA = StructType([StructField("max_id", LongType(), True)])
+ID_MARK_SCHEMA = StructType([StructField("max_id", LongType(), True), StructField("rows", LongType(), True)])
 PURGE_SCHEMA = StructType([StructField("purged_through", LongType(), True),
                            StructField("purged_at", TimestampNTZType(), True)])
 
@@ -143,17 +145,36 @@ def append(df: DataFrame, path: str, schema: StructType, partition_by: tuple[str
         # Fresh tables, or tables whose every append recorded its mark, keep marks.
         if path_exists(spark, f"{path}/{ID_MARK_FOLDER}") or not _has_data(spark, path):
             observed = Observation(f"append-{uuid.uuid4().hex}")
-            out = out.observe(observed, F.max("id").alias("max_id"))
+            out = out.observe(observed, F.max("id").alias("max_id"), F.count(F.lit(1)).alias("rows"))
     writer = out.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     if observed is not None:
-        top = observed.get["max_id"]
-        marks = spark.createDataFrame([(top,)], ID_MARK_SCHEMA)
+        stats = observed.get
+        marks = spark.createDataFrame([(stats["max_id"], stats["rows"])], ID_MARK_SCHEMA)
         marks.coalesce(1).write.mode("append").parquet(f"{path}/{ID_MARK_FOLDER}")
 
 
+def visible_rows(spark: SparkSession, path: str) -> int:
+    """Rows above the latest purge mark.
+
+    Summed from the append marks when the table has them (no scan); otherwise
+    counted from the id column.
+    """
+    old = purge_mark(spark, path)
+    marks_path = f"{path}/{ID_MARK_FOLDER}"
+    if path_exists(spark, marks_path):
+        marks = spark.read.schema(ID_MARK_SCHEMA).parquet(marks_path)
+        if old is not None:
+            marks = marks.where(F.col("max_id") > F.lit(old))
+        return marks.agg(F.sum("rows")).first()[0] or 0
+    visible = spark.read.schema(StructType([StructField("id", LongType(), True)])).parquet(path)
+    if old is not None:
+        visible = visible.where(F.col("id") > F.lit(old))
+    return visible.count()
+
+
 def purge(spark: SparkSession, paths: list[str]) -> list[tuple[str, int]]:
     """Empty the tables at ``paths``, keeping schemas and the shared id counter.
 
@@ -161,14 +182,9 @@ def purge(spark: SparkSession, paths: list[str]) -> list[tuple[str, int]]:
     the highest id any of them issued, so a shared counter continues above it.
     """
     mark = highest_id(spark, paths)
-    id_only = StructType([StructField("id", LongType(), True)])
     result = []
     for path in paths:
-        visible = spark.read.schema(id_only).parquet(path)
-        old = purge_mark(spark, path)
-        if old is not None:
-            visible = visible.where(F.col("id") > F.lit(old))
-        removed = visible.count()
+        removed = visible_rows(spark, path)
         stamp = spark.createDataFrame([(mark,)], "purged_through bigint").withColumn(
             "purged_at", F.localtimestamp())
         stamp.coalesce(1).write.mode("append").parquet(f"{path}/{PURGE_FOLDER}")
