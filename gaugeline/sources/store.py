@@ -26,6 +26,8 @@ appended; nothing is rewritten in place.
 
 from __future__ import annotations
 
+import datetime
+import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -60,6 +62,18 @@ def _has_data(spark: SparkSession, path: str) -> bool:
     return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
 
 
+def write_record(spark: SparkSession, folder: str, record: dict) -> None:
+    """Add one small JSON-lines file holding ``record`` to ``folder`` (no Spark job).
+
+    Used for side records such as id and purge marks; each write is a new
+    uniquely named file, so concurrent or repeated writes never overwrite.
+    """
+    fs, hpath = _filesystem(spark, f"{folder}/part-{uuid.uuid4().hex}.json")
+    out = fs.create(hpath, False)
+    out.write(bytearray((json.dumps(record) + "\n").encode("utf-8")))
+    out.close()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (parent folders included)."""
     fs, hpath = _filesystem(spark, path)
@@ -90,7 +104,7 @@ def purge_mark(spark: SparkSession, path: str) -> int | None:
     marks = f"{path}/{PURGE_FOLDER}"
     if not path_exists(spark, marks):
         return None
-    row = spark.read.schema(PURGE_SCHEMA).parquet(marks).agg(F.max("purged_through")).first()
+    row = spark.read.schema(PURGE_SCHEMA).json(marks).agg(F.max("purged_through")).first()
     return row[0]
 
 
@@ -113,7 +127,7 @@ def highest_id(spark: SparkSession, paths: list[str]) -> int:
             continue
         marks = f"{path}/{ID_MARK_FOLDER}"
         if path_exists(spark, marks):
-            top = spark.read.schema(ID_MARK_SCHEMA).parquet(marks).agg(F.max("max_id")).first()[0]
+            top = spark.read.schema(ID_MARK_SCHEMA).json(marks).agg(F.max("max_id")).first()[0]
         else:
             stored = spark.read.schema(StructType([StructField("id", LongType(), True)])).parquet(path)
             top = stored.agg(F.max("id")).first()[0]
@@ -152,8 +166,7 @@ def append(df: DataFrame, path: str, schema: StructType, partition_by: tuple[str
     writer.parquet(path)
     if observed is not None:
         stats = observed.get
-        marks = spark.createDataFrame([(stats["max_id"], stats["rows"])], ID_MARK_SCHEMA)
-        marks.coalesce(1).write.mode("append").parquet(f"{path}/{ID_MARK_FOLDER}")
+        write_record(spark, f"{path}/{ID_MARK_FOLDER}", {"max_id": stats["max_id"], "rows": stats["rows"]})
 
 
 def visible_rows(spark: SparkSession, path: str) -> int:
@@ -165,7 +178,7 @@ def visible_rows(spark: SparkSession, path: str) -> int:
     old = purge_mark(spark, path)
     marks_path = f"{path}/{ID_MARK_FOLDER}"
     if path_exists(spark, marks_path):
-        marks = spark.read.schema(ID_MARK_SCHEMA).parquet(marks_path)
+        marks = spark.read.schema(ID_MARK_SCHEMA).json(marks_path)
         if old is not None:
             marks = marks.where(F.col("max_id") > F.lit(old))
         return marks.agg(F.sum("rows")).first()[0] or 0
@@ -185,9 +198,8 @@ def purge(spark: SparkSession, paths: list[str]) -> list[tuple[str, int]]:
     result = []
     for path in paths:
         removed = visible_rows(spark, path)
-        stamp = spark.createDataFrame([(mark,)], "purged_through bigint").withColumn(
-            "purged_at", F.localtimestamp())
-        stamp.coalesce(1).write.mode("append").parquet(f"{path}/{PURGE_FOLDER}")
+        write_record(spark, f"{path}/{PURGE_FOLDER}",
+                     {"purged_through": mark, "purged_at": datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None).isoformat()})
         result.append((path, removed))
     return result
 
