@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeline import schemas
 from gaugeline.operators import generate
 from gaugeline.session import configure
-from gaugeline.sources.store import MetricsStore
+from gaugeline.plans.layouts import cluster_by_bucket_time
+from gaugeline.sources.store import ID_MARK_FOLDER, MetricsStore, highest_id, write_record
 
 
 def purge_metrics(spark: SparkSession, store: MetricsStore) -> DataFrame:
@@ -44,3 +45,20 @@ def populate_year(spark: SparkSession, store: MetricsStore, start: str = generat
     store.append_metrics(feed.select("id", "timestamp", "bucket", "data"))
     return store.metrics()
 
+
+
+def compact_metrics(spark: SparkSession, store: MetricsStore, target: MetricsStore) -> DataFrame:
+    """Rewrite the visible metrics rows of ``store`` into ``target``, ordered by bucket and time.
+
+    Rows hidden by purge marks are left behind, and the many small files of
+    frequent appends become a few large, time-ordered files per bucket. The id
+    counter carries over: ``target`` continues above every id ``store`` issued.
+    Returns the target's metrics.
+    """
+    configure(spark)
+    issued = highest_id(spark, [store.metrics_path])
+    rows = store.metrics()
+    count = rows.count()
+    cluster_by_bucket_time(rows, target.metrics_path)
+    write_record(spark, f"{target.metrics_path}/{ID_MARK_FOLDER}", {"max_id": issued, "rows": count})
+    return target.metrics()

@@ -83,3 +83,16 @@ def test_id_counter_comes_from_recorded_marks(spark):
     other = root + "/other"
     _docs(spark, [(7, T, "co2", "{}")]).write.parquet(other)
     assert highest_id(spark, [other]) == 7
+
+
+def test_compaction_drops_purged_rows_and_keeps_the_counter(spark):
+    root = scratch_dir(spark, "test-compact")
+    store = MetricsStore(spark, root + "/old").create()
+    store.append_metrics(_docs(spark, [(1, T, "co2", "{}"), (2, T, "logs", "{}")]))
+    maintenance.purge_metrics(spark, store)
+    store.append_metrics(_docs(spark, [(3, T, "co2 ", '{"co2":1}'), (4, T, "", "{}")]))
+    target = MetricsStore(spark, root + "/new")
+    out = maintenance.compact_metrics(spark, store, target)
+    assert sorted((r.id, r.bucket) for r in out.collect()) == [(3, "co2 "), (4, "")]
+    assert target.next_metrics_id() == 5
+    assert maintenance.purge_metrics(spark, target).first().rows_removed == 2
