@@ -68,6 +68,15 @@ def _string(v: Column) -> Column:
     return F.when(_is_string(v), F.try_variant_get(v, "$", "string"))
 
 
+def fill_timestamp(parsed: Column, now: Column | None = None) -> Column:
+    """The envelope's time, or the clock when it sent none.
+
+    The clock is the request's arrival time (``received_at``) unless ``now``
+    is given, e.g. a fixed instant in tests or the micro-batch time.
+    """
+    return F.coalesce(parsed, now if now is not None else F.col("received_at"))
+
+
 def _first_reason(*checks: tuple[Column, str]) -> Column:
     reason = F.lit(None).cast("string")
     for failed, name in reversed(checks):
@@ -104,7 +113,7 @@ def _drop_work(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith("__")])
 
 
-def check_bucketed(posts: DataFrame) -> DataFrame:
+def check_bucketed(posts: DataFrame, now: Column | None = None) -> DataFrame:
     """Add ``reason`` (NULL if accepted), ``timestamp``, ``bucket`` and ``data``."""
     df = _with_envelope(posts, "body", null_means_absent=True, keys=("bucket",))
     df = df.withColumn("__bucket_is_string", _is_string(F.col("__f_bucket")))
@@ -112,21 +121,21 @@ def check_bucketed(posts: DataFrame) -> DataFrame:
                            (F.col(_DATA).isNull(), MISSING_DATA), (~F.col(_TS_OK), BAD_TIMESTAMP))
     df = df.withColumns({
         "reason": reason,
-        "timestamp": F.coalesce(F.col(_TS), F.col("received_at")),
+        "timestamp": fill_timestamp(F.col(_TS), now),
         "bucket": F.when(F.col("__bucket_is_string"), F.try_variant_get(F.col("__f_bucket"), "$", "string")),
         "data": F.to_json(F.col(_DATA)),
     })
     return _drop_work(df)
 
 
-def check_plain(posts: DataFrame) -> DataFrame:
+def check_plain(posts: DataFrame, now: Column | None = None) -> DataFrame:
     """Add ``reason``, ``timestamp`` and ``data`` for ``{timestamp?, data}`` bodies."""
     df = _with_envelope(posts, "body", null_means_absent=False, keys=())
     reason = _first_reason((~F.col("__is_object"), MALFORMED), (F.col(_DATA).isNull(), MISSING_DATA),
                            (~F.col(_TS_OK), BAD_TIMESTAMP))
     df = df.withColumns({
         "reason": reason,
-        "timestamp": F.coalesce(F.col(_TS), F.col("received_at")),
+        "timestamp": fill_timestamp(F.col(_TS), now),
         "data": F.to_json(F.col(_DATA)),
     })
     return _drop_work(df)
@@ -158,18 +167,18 @@ def check_array(posts: DataFrame) -> DataFrame:
     return _drop_work(df.withColumn("reason", reason))
 
 
-def explode_array(checked: DataFrame) -> DataFrame:
+def explode_array(checked: DataFrame, now: Column | None = None) -> DataFrame:
     """One row per element of accepted arrays: ``(request_id, position, timestamp, data)``."""
     accepted = checked.where(F.col("reason").isNull())
     rows = accepted.select("request_id", "received_at",
                            F.posexplode("elements").alias("position", "__element"))
     df = _with_envelope(rows, "__element", null_means_absent=False, keys=())
     return df.select("request_id", F.col("position").cast(schemas.POSITION_TYPE).alias("position"),
-                     F.coalesce(F.col(_TS), F.col("received_at")).alias("timestamp"),
+                     fill_timestamp(F.col(_TS), now).alias("timestamp"),
                      F.to_json(F.col(_DATA)).alias("data"))
 
 
-def check_typed(posts: DataFrame) -> DataFrame:
+def check_typed(posts: DataFrame, now: Column | None = None) -> DataFrame:
     """Add ``reason``, ``type``, ``timestamp`` and the five reading columns."""
     df = _with_envelope(posts, "body", null_means_absent=False, keys=("type",))
     df = df.withColumns({
@@ -196,7 +205,7 @@ def check_typed(posts: DataFrame) -> DataFrame:
     reason = _first_reason((~F.col("__is_object"), MALFORMED), (~F.col("__type_is_string"), BAD_TYPE),
                            (F.col(_DATA).isNull(), MISSING_DATA), (~F.col(_TS_OK), BAD_TIMESTAMP),
                            (~known, UNKNOWN_TYPE), (~usable, MISSING_READING))
-    df = df.withColumns({"reason": reason, "timestamp": F.coalesce(F.col(_TS), F.col("received_at"))})
+    df = df.withColumns({"reason": reason, "timestamp": fill_timestamp(F.col(_TS), now)})
     return _drop_work(df)
 
 

@@ -225,3 +225,11 @@ def test_rejection_reports_match_brute_force(spark, scale):
     want_counts = Counter((s, reason) for s, _, reason, _ in want_rows)
     got_counts = {(r.source, r.reason): r.requests for r in ingest.rejection_summary(spark, folder).collect()}
     assert got_counts == dict(want_counts)
+
+
+def test_clock_for_absent_timestamps(spark):
+    fixed = dt.datetime(2030, 1, 1)
+    # Made-up upload bodies for the test.
+    posts = _posts(spark, ['{"bucket":"a","data":1}', '{"bucket":"a","data":1,"timestamp":"2023-01-01T00:00:00Z"}'])
+    rows = envelopes.check_bucketed(posts, now=F.lit(fixed).cast("timestamp_ntz")).orderBy("request_id").collect()
+    assert [r.timestamp for r in rows] == [fixed, dt.datetime(2023, 1, 1)]
