@@ -35,18 +35,25 @@ def usable_reading(sensor_col: Column) -> Column:
     return ok
 
 
-def metrics_to_typed(metrics: DataFrame, first_id: int = 1) -> DataFrame:
-    """Bucketed documents -> typed rows.
+def routed_readings(metrics: DataFrame) -> DataFrame:
+    """Bucketed documents -> ``(source_id, sensor, timestamp, readings...)`` without new ids.
 
     Only buckets named exactly like a sensor take part; a row whose reading
     (either coordinate for location) is missing is skipped, zeros are kept.
-    Returns ``(source_id, sensor, id, timestamp, co2, humidity, lux,
-    longitude, latitude)`` with new ids from ``first_id`` in ``source_id`` order,
-    one counter across all four sensors.
     """
     candidates = (metrics.where(F.col("bucket").isin(*schemas.SENSOR_READINGS))
                   .select(F.col("id").alias("source_id"), F.col("bucket").alias("sensor"), "timestamp", "data"))
-    routed = with_readings(candidates, "sensor").drop("data").where(usable_reading(F.col("sensor")))
+    return with_readings(candidates, "sensor").drop("data").where(usable_reading(F.col("sensor")))
+
+
+def metrics_to_typed(metrics: DataFrame, first_id: int = 1) -> DataFrame:
+    """Bucketed documents -> typed rows with new ids.
+
+    Returns ``(source_id, sensor, id, timestamp, co2, humidity, lux,
+    longitude, latitude)`` with new ids from ``first_id`` in ``source_id`` order,
+    one counter across all four sensors (see ``routed_readings`` for the rules).
+    """
+    routed = routed_readings(metrics)
     numbered = number_rows(routed, ["source_id"], first=first_id, name="id", cache_input=True)
     return numbered.select("source_id", "sensor", "id", "timestamp", *schemas.READING_COLUMNS)
 

@@ -16,7 +16,7 @@ from gaugeline.functions import num
 from gaugeline.operators import aggregates
 from gaugeline.operators.derive import with_derived, with_month
 from gaugeline.operators.export import write_json_lines
-from gaugeline.operators.routing import merge_series, metrics_to_typed, split_by_sensor
+from gaugeline.operators.routing import merge_series, metrics_to_typed, routed_readings, split_by_sensor
 from gaugeline.session import configure, scratch_dir
 from gaugeline.sources.store import read_stored
 from gaugeline.sources.tables import read_metrics, read_typed
@@ -115,7 +115,7 @@ def layout_agreement(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_metrics(spark, folder).where(F.col("bucket").isin("co2", "humidity"))
     json_layout = docs.withColumns({"co2": num("co2"), "humidity": num("humidity")})
     derived_layout = with_derived(docs)
-    typed = metrics_to_typed(docs).withColumnRenamed("sensor", "bucket")
+    typed = routed_readings(docs).withColumnRenamed("sensor", "bucket")
 
     def measures(layout: str, df: DataFrame) -> DataFrame:
         high = aggregates.count_above(df.where(F.col("bucket") == "co2"), "co2", 1990.0).select(
