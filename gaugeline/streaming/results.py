@@ -33,12 +33,22 @@ def _snapshot_writer(path: str):
 
 
 def _start_complete(agg: DataFrame, path: str, checkpoint: str, trigger: dict | None,
-                    name: str | None) -> StreamingQuery:
+                    name: str | None, state_partitions: int) -> StreamingQuery:
     writer = (agg.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(path))
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
-    return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
+    writer = writer.trigger(**(trigger or {"processingTime": "5 seconds"}))
+    # The state of a running aggregate has as many partitions as the session's
+    # shuffle partitions when the query first starts, fixed for its lifetime.
+    # Results here have few keys, so size the state to them, not to the data.
+    spark = agg.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def co2_high_count(docs: DataFrame) -> DataFrame:
@@ -61,10 +71,14 @@ def errors_by_endpoint(docs: DataFrame, anchor: str = "2024-01-01 00:00:00", day
 
 
 def start_result(agg: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                 name: str | None = None) -> StreamingQuery:
-    """Keep ``agg`` (a streaming aggregation) current in the result table at ``path``."""
+                 name: str | None = None, state_partitions: int = 4) -> StreamingQuery:
+    """Keep ``agg`` (a streaming aggregation) current in the result table at ``path``.
+
+    ``state_partitions`` sizes the aggregation state; it only applies when the
+    query starts for the first time (a restart keeps the checkpoint's value).
+    """
     configure(agg.sparkSession)
-    return _start_complete(agg, path, checkpoint, trigger, name)
+    return _start_complete(agg, path, checkpoint, trigger, name, state_partitions)
 
 
 def latest_batch(spark: SparkSession, path: str) -> int | None:
