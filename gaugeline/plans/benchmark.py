@@ -20,7 +20,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline import schemas
-from gaugeline.functions import num
+from gaugeline.functions import with_fields
 from gaugeline.operators import aggregates, filters
 from gaugeline.operators.derive import with_derived
 from gaugeline.plans import ingest
@@ -71,10 +71,12 @@ def layout_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     json_docs = json_store.metrics().unionByName(metrics)
     queries = {
         "json": {
-            "threshold_count": aggregates.count_above(json_docs, num("co2"), 1990.0),
-            "monthly_avg": aggregates.monthly_avg(json_docs, num("humidity"), skip_zero=True),
-            "bounding_box": filters.within_box(filters.in_bucket(json_docs, "location"),
-                                               num("longitude"), num("latitude")),
+            "threshold_count": aggregates.count_above(with_fields(json_docs, nums=("co2",)), "co2", 1990.0),
+            "monthly_avg": aggregates.monthly_avg(with_fields(json_docs, nums=("humidity",)), "humidity",
+                                                  skip_zero=True),
+            "bounding_box": filters.within_box(
+                with_fields(filters.in_bucket(json_docs, "location"), nums=("longitude", "latitude")),
+                "longitude", "latitude"),
         },
         "derived": {
             "threshold_count": aggregates.count_above(derived, "co2", 1990.0),
