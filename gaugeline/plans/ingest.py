@@ -14,6 +14,8 @@ so the ids survive a lost executor and every output reads the same ids.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from gaugeline import schemas
 from gaugeline.operators import envelopes
 from gaugeline.operators.derive import with_derived, with_month
 from gaugeline.operators.ids import number_rows
-from gaugeline.session import configure, scratch_dir, spread
+from gaugeline.session import configure, ensure_checkpoint_dir, scratch_dir, spread
 from gaugeline.sources.store import MetricsStore, append, create_table, highest_id
 from gaugeline.sources.tables import read_table
 
@@ -122,48 +124,67 @@ CHECKS = {
 }
 
 
-def rejected_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """``(source, request_id, reason)`` of every rejected request of the four upload tables.
+def _verdicts(spark: SparkSession, folder: str, keep: str) -> tuple[DataFrame, list[DataFrame]]:
+    """Rejected ``(source, request_id, reason)`` and the frames holding the narrow verdicts.
 
-    The checks run once per raw row and only the narrow verdict is kept
-    (persisted), so the filter on ``reason`` does not re-run the JSON parse.
-    Copies of a request share their verdict; ``distinct`` keeps one.
+    The checks run once per raw row and only the narrow verdict is kept, so
+    the filter on ``reason`` does not re-run the JSON parse. ``keep`` is
+    ``"checkpoint"`` (written to the shared folder, nothing left cached) or
+    ``"cache"`` (the caller unpersists the returned frames when done).
     """
     configure(spark)
-    parts = []
+    ensure_checkpoint_dir(spark)
+    parts, held = [], []
     for source, check in CHECKS.items():
-        verdicts = (check(spread(read_table(spark, folder, source))).select(
-            F.lit(source).alias("source"), "request_id", "reason").persist(StorageLevel.MEMORY_AND_DISK_DESER))
+        verdicts = check(spread(read_table(spark, folder, source))).select(
+            F.lit(source).alias("source"), "request_id", "reason")
+        if keep == "checkpoint":
+            verdicts = verdicts.checkpoint(eager=True)
+        else:
+            verdicts = verdicts.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+            held.append(verdicts)
+        # Copies of a request share their verdict; distinct keeps one.
         parts.append(verdicts.where(F.col("reason").isNotNull()).distinct())
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(lambda a, b: a.unionByName(b), parts), held
+
+
+def rejected_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """``(source, request_id, reason)`` of every rejected request of the four upload tables."""
+    return _verdicts(spark, folder, keep="checkpoint")[0]
 
 
 # ---- jobs over a folder of tables -------------------------------------------------
 
+def _write_and_release(rows: DataFrame, path: str, held: list[DataFrame], partition_by: str | None = None) -> None:
+    writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
+    writer.parquet(path)
+    for frame in held:
+        frame.unpersist()
+
+
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Write every rejected request with its original body to a quarantine table
     partitioned by source; read it back as ``(source, request_id, reason, body)``."""
-    verdicts = rejected_requests(spark, folder)
-    bodies = None
-    for source in CHECKS:
-        raw = read_table(spark, folder, source).select(F.lit(source).alias("source"), "request_id", "body")
-        bodies = raw if bodies is None else bodies.unionByName(raw)
+    verdicts, held = _verdicts(spark, folder, keep="cache")
+    bodies = reduce(lambda a, b: a.unionByName(b), [
+        read_table(spark, folder, source).select(F.lit(source).alias("source"), "request_id", "body")
+        for source in CHECKS])
     # Copies are whole-row equal: collapse them (map-side) before the join, so
     # the join is one-to-one and a much-repeated request cannot skew it.
     rows = verdicts.join(bodies.distinct(), ["source", "request_id"])
     path = scratch_dir(spark, "quarantine") + "/quarantine"
-    rows.write.partitionBy("source").parquet(path)
+    _write_and_release(rows, path, held, partition_by="source")
     return (spark.read.schema("request_id bigint, reason string, body string, source string").parquet(path)
             .select("source", "request_id", "reason", "body"))
 
 
 def rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected requests per source table and reason."""
-    return (rejected_requests(spark, folder).groupBy("source", "reason")
-            .agg(F.count(F.lit(1)).alias("requests")))
+    """Rejected requests per source table and reason (written as a small table, read back)."""
+    verdicts, held = _verdicts(spark, folder, keep="cache")
+    summary = verdicts.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("requests"))
+    path = scratch_dir(spark, "rejection-summary")
+    _write_and_release(summary, path, held)
+    return spark.read.schema("source string, reason string, requests bigint").parquet(path)
 
 
 def ingest_plain_query(spark: SparkSession, folder: str) -> DataFrame:
