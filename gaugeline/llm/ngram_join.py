@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from gaugeline.llm import marks
 from gaugeline.llm.components import connected_components
 from gaugeline.llm.text import run_hashes, stored, whole_text, word_hashes
 
@@ -54,8 +55,8 @@ def _name(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
         for batch in batches:
             sets = [shingle_set(t.as_py(), width) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([_key(s) for s in sets], pa.int64())], ["doc_id", "n_shingles", "key"])
+                [batch.column(0), batch.column(2), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([_key(s) for s in sets], pa.int64())], ["doc_id", "text_key", "n_shingles", "key"])
 
     return name
 
@@ -205,16 +206,13 @@ def _across(sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
             .where(F.col("ways") == 2**ORDERS - 1).select("a", "b"))
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row.
-
-    ``component_id`` is the smallest ``doc_id`` that links reach, the row's own included.
-    """
+def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``doc_id, text_key, n_shingles, component, component_id`` for every row; sets without shingles have no component."""
     spark = docs.sparkSession
     kind = dict(docs.dtypes)["doc_id"]
     text = whole_text().cast("binary")
-    named = stored(docs.select("doc_id", text.alias("text"))
-                   .mapInArrow(_name(width), f"doc_id {kind}, n_shingles long, key long"), "shingle-sets")
+    named = stored(docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key"))
+                   .mapInArrow(_name(width), f"doc_id {kind}, text_key long, n_shingles long, key long"), "shingle-sets")
     owners = _OWNERS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
     held = (docs.select(text.alias("text")).mapInArrow(_send(width, owners), _SENT)
             .groupBy("owner").applyInPandas(_count, _HELD))
@@ -235,6 +233,33 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     smallest = named.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first"))
     grouped = (smallest.join(final, "key", "left").select("key", "first", F.coalesce("component", "key").alias("component")))
     by_component = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    answer = grouped.join(by_component, "component").select("key", "component_id")
-    return (named.join(answer, "key", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    answer = grouped.join(by_component, "component").select("key", "component", "component_id")
+    return named.join(answer, "key", "left").select("doc_id", "text_key", "n_shingles", "component", "component_id")
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row.
+
+    ``component_id`` is the smallest ``doc_id`` that links reach, the row's own included.
+    """
+    return _grouped(docs, width, percent).select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each component, the one of smallest ``doc_id``, with all its columns.
+
+    Null ids come last. Rows repeated with the same id and text stay or go together.
+    """
+    rows = stored(_grouped(docs, width, percent).where("component IS NOT NULL"), "near-copies")
+    name = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.col("text_key"))
+    first = rows.groupBy("component").agg(F.min(name).alias("first"), F.max(name).alias("last")).where("first != last")
+    gone = stored(rows.join(first, "component").where(name != F.col("first"))
+                  .select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key")).distinct(), "gone")
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id",
+                         F.xxhash64(whole_text().cast("binary")).alias("text_key"))
+    both = gone.select(F.xxhash64("gone_id", "gone_key").alias("mark"))
+    split = marks.marked(packed, F.xxhash64("doc_id", "text_key"), marks.bitmap(both, "mark"))
+    same = F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.col("text_key") == F.col("gone_key"))
+    return (split.where("not __marked").select("row.*")
+            .unionByName(split.where("__marked").join(gone, same, "left_anti").select("row.*")))
