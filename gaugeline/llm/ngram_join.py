@@ -7,10 +7,10 @@ the shingles: each set is sorted by how many sets hold a shingle, rarest first,
 with different ties in each order, and linked sets must share a shingle within
 their first few under every order. Candidates are then checked exactly.
 
-Equal sets are one node, so copies cost nothing. In each bucket of a shared
-shingle, sets are first compared with two leaders; only sets that are then still
-in different components are compared with each other. A bucket of near copies
-therefore costs a number of comparisons in proportion to its size.
+Equal sets are one node, so copies cost nothing. Sets that may link are compared
+in families, block by block, with matrix products over their shingles. A task
+reports only what connects its sets, so a large group of near copies gives no
+more rows than it has members.
 
 Words are cut at ASCII white space and compared without the case of A-Z. A text
 with fewer words than a shingle is one shingle. Texts without words, nulls
@@ -33,8 +33,10 @@ from gaugeline.llm.components import connected_components
 from gaugeline.llm.text import run_hashes, stored, whole_text, word_hashes
 
 ORDERS = 3
+_BLOCK = 1000  # sets of a family that are compared at once
+_COLUMNS = 4096
 _WIDTH = 6  # bytes kept of a shingle's hash
-_OWNERS_PER_TASK = 4
+_OWNERS_PER_TASK = 2
 _SENT = "owner int, keys binary, sizes binary, refs binary, shingles binary"
 _HELD = "key long, size int, shingles array<long>, holders array<int>"
 
@@ -153,57 +155,78 @@ def _prefixes(percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Da
     return prefixes
 
 
-def _comparable(a: str, b: str, percent: int):
-    """Sets of too different sizes can't link."""
-    return F.expr(f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})")
-
-
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar enough."""
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("key").alias(name), F.col("size").alias(f"size_{name}"),
-                           F.col("shingles").alias(f"set_{name}"))
-
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return (both.select("a", "b", F.col("size_a") + F.col("size_b"), shared.alias("shared"))
-            .toDF("a", "b", "total", "shared")
-            .where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared")))
-            .select("a", "b"))
-
-
-def _to_leaders(sets: DataFrame, percent: int) -> DataFrame:
-    """Each set with two leaders of every bucket of the first order."""
-    entries = sets.select("key", "size", F.explode("prefix0").alias("shingle"))
-    lead = [F.min(F.struct(F.xxhash64(F.col("key"), F.lit(i)).alias("rank"), "key", "size")).alias(f"lead{i}")
-            for i in range(2)]
-    leaders = (entries.groupBy("shingle").agg(F.count("*").alias("n"), *lead).where("n > 1")
-               .select("shingle", F.explode(F.array("lead0", "lead1")).alias("lead")))
-    return (entries.join(leaders, "shingle")
-            .where((F.col("key") != F.col("lead.key")) & _comparable("size", "lead.size", percent))
-            .select(F.least("key", "lead.key").alias("a"), F.greatest("key", "lead.key").alias("b")).distinct())
-
-
-def _across(sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs in different components that share a bucket under every order."""
-    placed = (sets.join(components, "key", "left")
-              .withColumn("component", F.coalesce("component", "key")))
-    entries = placed.select("key", "size", "component", F.explode(F.expr(
-        "flatten(array(" + ", ".join(f"transform(prefix{i}, s -> struct({i} AS way, s AS shingle))"
-                                     for i in range(ORDERS)) + "))")).alias("at")).select("key", "size", "component", "at.*")
-    bucket = ["way", "shingle"]
-    main = (entries.groupBy(*bucket, "component").agg(F.count("*").alias("n"))
-            .groupBy(*bucket).agg(F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("parts"))
-            .where("parts > 1").select(*bucket, F.col("most.component").alias("main")))
-    mixed = entries.join(main, bucket)
-    others = mixed.where("component != main").select(
-        *bucket, F.col("key").alias("o_key"), F.col("size").alias("o_size"), F.col("component").alias("o_component"))
-    return (mixed.join(others, bucket)
-            .where((F.col("component") != F.col("o_component")) & _comparable("size", "o_size", percent)
-                   & ((F.col("component") == F.col("main")) | (F.col("key") < F.col("o_key"))))
-            .groupBy(F.least("key", "o_key").alias("a"), F.greatest("key", "o_key").alias("b"))
-            .agg(F.bit_or(F.expr("shiftleft(1, way)")).alias("ways"))
-            .where(F.col("ways") == 2**ORDERS - 1).select("a", "b"))
+def _shared(lists: list[np.ndarray]) -> np.ndarray:
+    """How many values each two lists have in common, as a matrix."""
+    n = len(lists)
+    row = np.repeat(np.arange(n), [len(x) for x in lists])
+    _, column, holders = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
+    useful = holders[column] > 1
+    row, (_, column) = row[useful], np.unique(column[useful], return_inverse=True)
+    out = np.zeros((n, n), np.float32)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        a, b = np.searchsorted(column, [start, start + _COLUMNS])
+        held = np.zeros((n, _COLUMNS), np.float32)
+        held[row[a:b], column[a:b] - start] = 1
+        out += held @ held.T
+    return out
+
+
+def _joined(sets: pd.DataFrame, percent: int) -> np.ndarray:
+    """The first set, by place, that links reach from each set of one family."""
+    linked = np.ones((len(sets), len(sets)), bool)
+    for i in range(ORDERS):
+        linked &= _shared(list(sets[f"prefix{i}"])) > 0
+    label = np.arange(len(sets))
+    some = np.flatnonzero(linked.sum(axis=1) > linked.diagonal())
+    if not len(some):
+        return label
+    both = _shared(list(sets["shingles"].iloc[some]))
+    size = sets["size"].to_numpy(np.float64)[some]
+    linked = linked[np.ix_(some, some)] & (100 * both >= percent * (size[:, None] + size - both))
+    np.fill_diagonal(linked, True)
+    own, last = np.arange(len(some)), None
+    while last is None or (own != last).any():
+        last, own = own, np.where(linked, own, len(some)).min(axis=1)
+    label[some] = some[own]
+    return label
+
+
+def _check(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Links of the families in one group: each set with the first one that it reaches."""
+
+    def check(group: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for _, sets in group.groupby("family"):
+            keys, label = sets["key"].to_numpy(), _joined(sets, percent)
+            more = label != np.arange(len(sets))
+            out.append(pd.DataFrame({"a": keys[more], "b": keys[label[more]]}))
+        return pd.concat(out)
+
+    return check
+
+
+def _links(sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect all similar sets.
+
+    Sets that share a shingle of their first prefix, also through others, are a
+    family. Small families are checked several to a task, and large ones in
+    pairs of blocks.
+    """
+    entries = sets.select("key", F.explode("prefix0").alias("shingle"))
+    first = entries.groupBy("shingle").agg(F.min("key").alias("b"), F.max("key").alias("last")).where("b != last")
+    families = connected_components(entries.join(first, "shingle").where("key != b").select(F.col("key").alias("a"), "b").distinct())
+    blocks = families.groupBy("component").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
+    parts = _OWNERS_PER_TASK * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = (sets.join(families.join(blocks, "component"), "key")
+             .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+             .withColumn("group", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(parts)))
+                         .otherwise(F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")))))
+    columns = ["key", "size", "shingles", *(f"prefix{i}" for i in range(ORDERS))]
+    return (dealt.select("group", F.col("component").alias("family"), *columns)
+            .groupBy("group").applyInPandas(_check(percent), "a long, b long"))
 
 
 def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -221,14 +244,7 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
                                           F.collect_list("holders").alias("holders"))
                   .mapInPandas(_prefixes(percent), f"key long, size int, shingles array<long>{prefix_columns}"), "prefixes")
 
-    near = connected_components(_links(_to_leaders(sets, percent), sets, percent))
-    across = _links(_across(sets, near, percent), sets, percent)
-    merged = connected_components(
-        across.join(near.toDF("a", "ca"), "a", "left").join(near.toDF("b", "cb"), "b", "left")
-        .select(F.coalesce("ca", "a").alias("a"), F.coalesce("cb", "b").alias("b")))
-    final = (near.toDF("key", "part").join(merged.toDF("part", "whole"), "part", "left")
-             .select("key", F.coalesce("whole", "part").alias("component"))
-             .unionByName(merged.select("key", "component")).distinct())
+    final = connected_components(_links(sets, percent)).toDF("key", "component")
 
     smallest = named.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first"))
     grouped = (smallest.join(final, "key", "left").select("key", "first", F.coalesce("component", "key").alias("component")))
