@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 # Text of a finite decimal number: optional sign, digits with an optional
 # fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 _INF = float("inf")
 

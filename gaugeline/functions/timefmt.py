@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 TIMESTAMP_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})"
-    r"(\.([0-9]{1,9}))?(Z| UTC|([+-])([0-9]{2}):([0-9]{2}))?$"
+    r"(\.([0-9]{1,9}))?(Z| UTC|([+-])([0-9]{2}):([0-9]{2}))?\z"
 )
 
 

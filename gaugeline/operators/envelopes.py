@@ -46,6 +46,19 @@ def unique_requests(posts: DataFrame) -> DataFrame:
     return posts.distinct()
 
 
+def parsed_body(body: Column) -> Column:
+    """The JSON value of a body as a ``VARIANT``; NULL unless the whole text is one value.
+
+    The parser stops after the first value. The body is therefore put into an
+    array before a hash of itself: anything after its value, such as other text or
+    a second value, breaks the array or moves the hash.
+    """
+    check = F.sha2(body, 256)
+    both = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), check, F.lit('"]')))
+    whole = F.try_variant_get(both, "$[1]", "string") == check
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
+
+
 def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
@@ -92,7 +105,7 @@ _V, _TS, _TS_TEXT, _TS_NULL, _TS_OK, _DATA = "__v", "__ts", "__ts_text", "__ts_n
 
 def _with_envelope(df: DataFrame, source: str, null_means_absent: bool, keys: tuple[str, ...]) -> DataFrame:
     """Parse ``source`` once and pull out the envelope fields the checks need."""
-    df = df.withColumn(_V, F.try_parse_json(F.col(source)) if source == "body" else F.col(source))
+    df = df.withColumn(_V, parsed_body(F.col(source)) if source == "body" else F.col(source))
     fields = {f"__f_{k}": _field(F.col(_V), k) for k in keys}
     fields["__is_object"] = _is_object(F.col(_V))
     fields["__ts_v"] = _field(F.col(_V), "timestamp")
@@ -155,7 +168,7 @@ def check_array(posts: DataFrame) -> DataFrame:
     The first reason that applies to any element decides; an empty array is
     accepted and yields nothing.
     """
-    df = posts.withColumn("elements", F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>"))
+    df = posts.withColumn("elements", F.try_variant_get(parsed_body(F.col("body")), "$", "array<variant>"))
     elements = F.col("elements")
     df = df.withColumns({
         "__not_object": F.exists(elements, lambda e: ~_is_object(e)),

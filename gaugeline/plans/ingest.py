@@ -24,7 +24,7 @@ from gaugeline import schemas
 from gaugeline.operators import envelopes
 from gaugeline.operators.derive import with_derived, with_month
 from gaugeline.operators.ids import number_rows
-from gaugeline.session import configure, ensure_checkpoint_dir, scratch_dir, spread
+from gaugeline.session import configure, ensure_checkpoint_dir, scratch_dir
 from gaugeline.sources.store import MetricsStore, append, create_table, highest_id
 from gaugeline.sources.tables import read_table
 
@@ -136,7 +136,7 @@ def _verdicts(spark: SparkSession, folder: str, keep: str) -> tuple[DataFrame, l
     ensure_checkpoint_dir(spark)
     parts, held = [], []
     for source, check in CHECKS.items():
-        verdicts = check(spread(read_table(spark, folder, source))).select(
+        verdicts = check(read_table(spark, folder, source)).select(
             F.lit(source).alias("source"), "request_id", "reason")
         if keep == "checkpoint":
             verdicts = verdicts.checkpoint(eager=True)

@@ -80,16 +80,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared root for one job run."""
     return f"{shared_root(spark)}/work/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def spread(df):
-    """Give an input with fewer partitions than the session's cores one partition per core.
-
-    Small inputs (a single Parquet row group reads as one task) would run
-    CPU-heavy work such as JSON parsing in a single task; large inputs already
-    have more partitions than cores and are returned unchanged, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -7,7 +7,9 @@ appended; nothing is rewritten in place.
   above the highest id it ever issued. Each append observes the highest id it
   writes (a Spark ``Observation`` collected during the write itself, no extra
   pass) and records it in a small side folder ``_id_marks``; the counter is
-  the largest recorded mark, so looking it up never scans the table. The
+  the largest recorded mark, so looking it up never scans the table. An append
+  first records that it begins; if it stops before its mark, the table's ids
+  are scanned from then on, so rows it may have left are never overlooked. The
   marks also carry row counts, so a purge reports the rows it hides without
   a scan. A table written by other tools (no marks) falls back to a scan of
   its id column.
@@ -32,13 +34,14 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from gaugeline import schemas
 
 PURGE_FOLDER = "_purged"
 ID_MARK_FOLDER = "_id_marks"
-ID_MARK_SCHEMA = StructType([StructField("max_id", LongType(), True), StructField("rows", LongType(), True)])
+ID_MARK_SCHEMA = StructType([StructField("append", StringType(), True), StructField("max_id", LongType(), True),
+                             StructField("rows", LongType(), True)])
 PURGE_SCHEMA = StructType([StructField("purged_through", LongType(), True),
                            StructField("purged_at", TimestampNTZType(), True)])
 
@@ -119,6 +122,25 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return df.select(*schema.fieldNames())
 
 
+def marked_top(spark: SparkSession, marks: str) -> tuple[int | None, bool]:
+    """Highest id among the marks, and whether every append that began also ended."""
+    records = spark.read.schema(ID_MARK_SCHEMA).json(marks)
+    by_append = records.groupBy("append").agg(F.max("max_id").alias("top"), F.count("rows").alias("ends"))
+    row = by_append.agg(F.max("top").alias("top"), F.min("ends").alias("ends")).first()
+    return row.top, bool(row.ends)
+
+
+def reserve_ids(spark: SparkSession, paths: list[str], through: int) -> None:
+    """Keep ids up to ``through`` for rows that are about to be written.
+
+    Later appends and purges count them as issued, whether or not the rows arrive.
+    """
+    for path in paths:
+        marks = f"{path}/{ID_MARK_FOLDER}"
+        rows = 0 if path_exists(spark, marks) or not _has_data(spark, path) else visible_rows(spark, path)
+        write_record(spark, marks, {"append": uuid.uuid4().hex, "max_id": through, "rows": rows})
+
+
 def highest_id(spark: SparkSession, paths: list[str]) -> int:
     """Highest id ever issued across ``paths`` (id marks or stored rows, and purge marks); 0 if none."""
     best = 0
@@ -126,11 +148,12 @@ def highest_id(spark: SparkSession, paths: list[str]) -> int:
         if not path_exists(spark, path):
             continue
         marks = f"{path}/{ID_MARK_FOLDER}"
+        top, complete = None, False
         if path_exists(spark, marks):
-            top = spark.read.schema(ID_MARK_SCHEMA).json(marks).agg(F.max("max_id")).first()[0]
-        else:
+            top, complete = marked_top(spark, marks)
+        if not complete:
             stored = spark.read.schema(StructType([StructField("id", LongType(), True)])).parquet(path)
-            top = stored.agg(F.max("id")).first()[0]
+            top = max(top or 0, stored.agg(F.max("id")).first()[0] or 0)
         mark = purge_mark(spark, path)
         best = max(best, top or 0, mark or 0)
     return best
@@ -158,7 +181,9 @@ def append(df: DataFrame, path: str, schema: StructType, partition_by: tuple[str
     if "id" in schema.fieldNames():
         # Fresh tables, or tables whose every append recorded its mark, keep marks.
         if path_exists(spark, f"{path}/{ID_MARK_FOLDER}") or not _has_data(spark, path):
-            observed = Observation(f"append-{uuid.uuid4().hex}")
+            token = uuid.uuid4().hex
+            write_record(spark, f"{path}/{ID_MARK_FOLDER}", {"append": token})
+            observed = Observation(f"append-{token}")
             out = out.observe(observed, F.max("id").alias("max_id"), F.count(F.lit(1)).alias("rows"))
     writer = out.write.mode("append")
     if partition_by:
@@ -166,7 +191,7 @@ def append(df: DataFrame, path: str, schema: StructType, partition_by: tuple[str
     writer.parquet(path)
     if observed is not None:
         stats = observed.get
-        write_record(spark, f"{path}/{ID_MARK_FOLDER}", {"max_id": stats["max_id"], "rows": stats["rows"]})
+        write_record(spark, f"{path}/{ID_MARK_FOLDER}", {"append": token, "max_id": stats["max_id"], "rows": stats["rows"]})
 
 
 def visible_rows(spark: SparkSession, path: str) -> int:
@@ -177,7 +202,7 @@ def visible_rows(spark: SparkSession, path: str) -> int:
     """
     old = purge_mark(spark, path)
     marks_path = f"{path}/{ID_MARK_FOLDER}"
-    if path_exists(spark, marks_path):
+    if path_exists(spark, marks_path) and marked_top(spark, marks_path)[1]:
         marks = spark.read.schema(ID_MARK_SCHEMA).json(marks_path)
         if old is not None:
             marks = marks.where(F.col("max_id") > F.lit(old))

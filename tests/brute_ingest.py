@@ -12,9 +12,9 @@ import json
 import math
 import re
 
-TS = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?(Z| UTC|([+-])(\d{2}):(\d{2}))?$",
+TS = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?(Z| UTC|([+-])(\d{2}):(\d{2}))?",
                 re.ASCII)
-NUM = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+NUM = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 SENSORS = {"co2": ("co2",), "humidity": ("humidity",), "brightness": ("lux",),
            "location": ("longitude", "latitude")}
 
@@ -44,7 +44,7 @@ def parse(body):
 def parse_ts(text):
     if not isinstance(text, str):
         return None
-    m = TS.match(text)
+    m = TS.fullmatch(text)
     if not m:
         return None
     y, mo, d, h, mi, s, frac, zone, sign, oh, om = m.groups()
@@ -65,7 +65,7 @@ def num(value):
         return None
     if isinstance(value, (int, float)):
         v = float(value)
-    elif isinstance(value, str) and NUM.match(value):
+    elif isinstance(value, str) and NUM.fullmatch(value):
         v = float(value)
     else:
         return None

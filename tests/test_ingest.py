@@ -233,3 +233,17 @@ def test_clock_for_absent_timestamps(spark):
     posts = _posts(spark, ['{"bucket":"a","data":1}', '{"bucket":"a","data":1,"timestamp":"2023-01-01T00:00:00Z"}'])
     rows = envelopes.check_bucketed(posts, now=F.lit(fixed).cast("timestamp_ntz")).orderBy("request_id").collect()
     assert [r.timestamp for r in rows] == [fixed, dt.datetime(2023, 1, 1)]
+
+
+def test_text_after_the_json_value_is_refused(spark):
+    """Made-up damaged bodies: text or a second value after the first, and padded times."""
+    good = '{"bucket":"a","type":"co2","data":{"co2":1}}'
+    bodies = [good, f" {good}\n", f"{good} trailing", good + good, f"{good},1", f"{good}]",
+              '{"bucket":"a","type":"co2","data":{"co2":1},"timestamp":"2023-05-01T10:00:00Z\\n"}']
+    posts = spark.createDataFrame([(i, dt.datetime(2023, 6, 1), "s", b) for i, b in enumerate(bodies)], schemas.POSTS)
+    arrays = posts.withColumn("body", F.concat(F.lit("["), "body", F.lit("]"))).where("request_id < 2").unionByName(
+        posts.where("request_id = 2").withColumn("body", F.lit('[{"data":1}] junk')))
+    want = [None, None, *["malformed"] * 4, "bad timestamp"]
+    for check in (envelopes.check_bucketed, envelopes.check_plain, envelopes.check_typed):
+        assert [r.reason for r in check(posts).orderBy("request_id").collect()] == want
+    assert [r.reason for r in envelopes.check_array(arrays).orderBy("request_id").collect()] == [None, None, "malformed"]

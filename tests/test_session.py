@@ -1,8 +1,8 @@
-"""Session helpers: shared folder, scratch folders and spreading small inputs."""
+"""Session helpers: shared folder and scratch folders."""
 
 from __future__ import annotations
 
-from gaugeline.session import ensure_checkpoint_dir, scratch_dir, shared_root, spread
+from gaugeline.session import ensure_checkpoint_dir, scratch_dir, shared_root
 
 
 def test_scratch_folders_are_new_and_under_the_shared_root(spark):
@@ -10,11 +10,3 @@ def test_scratch_folders_are_new_and_under_the_shared_root(spark):
     a, b = scratch_dir(spark, "x"), scratch_dir(spark, "x")
     assert a != b and a.startswith(root) and b.startswith(root)
     assert ensure_checkpoint_dir(spark)
-
-
-def test_spread_only_touches_small_inputs(spark):
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == cores
-    many = spark.range(100).repartition(cores * 2)
-    assert spread(many) is many

@@ -77,7 +77,7 @@ def test_id_counter_comes_from_recorded_marks(spark):
     store.append_metrics(_docs(spark, [(3, T, "co2", "{}"), (12, T, "logs", "{}")]))
     store.append_metrics(_docs(spark, [(20, T, "co2", "{}")]))
     marks = spark.read.json(f"{store.metrics_path}/{ID_MARK_FOLDER}").collect()
-    assert sorted(r.max_id for r in marks) == [12, 20]
+    assert sorted(r.max_id for r in marks if r.rows is not None) == [12, 20]
     assert store.next_metrics_id() == 21
     # A folder written by another tool has no marks: the counter falls back to its ids.
     other = root + "/other"

@@ -11,7 +11,7 @@ from gaugeline.functions import num
 from gaugeline.operators import aggregates
 from gaugeline.plans import ingest
 from gaugeline.session import scratch_dir
-from gaugeline.sources.store import MetricsStore
+from gaugeline.sources.store import ID_MARK_FOLDER, MetricsStore, write_record
 from gaugeline.streaming import ingest as stream_ingest
 from gaugeline.streaming import results
 from gaugeline.streaming.sources import document_stream, upload_stream
@@ -82,6 +82,38 @@ def test_replays_and_late_copies_add_nothing(spark):
     assert store.quarantine().count() == 2
 
 
+def test_restart_after_another_writer_and_a_purge(spark):
+    work = scratch_dir(spark, "test-stream-writers")
+    store = MetricsStore(spark, work + "/store").create()
+
+    def wave(rows):
+        _write(spark, rows, work + "/arrivals")
+        stream_ingest.start_bucketed_ingest(upload_stream(spark, work + "/arrivals"), store,
+                                            work + "/ckpt", trigger=ONCE).awaitTermination()
+
+    wave(WAVE_1)
+    first = {r.id for r in store.metrics().collect()}
+    ingest.ingest_bucketed(spark, spark.createDataFrame(WAVE_1, schemas.POSTS), store)
+    wave(WAVE_2[:2])
+    ids = [r.id for r in store.metrics().collect()]
+    assert len(ids) == len(set(ids)) == 7 and first < set(ids)
+    store.purge_metrics()
+    wave(WAVE_2[2:])
+    assert store.metrics().count() == 1 and store.metrics().first().id > max(ids)
+
+
+def test_rows_of_an_append_without_its_mark_are_counted(spark):
+    work = scratch_dir(spark, "test-open-append")
+    store = MetricsStore(spark, work + "/store").create()
+    store.append_metrics(spark.createDataFrame([(1, NOW, "co2", "{}")], schemas.METRICS))
+    # An append that began and wrote, but stopped before its mark.
+    write_record(spark, f"{store.metrics_path}/{ID_MARK_FOLDER}", {"append": "stopped"})
+    (spark.createDataFrame([(9, NOW, "co2", "{}")], schemas.METRICS)
+     .write.mode("append").partitionBy("bucket").parquet(store.metrics_path))
+    assert store.next_metrics_id() == 10
+    assert store.purge_metrics() == 2 and store.metrics().count() == 0
+
+
 def _docs():
     base = dt.datetime(2023, 10, 1)
     rows = []
