@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from gaugeline.llm.text import joined, stored, whole_text, word_hashes
+from gaugeline.llm.text import joined, small_batches, stored, whole_text, word_hashes
 
 TOP_WORDS = 32
 ENDINGS = 32
@@ -71,7 +71,7 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         hashes, endings, _ = _tokens(batch.column(0).to_pylist())
         words, first, counts = np.unique(hashes, return_index=True, return_counts=True)
         yield pa.RecordBatch.from_arrays(
@@ -119,7 +119,7 @@ def _train(weights: np.ndarray, bias: np.ndarray, top: np.ndarray, rate: float)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = weights.copy()
-        for batch in batches:
+        for batch in small_batches(batches):
             hashes, endings, text = _tokens(batch.column(0).to_pylist())
             classes, rows = _classes(hashes, endings, top), _features(hashes, text)
             for start in range(0, len(hashes), _BATCH):
@@ -190,7 +190,7 @@ def _score(shared) -> Callable:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column(1).to_pylist()
             n = len(texts)
             hashes, endings, text = _tokens(texts)
@@ -216,7 +216,7 @@ def _send(common: np.ndarray, owners: int) -> Callable:
     """Each batch's other words by owner: the words, and how often which text has them."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             keys, first = np.unique(batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64), return_index=True)
             column = batch.column(1)
             hashes, endings, text = _tokens([column[i].as_py() for i in first.tolist()])

@@ -30,7 +30,7 @@ from xxhash import xxh3_64_intdigest
 
 from gaugeline.llm import marks
 from gaugeline.llm.components import connected_components
-from gaugeline.llm.text import run_hashes, stored, whole_text, word_hashes
+from gaugeline.llm.text import run_hashes, small_batches, stored, whole_text, word_hashes
 
 ORDERS = 3
 _BLOCK = 1000  # sets of a family that are compared at once
@@ -54,7 +54,7 @@ def _key(shingles: np.ndarray) -> int:
 
 def _name(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [shingle_set(t.as_py(), width) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array([len(s) for s in sets], pa.int64()),
@@ -67,7 +67,7 @@ def _send(width: int, owners: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
     """Shingles of each batch's distinct sets, by the shingle's owner."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = {_key(s): s for t in batch.column(0) if len(s := shingle_set(t.as_py(), width))}
             if not sets:
                 continue

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm import marks
-from gaugeline.llm.text import run_hashes, stored, whole_text, word_hashes
+from gaugeline.llm.text import run_hashes, small_batches, stored, whole_text, word_hashes
 
 PIECE = 8
 _WIDTH = 7  # bytes kept of a window's hash; its part settles further bits
@@ -114,7 +114,7 @@ def _send(length: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.int32(), *[pa.binary()] * 5, pa.bool_()]
-        for batch in batches:
+        for batch in small_batches(batches):
             if rows := rows_of(batch):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
