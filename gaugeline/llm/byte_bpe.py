@@ -12,20 +12,21 @@ A null text counts as empty and has no tokens.
 from __future__ import annotations
 
 import base64
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from gaugeline.llm.text import whole_text
+from gaugeline.llm.text import small_batches, whole_text
 
 # Where a text is cut before merging; no merge crosses a cut.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Entries kept by a task before it starts its caches anew.
-_MOST_STATES = 200_000
-_MOST_PAIRS = 500_000
+_MOST_STATES = 120_000
+_MOST_PAIRS = 300_000
 _MOST_PIECES = 300_000
 
 
@@ -158,6 +159,7 @@ class Transducer:
             return [whole]
         if len(self.states) > _MOST_STATES:
             self.reset()
+            gc.collect()
         out, state = [], self.begin
         for byte in piece:
             if (move := state.moves.get(byte)) is None:
@@ -229,9 +231,14 @@ def encode(docs: DataFrame, rank_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, split = _Pieces(Transducer(ranks.value)), regex.compile(SPLIT_PATTERN).findall
-        for batch in batches:
-            ids = [b"".join([pieces[p] for p in split(t.as_py())]) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+        # States refer to each other, so their number makes the collector slow; it runs when they are dropped.
+        gc.disable()
+        try:
+            for batch in small_batches(batches):
+                ids = [b"".join([pieces[p] for p in split(t.as_py())]) for t in batch.column(1)]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+        finally:
+            gc.enable()
 
     return docs.select("doc_id", whole_text().alias("text")).mapInArrow(run, f"doc_id {kind}, ids binary")
 
@@ -252,7 +259,7 @@ def decode(encoded: DataFrame, rank_file: str, block: int = 65_536) -> DataFrame
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode_one = _decoder({i: t for t, i in ranks.value.items()}, block)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [decode_one(memoryview(x.as_py()).cast("I")) for x in batch.column(at)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              [*batch.schema.names, "text"])
