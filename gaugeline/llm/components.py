@@ -12,9 +12,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``key, component`` for every key in ``links(a, b)``; the component is its smallest key.
 
     Each step takes the smallest component among the neighbours and then the
-    component of that component, so chains shorten to half in a step.
+    component of that component, so chains shorten to half in a step. The links
+    are computed once, for both directions: a second run of the work behind them
+    might name other links of the same component.
     """
-    both = stored(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
+    ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    both = stored(links.select(ways.alias("way")).select("way.*").distinct(), "links")
     found = stored(both.groupBy(F.col("a").alias("key")).agg(F.min("b").alias("low"))
                    .select("key", F.least("key", "low").alias("component")), "components")
     while True:

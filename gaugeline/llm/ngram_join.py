@@ -194,11 +194,14 @@ def _joined(sets: pd.DataFrame, percent: int) -> np.ndarray:
 
 
 def _check(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Links of the families in one group: each set with the first one that it reaches."""
+    """Links of the families in one group: each set with the one of smallest key that it reaches.
+
+    Sets arrive in any order, so they are sorted: a repeated task gives the same links.
+    """
 
     def check(group: pd.DataFrame) -> pd.DataFrame:
         out = []
-        for _, sets in group.groupby("family"):
+        for _, sets in group.sort_values("key").groupby("family"):
             keys, label = sets["key"].to_numpy(), _joined(sets, percent)
             more = label != np.arange(len(sets))
             out.append(pd.DataFrame({"a": keys[more], "b": keys[label[more]]}))
