@@ -38,7 +38,7 @@ _COLUMNS = 4096
 _WIDTH = 6  # bytes kept of a shingle's hash
 _OWNERS_PER_TASK = 2
 _SENT = "owner int, keys binary, sizes binary, refs binary, shingles binary"
-_HELD = "key long, size int, shingles array<long>, holders array<int>"
+_HELD = "part int, keys binary, sizes binary, lengths binary, shingles binary, holders binary"
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
@@ -63,6 +63,20 @@ def _name(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     return name
 
 
+def _packed(shingles: np.ndarray) -> bytes:
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_WIDTH].tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    raw = np.zeros((len(data) // _WIDTH, 8), np.uint8)
+    raw[:, :_WIDTH] = np.frombuffer(data, np.uint8).reshape(-1, _WIDTH)
+    return raw.view("<i8").ravel()
+
+
+def _read(column: pd.Series, kind: str) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x, kind) for x in column])
+
+
 def _send(width: int, owners: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Shingles of each batch's distinct sets, by the shingle's owner."""
 
@@ -81,9 +95,8 @@ def _send(width: int, owners: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
             for o in np.flatnonzero(np.diff(bounds)).tolist():
                 own = order[bounds[o]:bounds[o + 1]]
                 used, ref = np.unique(refs[own], return_inverse=True)
-                raw = shingles[own].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_WIDTH]
                 rows.append((o, keys[used].tobytes(), sizes[used].astype("<i4").tobytes(),
-                             ref.astype("<u2" if len(used) < 2**16 else "<u4").tobytes(), raw.tobytes()))
+                             ref.astype("<u2" if len(used) < 2**16 else "<u4").tobytes(), _packed(shingles[own])))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), *[pa.binary()] * 4])],
                 ["owner", "keys", "sizes", "refs", "shingles"])
@@ -91,40 +104,47 @@ def _send(width: int, owners: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
     return send
 
 
-def _count(sent: pd.DataFrame) -> pd.DataFrame:
-    """For each set, the owner's shingles that other sets hold too, and by how many sets."""
-    shingles, keys, sizes = [], [], []
-    for row in sent.itertuples():
-        own, size = np.frombuffer(row.keys, "<i8"), np.frombuffer(row.sizes, "<i4")
-        ref = np.frombuffer(row.refs, "<u2" if len(own) < 2**16 else "<u4")
-        raw = np.zeros((len(ref), 8), np.uint8)
-        raw[:, :_WIDTH] = np.frombuffer(row.shingles, np.uint8).reshape(-1, _WIDTH)
-        shingles.append(raw.view("<i8").ravel())
-        keys.append(own[ref])
-        sizes.append(size[ref])
-    shingles, keys, sizes = np.concatenate(shingles), np.concatenate(keys), np.concatenate(sizes)
-    order = np.argsort(shingles)
-    ordered = shingles[order]
-    same = ordered[1:] == ordered[:-1]
-    more = np.zeros(len(order), bool)
-    more[1:] |= same
-    more[:-1] |= same
-    order = order[more]
-    shingles, keys, sizes = shingles[order], keys[order], sizes[order]
-    order = np.lexsort((keys, shingles))
-    shingles, keys, sizes = shingles[order], keys[order], sizes[order]
-    new = np.ones(len(keys), bool)
-    new[1:] = (shingles[1:] != shingles[:-1]) | (keys[1:] != keys[:-1])
-    shingles, keys, sizes = shingles[new], keys[new], sizes[new]
-    _, which, holders = np.unique(shingles, return_inverse=True, return_counts=True)
-    holders = holders[which]
-    order = np.flatnonzero(holders > 1)
-    order = order[np.argsort(keys[order], kind="stable")]
-    shingles, keys, sizes, holders = shingles[order], keys[order], sizes[order], holders[order]
-    keys, first = np.unique(keys, return_index=True)
-    cuts = first[1:]
-    return pd.DataFrame({"key": keys, "size": sizes[first], "shingles": np.split(shingles, cuts) if len(keys) else [],
-                         "holders": np.split(holders.astype(np.int32), cuts) if len(keys) else []})
+def _count(parts: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The owner's shingles that several sets hold, with the number of their holders.
+
+    They go back by set: one row for each of ``parts`` ranges of set names, packed.
+    """
+
+    def count(sent: pd.DataFrame) -> pd.DataFrame:
+        keys, sizes = [], []
+        for row in sent.itertuples():
+            own = np.frombuffer(row.keys, "<i8")
+            ref = np.frombuffer(row.refs, "<u2" if len(own) < 2**16 else "<u4")
+            keys.append(own[ref])
+            sizes.append(np.frombuffer(row.sizes, "<i4")[ref])
+        shingles, keys, sizes = np.concatenate([*map(_unpacked, sent["shingles"])]), np.concatenate(keys), np.concatenate(sizes)
+        order = np.argsort(shingles)
+        ordered = shingles[order]
+        same = ordered[1:] == ordered[:-1]
+        more = np.zeros(len(order), bool)
+        more[1:] |= same
+        more[:-1] |= same
+        order = order[more]
+        shingles, keys, sizes = shingles[order], keys[order], sizes[order]
+        order = np.lexsort((keys, shingles))
+        shingles, keys, sizes = shingles[order], keys[order], sizes[order]
+        new = np.ones(len(keys), bool)
+        new[1:] = (shingles[1:] != shingles[:-1]) | (keys[1:] != keys[:-1])
+        shingles, keys, sizes = shingles[new], keys[new], sizes[new]
+        _, which, holders = np.unique(shingles, return_inverse=True, return_counts=True)
+        holders, part = holders[which], (keys.view(np.uint64) % np.uint64(parts)).astype(np.int64)
+        order = np.flatnonzero(holders > 1)
+        order = order[np.lexsort((keys[order], part[order]))]
+        shingles, keys, sizes, holders, part = (x[order] for x in (shingles, keys, sizes, holders, part))
+        bounds, rows = np.searchsorted(part, np.arange(parts + 1)), []
+        for p in np.flatnonzero(np.diff(bounds)).tolist():
+            own = slice(bounds[p], bounds[p + 1])
+            names, first, lengths = np.unique(keys[own], return_index=True, return_counts=True)
+            rows.append((p, names.tobytes(), sizes[own][first].tobytes(), lengths.astype("<i4").tobytes(),
+                         _packed(shingles[own]), holders[own].astype("<i4").tobytes()))
+        return pd.DataFrame(rows, columns=["part", "keys", "sizes", "lengths", "shingles", "holders"])
+
+    return count
 
 
 def _mixed(values: np.ndarray, order: int) -> np.ndarray:
@@ -132,25 +152,29 @@ def _mixed(values: np.ndarray, order: int) -> np.ndarray:
     return out ^ (out >> np.uint64(31))
 
 
-def _prefixes(percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _prefixes(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Prefixes of each set under every order; sets whose prefix no other set can meet go.
 
     Shingles that only one set holds come first in every order. They fill the
     prefix but never match, so only their number counts.
     """
 
-    def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for key, size, shingles, holders in zip(batch["key"], batch["size"], batch["shingles"], batch["holders"]):
-                values, counts = np.concatenate(list(shingles)), np.concatenate(list(holders))
-                left = size + (-percent * size // 100) + 1 - (size - len(values))
-                if left <= 0:
-                    continue
-                classes = (counts, np.floor(np.log2(counts)), np.floor(np.log2(counts) * 2))
-                rows.append((key, size, np.sort(values), *(
-                    values[np.lexsort((_mixed(values, i), classes[i]))[:left]] for i in range(ORDERS))))
-            yield pd.DataFrame(rows, columns=["key", "size", "shingles", *(f"prefix{i}" for i in range(ORDERS))])
+    def prefixes(held: pd.DataFrame) -> pd.DataFrame:
+        lengths = _read(held["lengths"], "<i4")
+        keys, sizes = np.repeat(_read(held["keys"], "<i8"), lengths), np.repeat(_read(held["sizes"], "<i4"), lengths)
+        shingles, holders = np.concatenate([*map(_unpacked, held["shingles"])]), _read(held["holders"], "<i4")
+        order = np.argsort(keys, kind="stable")
+        keys, first = np.unique(keys[order], return_index=True)
+        cuts, rows = first[1:], []
+        for key, size, values, counts in zip(keys.tolist(), sizes[order][first].tolist(),
+                                             np.split(shingles[order], cuts), np.split(holders[order], cuts)):
+            left = size + (-percent * size // 100) + 1 - (size - len(values))
+            if left <= 0:
+                continue
+            classes = (counts, np.floor(np.log2(counts)), np.floor(np.log2(counts) * 2))
+            rows.append((key, size, np.sort(values), *(
+                values[np.lexsort((_mixed(values, i), classes[i]))[:left]] for i in range(ORDERS))))
+        return pd.DataFrame(rows, columns=["key", "size", "shingles", *(f"prefix{i}" for i in range(ORDERS))])
 
     return prefixes
 
@@ -241,11 +265,10 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
                    .mapInArrow(_name(width), f"doc_id {kind}, text_key long, n_shingles long, key long"), "shingle-sets")
     owners = _OWNERS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
     held = (docs.select(text.alias("text")).mapInArrow(_send(width, owners), _SENT)
-            .groupBy("owner").applyInPandas(_count, _HELD))
+            .groupBy("owner").applyInPandas(_count(owners), _HELD))
     prefix_columns = "".join(f", prefix{i} array<long>" for i in range(ORDERS))
-    sets = stored(held.groupBy("key").agg(F.first("size").alias("size"), F.collect_list("shingles").alias("shingles"),
-                                          F.collect_list("holders").alias("holders"))
-                  .mapInPandas(_prefixes(percent), f"key long, size int, shingles array<long>{prefix_columns}"), "prefixes")
+    sets = stored(held.groupBy("part").applyInPandas(
+        _prefixes(percent), f"key long, size int, shingles array<long>{prefix_columns}"), "prefixes")
 
     final = connected_components(_links(sets, percent)).toDF("key", "component")
 
