@@ -238,7 +238,10 @@ def encode(docs: DataFrame, rank_file: str) -> DataFrame:
                 ids = [b"".join([pieces[p] for p in split(t.as_py())]) for t in batch.column(1)]
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
         finally:
+            # The worker process goes on with other tasks, so it gives back the states here.
+            del pieces
             gc.enable()
+            gc.collect()
 
     return docs.select("doc_id", whole_text().alias("text")).mapInArrow(run, f"doc_id {kind}, ids binary")
 
