@@ -1,23 +1,27 @@
-"""Language-model scores from a hashed maximum-entropy model over word classes.
+"""Language-model scores from a maximum-entropy model with a weight for every counted n-gram.
 
-The next word is predicted in two steps: its class, then the word within the
-class. The most frequent words are classes of their own; other words share a
-class by their ending. The class follows a softmax over hashed features of the
-words before: the last word, the last two, and the last but one alone. Within a
-class a word's share is its count plus one; one more share stands for all words
-never seen.
+A word depends on the words before it in three views: the last but one alone, the
+last, and the last two together. Each view sharpens the distribution of the one
+before it, beginning with single words: of all distributions that give the words
+seen after a context their smoothed share, it takes the one nearest to the view
+before. That is a log-linear model, ``p(w | context) = q(w) * exp(weight) / Z``, with
+``exp(weight) = 1 + n(context, w) / (strength * q(w))`` and
+``Z = 1 + n(context) / strength``. Weights and sums follow from counts, so nothing
+is trained step by step, and probabilities add up to one over all words.
 
-Word counts cover the whole training corpus. Words frequent enough to be few are
-broadcast; counts of all others are joined with the texts by word.
+Texts are held in bundles. A bundle sends each of its different n-grams once, with
+its count in the training texts, and gets back the count in the whole corpus. N-grams
+are dealt by kind and hash; one that every text has arrives once per bundle.
 
 Words are cut at ASCII white space and compared without the case of A-Z. Each
-text has one more token, its end. A null text is its end alone.
+text has one more token, its end, which also stands for what is before its first
+word. A null text is its end alone. One more share stands for all words never seen.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -28,259 +32,150 @@ from xxhash import xxh3_64_intdigest
 
 from gaugeline.llm.text import joined, small_batches, stored, whole_text, word_hashes
 
-TOP_WORDS = 32
-ENDINGS = 32
-CLASSES = TOP_WORDS + ENDINGS
-BUCKETS = 2**13
-VIEWS = 3
-# A word with more than one in so many training tokens is broadcast: there are no more such words than this.
-COMMON = 2**19
+# How many tokens of a context the view before it counts for: last but one alone, last, last two.
+STRENGTHS = (30000.0, 1000.0, 5.0)
 
-_BATCH = 4096
-_CHUNK = 1024  # weight rows that are averaged together
 _END = np.uint64(xxh3_64_intdigest(b""))
-_OWNERS_PER_TASK = 1
+_BITS = 56  # kept of a key
 
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """Class weights by feature, and what the classes and common words count."""
-
-    weights: np.ndarray
-    bias: np.ndarray
-    top: np.ndarray
-    log_mass: np.ndarray
-    common: np.ndarray
-    common_counts: np.ndarray
-    tokens: int
-    words: int
-    counts: DataFrame | None = None
-
-
-def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes, endings and text numbers of all tokens, each text's end included."""
-    hashes, endings, sizes = [], [], []
+def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and text numbers of all tokens, each text's end included."""
+    hashes, sizes = [], []
     for text in texts:
         words = text.lower().split()
         hashes += [word_hashes(words), [_END]]
-        endings.append(b"".join([(b" " + w)[-2:] for w in words]) + b"  ")
         sizes.append(len(words) + 1)
-    last = np.frombuffer(b"".join(endings), "<u2").astype(np.uint32)
-    return (np.concatenate(hashes).astype(np.uint64) if hashes else np.empty(0, np.uint64),
-            (last * np.uint32(2654435761) >> np.uint32(20)) % np.uint32(ENDINGS), np.repeat(np.arange(len(sizes)), sizes))
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        hashes, endings, _ = _tokens(batch.column(0).to_pylist())
-        words, first, counts = np.unique(hashes, return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(words.view(np.int64)), pa.array(endings[first].astype(np.int32)), pa.array(counts.astype(np.int64))],
-            ["word", "ending", "n"])
+    return np.concatenate(hashes).astype(np.uint64), np.repeat(np.arange(len(sizes)), sizes)
 
 
-def _find(sorted_values: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of values in a sorted array, and whether they are there."""
-    if not len(sorted_values):
-        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
-    at = np.minimum(np.searchsorted(sorted_values, values), len(sorted_values) - 1)
-    return at, sorted_values[at] == values
+def _keys(hashes: np.ndarray, text: np.ndarray) -> Iterator[np.ndarray]:
+    """What is counted for every token, one kind after the other.
 
-
-def _classes(hashes: np.ndarray, endings: np.ndarray, top: np.ndarray) -> np.ndarray:
-    """``top`` is sorted by hash; its places are the first classes."""
-    at, known = _find(top, hashes)
-    return np.where(known, at, endings.astype(np.int64) + TOP_WORDS)
-
-
-def _features(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Rows of the weight table for every token: one for each view of the words before."""
+    The word, the last word but one as a context, and the word after each of the
+    three contexts.
+    """
     before = np.full((2, len(hashes)), _END)
     for back in (1, 2):
         same = text[back:] == text[:-back]
         before[back - 1, back:][same] = hashes[:-back][same]
-    views = (before[0], joined(before[1], before[0]), before[1] * np.uint64(0xC2B2AE3D27D4EB4F))
-    return np.stack([((v >> np.uint64(20)) % np.uint64(BUCKETS)).astype(np.int64) + i * BUCKETS for i, v in enumerate(views)])
-
-
-def _softmax(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    out = weights[rows[0]]
-    for r in rows[1:]:
-        out += weights[r]
-    out += bias
-    out -= out.max(axis=1, keepdims=True)
-    np.exp(out, out=out)
-    out /= out.sum(axis=1, keepdims=True)
-    return out
-
-
-def _train(weights: np.ndarray, bias: np.ndarray, top: np.ndarray, rate: float) -> Callable:
-    """Gradient steps on each task's texts; returns what they changed, by weight row."""
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = weights.copy()
-        for batch in small_batches(batches):
-            hashes, endings, text = _tokens(batch.column(0).to_pylist())
-            classes, rows = _classes(hashes, endings, top), _features(hashes, text)
-            for start in range(0, len(hashes), _BATCH):
-                part = rows[:, start:start + _BATCH]
-                slope = -_softmax(own, bias, part)
-                slope[np.arange(part.shape[1]), classes[start:start + _BATCH]] += 1
-                for view in part:
-                    order = np.argsort(view)
-                    row, first, n = np.unique(view[order], return_index=True, return_counts=True)
-                    own[row] += rate * np.add.reduceat(slope[order], first) / np.sqrt(n + 1.0)[:, None].astype(np.float32)
-        change = own - weights
-        row = np.flatnonzero(change.any(axis=1))
-        parts = [row[row // _CHUNK == c] for c in np.unique(row // _CHUNK)]
-        if parts:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([int(p[0]) // _CHUNK for p in parts], pa.int64()),
-                 pa.array([p.astype("<i4").tobytes() for p in parts], pa.binary()),
-                 pa.array([change[p].astype("<f2").tobytes() for p in parts], pa.binary())], ["chunk", "rows", "changes"])
-
-    return train
-
-
-def _average(key: tuple, sent: pd.DataFrame) -> pd.DataFrame:
-    """Mean change of each weight row over the tasks that saw it."""
-    total, seen = np.zeros((_CHUNK, CLASSES), np.float32), np.zeros(_CHUNK, np.float32)
-    for rows, changes in zip(sent["rows"], sent["changes"]):
-        row = np.frombuffer(rows, "<i4") % _CHUNK
-        total[row] += np.frombuffer(changes, "<f2").reshape(-1, CLASSES)
-        seen[row] += 1
-    return pd.DataFrame({"chunk": [key[0]], "changes": [(total / np.maximum(seen, 1)[:, None]).tobytes()]})
-
-
-def fit(docs: DataFrame, usable: Column, rounds: int = 2, rate: float = 0.25) -> LanguageModel:
-    """Learn from the texts of ``usable`` rows; each round trains on its own share of them."""
-    texts = docs.where(usable).select(whole_text().cast("binary").alias("text"))
-    counts = stored(texts.mapInArrow(_count, "word long, ending int, n long")
-                    .groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n")), "word-counts")
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-    best = counts.orderBy(F.desc("n"), "word").limit(TOP_WORDS).collect()
-    best.sort(key=lambda r: r.word & (2**64 - 1))
-    top = np.array([r.word for r in best], np.int64).view(np.uint64)
-    endings = {r.ending: r.mass for r in counts.where(~F.col("word").isin([r.word for r in best]))
-               .groupBy("ending").agg((F.sum("n") + F.count("*")).alias("mass")).collect()}
-    mass = np.ones(CLASSES)
-    mass[:len(best)] = [r.n for r in best]
-    mass[TOP_WORDS:] += [endings.get(i, 0) for i in range(ENDINGS)]
-    bias = np.log(mass).astype(np.float32)
-    bias[len(best):TOP_WORDS] = -30
-    common = counts.where(F.col("n") * COMMON > total.tokens).select("word", "n").toPandas()
-    words = common["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-
-    weights = np.zeros((VIEWS * BUCKETS, CLASSES), np.float32)
-    for turn in range(rounds):
-        own = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn)
-        changed = (own.mapInArrow(_train(weights, bias, top, rate), "chunk long, rows binary, changes binary")
-                   .groupBy("chunk").applyInPandas(_average, "chunk long, changes binary")).collect()
-        for r in changed:
-            weights[r.chunk * _CHUNK:(r.chunk + 1) * _CHUNK] += np.frombuffer(r.changes, "<f4").reshape(-1, CLASSES)
-    log_mass = np.log10(mass)
-    log_mass[:TOP_WORDS] = 0
-    return LanguageModel(weights, bias, top, log_mass, words[order], common["n"].to_numpy(np.int64)[order],
-                         int(total.tokens), int(total.words), counts)
-
-
-def _score(shared) -> Callable:
-    """Class scores of whole texts, and what their common words add."""
+    last, second = before
+    for key in (lambda: hashes, lambda: second, lambda: joined(second, hashes), lambda: joined(last, hashes),
+                lambda: joined(joined(second, last), hashes)):
+        yield key() >> np.uint64(64 - _BITS)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for batch in small_batches(batches):
-            texts = batch.column(1).to_pylist()
-            n = len(texts)
-            hashes, endings, text = _tokens(texts)
-            classes, rows = _classes(hashes, endings, model.top), _features(hashes, text)
-            chance = np.empty(len(hashes))
-            for start in range(0, len(hashes), _BATCH):
-                part = slice(start, start + _BATCH)
-                p = _softmax(model.weights, model.bias, rows[:, part])
-                chance[part] = np.log10(np.maximum(p[np.arange(len(p)), classes[part]], 1e-30)) - model.log_mass[classes[part]]
-            at, known = _find(model.common, hashes)
-            share = np.zeros(len(hashes))
-            share[known] = np.log10(model.common_counts[at[known]] + 1.0)
-            single = np.where(classes < TOP_WORDS, share, 0)
-            sums = (np.bincount(text, x, n) for x in (chance - single, share, known))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), batch.column(3), pa.array(np.bincount(text, minlength=n).astype(np.int64)),
-                 *(pa.array(s) for s in sums)], ["doc_id", "held_out", "key", "n_tokens", "classes", "share", "known"])
 
-    return score
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers in as many bytes as the largest needs, equal places side by side."""
+    width = max(1, -(-int(values.max(initial=0)).bit_length() // 8))
+    return np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes() + bytes([width])
+
+
+def _unpacked(blob: bytes) -> np.ndarray:
+    raw = np.frombuffer(blob, np.uint8)
+    raw = raw[:-1].reshape(int(raw[-1]), -1)
+    out = np.zeros((raw.shape[1], 8), np.uint8)
+    out[:, :len(raw)] = raw.T
+    return out.view("<u8").ravel()
+
+
+def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        if batch.num_rows:
+            lists = [pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), pa.concat_arrays([c])) for c in batch.columns]
+            yield pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), *lists], ["bundle", "ids", "held_out", "texts"])
 
 
-def _send(common: np.ndarray, owners: int) -> Callable:
-    """Each batch's other words by owner: the words, and how often which text has them."""
+def _send(owners: int) -> Callable:
+    """The different keys of each bundle by kind and range of keys, with their counts in training texts."""
+    starts = [(o << _BITS) // owners for o in range(owners)]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            keys, first = np.unique(batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64), return_index=True)
-            column = batch.column(1)
-            hashes, endings, text = _tokens([column[i].as_py() for i in first.tolist()])
-            rare = ~_find(common, hashes)[1]
-            hashes, text = hashes[rare], text[rare]
-            owner = (hashes >> np.uint64(30)) % np.uint64(owners)
-            order = np.argsort(owner, kind="stable")
-            bounds = np.searchsorted(owner[order], np.arange(owners + 1, dtype=np.uint64))
-            rows = []
-            for o in np.flatnonzero(np.diff(bounds)).tolist():
-                own = order[bounds[o]:bounds[o + 1]]
-                used, ref = np.unique(text[own], return_inverse=True)
-                rows.append((o, hashes[own].tobytes(), keys[used].tobytes(), ref.astype("<u4").tobytes()))
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), *[pa.binary()] * 3])],
-                    ["owner", "words", "keys", "refs"])
+        for batch in batches:
+            for i in range(batch.num_rows):
+                hashes, text = _tokens(batch.column(2)[i].as_py())
+                used = ~np.array(batch.column(1)[i].as_py(), bool)[text]
+                for kind, every in enumerate(_keys(hashes, text)):
+                    keys, place = np.unique(every, return_inverse=True)
+                    counts = np.bincount(place[used], minlength=len(keys))
+                    bounds = [*np.searchsorted(keys, np.array(starts, np.uint64)).tolist(), len(keys)]
+                    rows = [(kind * owners + o, _packed(np.diff(keys[a:b], prepend=np.uint64(starts[o]))), _packed(counts[a:b]))
+                            for o, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
+                    part, gaps, n = zip(*rows)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(part, pa.int32()), pa.array([batch.column(0)[i].as_py()] * len(rows), pa.string()),
+                         pa.array(gaps, pa.binary()), pa.array(n, pa.binary())], ["part", "bundle", "gaps", "counts"])
 
     return send
 
 
-def _look_up(owner: tuple, counts: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
-    """What the owner's words add to each text."""
-    words = counts["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    words, logs = words[order], np.log10(counts["n"].to_numpy(np.float64)[order] + 1)
-    out = []
-    for row in sent.itertuples():
-        keys, refs = np.frombuffer(row.keys, "<i8"), np.frombuffer(row.refs, "<u4")
-        at, known = _find(words, np.frombuffer(row.words, "<u8"))
-        refs = refs[known]
-        n = np.bincount(refs, minlength=len(keys))
-        share = np.bincount(refs, logs[at[known]], len(keys)) if len(refs) else np.zeros(len(keys))
-        out.append(pd.DataFrame({"owner": owner[0], "key": keys, "more": share, "also": n})[n > 0])
-    return pd.concat(out) if out else pd.DataFrame({"owner": [], "key": [], "more": [], "also": []})
+def _total(sent: pd.DataFrame) -> pd.DataFrame:
+    """Counts over all bundles, for each bundle in the order of its keys; one more row sums up the part."""
+    keys = [np.cumsum(_unpacked(gaps), dtype=np.uint64) for gaps in sent["gaps"]]  # all from the start of the same range
+    known, place = np.unique(np.concatenate(keys), return_inverse=True)
+    places = np.split(place, np.cumsum([len(k) for k in keys])[:-1])
+    total = np.zeros(len(known), np.int64)
+    for at, counts in zip(places, sent["counts"]):
+        total[at] += _unpacked(counts).astype(np.int64)
+    none = [0] * len(keys)
+    return pd.DataFrame({"part": sent["part"].iloc[0], "bundle": [*sent["bundle"], None],
+                         "counts": [*(_packed(total[at]) for at in places), None],
+                         "tokens": [*none, int(total.sum())], "different": [*none, int((total > 0).sum())]})
+
+
+def _chances(counts: np.ndarray, text: np.ndarray, tokens: int, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of every token as a single word and after the words before it."""
+    word, apart, after_apart, after_last, after_both = counts
+    # The token before a text's first is the end of another text, which is counted once per text.
+    last, both = np.roll(word, 1), np.roll(after_last, 1)
+    first = np.flatnonzero(np.diff(text, prepend=-1))
+    both[first] = last[first]
+    single = (word + 1) / (tokens + words + 1)
+    chance = single
+    for strength, seen, context in zip(STRENGTHS, (after_apart, after_last, after_both), (apart, last, both)):
+        chance = (seen + strength * chance) / (context + strength)
+    return single, chance
+
+
+def _score(tokens: int, words: int) -> Callable:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                ids, held, texts, replies = (batch.column(c)[i] for c in range(4))
+                hashes, text = _tokens(texts.as_py())
+                found = np.concatenate([_unpacked(r["counts"]) for r in sorted(replies.as_py(), key=lambda r: r["part"])])
+                counts, done = np.empty((5, len(hashes))), 0
+                for kind, every in enumerate(_keys(hashes, text)):
+                    keys, place = np.unique(every, return_inverse=True)
+                    counts[kind] = found[done:done + len(keys)][place]
+                    done += len(keys)
+                single, chance = _chances(counts, text, tokens, words)
+                n = len(ids)
+                yield pa.RecordBatch.from_arrays(
+                    [ids.values, held.values, pa.array(np.bincount(text, minlength=n).astype(np.int64)),
+                     pa.array(np.bincount(text, counts[0] > 0, n).astype(np.int64)), pa.array(np.full(n, tokens, np.int64)),
+                     pa.array(np.bincount(text, np.log10(single), n)), pa.array(np.bincount(text, np.log10(chance), n))],
+                    ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return score
 
 
-def score(docs: DataFrame, model: LanguageModel, held_out: Column) -> DataFrame:
-    """Scores of all whole texts, as log10 probabilities.
+def score(docs: DataFrame, held_out: Column) -> DataFrame:
+    """Scores of all whole texts, as log10 probabilities; rows of ``held_out`` aren't learnt from.
 
     ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``;
     ``base_score`` is that of single words with counts plus one.
     """
-    spark = docs.sparkSession
     kind = dict(docs.dtypes)["doc_id"]
-    text = whole_text().cast("binary")
-    shared = spark.sparkContext.broadcast(LanguageModel(**{**vars(model), "counts": None}))
-    scored = docs.select("doc_id", text.alias("text"), held_out.alias("held_out"), F.xxhash64(text).alias("key")).mapInArrow(
-        _score(shared), f"doc_id {kind}, held_out boolean, key long, n_tokens long, classes double, share double, known double")
-
-    owners = _OWNERS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    owner = F.pmod(F.shiftrightunsigned("word", 30), F.lit(owners)).cast("int")
-    rare = model.counts.where(F.col("n") * COMMON <= model.tokens).select(owner.alias("owner"), "word", "n")
-    sent = docs.select(F.xxhash64(text).alias("key"), text.alias("text")).mapInArrow(
-        _send(model.common, owners), "owner int, words binary, keys binary, refs binary")
-    found = (rare.groupBy("owner").cogroup(sent.groupBy("owner"))
-             .applyInPandas(_look_up, "owner int, key long, more double, also long"))
-    # Copies of a text in several batches bring the same sums again.
-    more = stored(found.groupBy("owner", "key").agg(F.max("more").alias("more"), F.max("also").alias("also"))
-                  .groupBy("key").agg(F.sum("more").alias("more"), F.sum("also").alias("also")), "rare-words")
-
-    share = F.col("share") + F.coalesce("more", F.lit(0.0))
-    base = share - F.col("n_tokens") * float(np.log10(model.tokens + model.words + 1))
-    return (scored.join(more, "key", "left")
-            .select("doc_id", "held_out", "n_tokens", (F.col("known").cast("long") + F.coalesce("also", F.lit(0))).alias("n_known"),
-                    F.lit(model.tokens).cast("long").alias("train_tokens"), base.alias("base_score"),
-                    (F.col("classes") + share).alias("score")))
+    bundles = stored(docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), whole_text().cast("binary").alias("text"))
+                     .mapInArrow(_bundle, f"bundle string, ids array<{kind}>, held_out array<boolean>, texts array<binary>"), "bundles")
+    owners = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sent = bundles.select("bundle", "held_out", "texts").mapInArrow(_send(owners), "part int, bundle string, gaps binary, counts binary")
+    replies = stored(sent.groupBy("part").applyInPandas(
+        _total, "part int, bundle string, counts binary, tokens long, different long"), "ngram-counts")
+    total = (replies.where(F.col("bundle").isNull() & (F.col("part") < owners))
+             .agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tokens", "different"))).first())
+    back = replies.where("bundle IS NOT NULL").groupBy("bundle").agg(F.collect_list(F.struct("part", "counts")).alias("replies"))
+    return (bundles.join(back, "bundle").select("ids", "held_out", "texts", "replies")
+            .mapInArrow(_score(int(total.tokens), int(total.different)),
+                        f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))

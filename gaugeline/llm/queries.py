@@ -69,9 +69,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document; a seventh of them is held out from training."""
-    docs = table(spark, folder, "documents")
-    apart = held_out("doc_id", 7, 2)
-    return maxent_lm.score(docs, maxent_lm.fit(docs, ~apart), apart)
+    return maxent_lm.score(table(spark, folder, "documents"), held_out("doc_id", 7, 2))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections import Counter, defaultdict
 
 
@@ -79,3 +80,28 @@ def near_duplicates(docs: list[tuple[int, str | None]], width: int, percent: int
     for d in sorted(sets):
         least.setdefault(find(d), d)
     return {d: (len(sets[d]), least[find(d)]) for d in sets}
+
+
+def likelihood(docs: list[tuple[int, str | None]], held_out: set[int], strengths: tuple[float, ...]) -> dict[int, tuple]:
+    """``doc_id: (held_out, n_tokens, n_known, train_tokens, base_score, score)`` from counts of whole n-grams."""
+    def places(text: str | None) -> list[tuple]:
+        words = [None, None, *(w.lower() for w in (text or "").encode().split()), None]
+        return [(words[i - 2], words[i - 1], words[i]) for i in range(2, len(words))]
+
+    seen = Counter()
+    for doc_id, text in docs:
+        if doc_id not in held_out:
+            for a, b, w in places(text):
+                seen.update([("all",), (w,), ("a", a), ("a", a, w), ("b", b), ("b", b, w), ("ab", a, b), ("ab", a, b, w)])
+    vocabulary = sum(len(k) == 1 and k != ("all",) for k in seen)
+    out = {}
+    for doc_id, text in docs:
+        base = total = 0.0
+        for a, b, w in places(text):
+            p = (seen[w,] + 1) / (seen["all",] + vocabulary + 1)
+            base += math.log10(p)
+            for strength, context in zip(strengths, (("a", a), ("b", b), ("ab", a, b))):
+                p = (seen[*context, w] + strength * p) / (seen[context] + strength)
+            total += math.log10(p)
+        out[doc_id] = (doc_id in held_out, len(places(text)), sum(seen[w,] > 0 for *_, w in places(text)), seen["all",], base, total)
+    return out

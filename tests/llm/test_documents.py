@@ -122,17 +122,35 @@ def test_language_model_prefers_seen_texts(spark):
     texts = [" ".join(line[i % 3:]) for i in range(60)] + [" ".join(pick.choices(line, k=9)) for _ in range(20)] + [None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     apart = held_out("doc_id", 7, 2)
-    rows = maxent_lm.score(docs, maxent_lm.fit(docs, ~apart), apart).collect()
+    rows = maxent_lm.score(docs, apart).collect()
     assert len(rows) == len(texts) and all(r.score < 0 for r in rows)
     held = [r for r in rows if r.held_out and r.doc_id < 60]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_language_model_against_plain_counts(docs, plain):
+    apart = held_out("doc_id", 7, 2)
+    held = {r.doc_id for r in docs.where(apart).select("doc_id").collect()}
+    found, want = _by_id(maxent_lm.score(docs, apart)), brute.likelihood(plain, held, maxent_lm.STRENGTHS)
+    assert found.keys() == want.keys()
+    for doc_id, row in want.items():
+        assert found[doc_id][:4] == row[:4] and found[doc_id][4:] == pytest.approx(row[4:])
+
+
+def test_every_rare_word_tells_the_next(spark):
+    pairs = [(f"first{i}x", f"then{i}ing") for i in range(200)]
+    texts = [" ".join(p) for p in pairs] * 5
+    right, wrong = [" ".join(p) for p in pairs], [f"{pairs[i][0]} {pairs[i - 1][1]}" for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts + right + wrong)), "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in maxent_lm.score(docs, F.col("doc_id") >= 1000).collect()}
+    assert all(scores[1000 + i] > scores[1200 + i] + 1 for i in range(200))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     bench = spark.createDataFrame([], "item_id long, text string")
     apart = held_out("doc_id", 7, 2)
     for df in (exact_dedup.duplicate_groups(none), substring_dedup.remove_repeats(none), ngram_join.near_duplicates(none),
                decontaminate.contaminated(docs, bench), private_data.find_private_data(none),
-               maxent_lm.score(none, maxent_lm.fit(none, ~apart), apart)):
+               maxent_lm.score(none, apart)):
         assert df.count() == 0
