@@ -110,7 +110,7 @@ def test_personal_data_and_contexts(spark):
     found = {r.doc_id: r for r in private_data.find_private_data(rows).collect()}
     values = lambda i, kind: [texts[i][s.start:s.end] for s in found[i][kind]]
     assert values(0, "email") == ["ann@example.com"] and values(0, "ip") == ["10.0.0.25"]
-    assert values(1, "card") == [] or values(1, "card") == ["4111 1111 1111 1111"]
+    assert values(1, "card") == ["4111 1111 1111 1111"]
     assert values(4, "phone") == ["+1 (414) 555-7134"]
     assert values(16, "id") == ["hidden_77x"] and not found[17]["id"]
     assert not any(found[i][k] for i in (2, 3, 5, 6) for k in ("email", "ip", "card", "phone"))
