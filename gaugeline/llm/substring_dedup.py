@@ -10,7 +10,10 @@ rarest-looking piece of ``PIECE`` words (the one with the smallest hash), so
 that neighbouring windows travel together as one run. Each part sorts its
 windows and finds the repeated ones. Windows that already repeat within a task
 are settled there: one entry without a position is enough for the others, so a
-passage that a third of all documents share doesn't gather in one part.
+passage that a third of all documents share doesn't gather in one part. Windows are
+counted first: there are as many parts as their number needs, and windows around a
+piece that would fill much of a part alone, such as a common line, are dealt by their
+own hash.
 
 A null text has no words. Documents with fewer words than a window keep all.
 """
@@ -31,6 +34,7 @@ from gaugeline.llm.text import run_hashes, small_batches, stored, whole_text, wo
 PIECE = 8
 _WIDTH = 7  # bytes kept of a window's hash; its part settles further bits
 _PARTS_PER_TASK = 4
+PART_WINDOWS = 2**21  # a part is meant to hold no more
 _SENT = "part int, docs binary, starts binary, sizes binary, windows binary, known binary, settled boolean"
 
 
@@ -62,23 +66,43 @@ def _runs(doc: np.ndarray, at: np.ndarray, group: np.ndarray) -> tuple[np.ndarra
     return first, np.diff(np.append(first, len(doc)))
 
 
-def _send(length: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _windows(texts: pa.Array, rows: list[int], length: int) -> tuple[np.ndarray, ...] | None:
+    """Hash, piece, number of the text and place of all windows."""
+    found = []
+    for i, row in enumerate(rows):
+        hashes = word_hashes(texts[row].as_py().split())
+        windows = run_hashes(hashes, length)
+        if len(windows):
+            near = _smallest(run_hashes(hashes, PIECE), length - PIECE + 1)
+            found.append((windows, near, np.full(len(windows), i), np.arange(len(windows))))
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else None
+
+
+def _count(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """How many different windows of each batch belong to a piece."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            if found := _windows(batch.column(1), list(range(batch.num_rows)), length):
+                _, first = np.unique(found[0], return_index=True)
+                pieces, n = np.unique(found[1][first], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pieces.view(np.int64)), pa.array(n.astype(np.int64))], ["piece", "n"])
+
+    return count
+
+
+def _send(length: int, parts: int, large: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Windows of each batch by part of the tree, with those settled within the batch."""
 
     def rows_of(batch: pa.RecordBatch) -> list[tuple]:
         keys, first, copies = np.unique(batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64),
                                         return_index=True, return_counts=True)
-        texts, found = batch.column(1), []
-        for i, row in enumerate(first.tolist()):
-            hashes = word_hashes(texts[row].as_py().split())
-            windows = run_hashes(hashes, length)
-            if len(windows):
-                near = _smallest(run_hashes(hashes, PIECE), length - PIECE + 1)
-                found.append((windows, near, np.full(len(windows), i), np.arange(len(windows))))
+        found = _windows(batch.column(1), first.tolist(), length)
         if not found:
             return []
-        windows, near, doc, at = (np.concatenate(x) for x in zip(*found))
-        part = ((near * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(33)) % np.uint64(parts)
+        windows, near, doc, at = found
+        dealt_by = np.where(np.isin(near, large), windows, near)
+        part = ((dealt_by * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(33)) % np.uint64(parts)
         order = np.argsort(windows)
         ordered = windows[order]
         same = ordered[1:] == ordered[:-1]
@@ -150,15 +174,22 @@ def _deep_nodes(sent: pd.DataFrame) -> pd.DataFrame:
                          "size": np.concatenate([size, more[2]]).astype(np.int32)})
 
 
-def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
-    """``key, start, size``: runs of repeated windows; ``key`` is the text's xxhash64."""
+def dealt_windows(docs: DataFrame, length: int) -> DataFrame:
+    """The windows of all texts, packed by the part of the tree that they belong to."""
     if length < PIECE:
         raise ValueError(f"a window has {PIECE} words at least")
-    parts = _PARTS_PER_TASK * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text = whole_text()
-    return (docs.select(F.xxhash64(text).alias("key"), text.cast("binary").alias("text"))
-            .mapInArrow(_send(length, parts), _SENT)
-            .groupBy("part").applyInPandas(_deep_nodes, "key long, start int, size int"))
+    texts = docs.select(F.xxhash64(text).alias("key"), text.cast("binary").alias("text"))
+    pieces = stored(texts.mapInArrow(_count(length), "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n")), "pieces")
+    total = pieces.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    large = [r.piece for r in pieces.where(F.col("n") > PART_WINDOWS // 8).select("piece").collect()]
+    parts = max(_PARTS_PER_TASK * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-2 * total // PART_WINDOWS))
+    return texts.mapInArrow(_send(length, parts, np.array(large, np.int64).view(np.uint64)), _SENT)
+
+
+def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
+    """``key, start, size``: runs of repeated windows; ``key`` is the text's xxhash64."""
+    return dealt_windows(docs, length).groupBy("part").applyInPandas(_deep_nodes, "key long, start int, size int")
 
 
 def _keep(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeline.llm import decontaminate, exact_dedup, maxent_lm, ngram_join, private_data, substring_dedup
-from gaugeline.llm.text import held_out
+from gaugeline.llm.text import held_out, run_hashes, word_hashes
 from tests.llm import brute
 
 SCHEMA = "doc_id long, text string, row string, key int"
@@ -72,6 +72,20 @@ def test_repeated_passages(docs, plain, length):
     assert _by_id(digests) == brute.repeated_passages(plain, length)
 
 
+def test_windows_around_a_common_line_are_split(spark, monkeypatch):
+    pick = random.Random(11)
+    words = lambda n: ["".join(pick.choices("abcdefgh", k=6)) for _ in range(n)]
+    line = min((words(8) for _ in range(3000)), key=lambda w: int(run_hashes(word_hashes([x.encode() for x in w]), 8)[0]))
+    rows = [(i, " ".join(words(12) + line + words(12))) for i in range(300)]
+    rows += [(300 + i, rows[i][1]) for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(substring_dedup, "PART_WINDOWS", 800)
+    sizes = substring_dedup.dealt_windows(docs, 12).groupBy("part").agg(F.sum(F.octet_length("windows") / 7).alias("n")).collect()
+    assert sum(r.n for r in sizes) > 5000 and max(r.n for r in sizes) < 800
+    found = substring_dedup.remove_repeats(docs, 12).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256))
+    assert _by_id(found) == brute.repeated_passages(rows, 12)
+
+
 @pytest.mark.parametrize(("width", "percent"), [(4, 85), (5, 80), (2, 50)])
 def test_near_duplicates(docs, plain, width, percent):
     want = brute.near_duplicates(plain, width, percent)
