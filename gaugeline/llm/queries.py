@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.llm import byte_bpe, compression_quality, decontaminate, exact_dedup, maxent_lm, ngram_join, private_data, substring_dedup, toxicity
+from gaugeline.llm import (byte_bpe, collocations, compression_quality, decontaminate, exact_dedup, maxent_lm, merkle, ngram_join,
+                           private_data, substring_dedup, token_counts, toxicity)
 from gaugeline.llm.text import held_out
 
 
@@ -89,3 +90,34 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *(F.size(k).cast("long").alias(f"n_{k}") for k in kinds),
                         F.sha2(F.array_join(base, ","), 256).alias("base_sha256"),
                         F.array_join(F.concat(base, listed("id")), ",").alias("spans"))
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it exceeds 2,048 tokens.
+
+    ``tokenizer_file`` defaults to the lower-case word tokenizer in the folder ``TOKENIZER_DIR``.
+    """
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counts = token_counts.count_tokens(table(spark, folder, "documents"), path)
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Hash tree over all documents, by language, and a trial of it.
+
+    The trial lower-cases the text of every document whose id's crc32 is divisible by
+    three; ``verified`` tells whether the document's proof still leads to the root.
+    """
+    docs = table(spark, folder, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    tampered = merkle.digest(*(merkle.field(lowered if c == "text" else F.col(c)) for c in fields))
+    rows = merkle.manifest(docs, fields, beside={"tampered": F.when(held_out("doc_id", 3, 0), tampered)})
+    folded = merkle.fold(F.coalesce("tampered", "leaf"), F.col("proof"))
+    return rows.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"),
+                       folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most telling phrases of two or three words in each language."""
+    return collocations.top_phrases(table(spark, folder, "documents"), longest=3, threshold=10, most=2000)
