@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on. Timestamps are UTC wall-clock values, so the
 # session zone must be UTC for parsing offsets and formatting months.
@@ -80,3 +80,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared root for one job run."""
     return f"{shared_root(spark)}/work/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write rows to the shared root and read them back.
+
+    Later steps then see the same rows, even if an executor is lost, and don't compute them again.
+    """
+    path = scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
