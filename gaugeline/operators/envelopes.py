@@ -191,6 +191,17 @@ def explode_array(checked: DataFrame, now: Column | None = None) -> DataFrame:
                      F.to_json(F.col(_DATA)).alias("data"))
 
 
+def open_arrays(checked: DataFrame) -> DataFrame:
+    """One row per element of accepted arrays, and one per rejected array with its reason.
+
+    Adds ``position`` and the element's ``timestamp`` and ``data`` to the request's columns.
+    """
+    rows = checked.select("*", F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("elements"))).alias("position", "__element"))
+    df = _with_envelope(rows.where("reason is not null or position is not null"), "__element", null_means_absent=False, keys=())
+    df = df.withColumns({"timestamp": fill_timestamp(F.col(_TS)), "data": F.to_json(F.col(_DATA))})
+    return _drop_work(df).drop("elements")
+
+
 def check_typed(posts: DataFrame, now: Column | None = None) -> DataFrame:
     """Add ``reason``, ``type``, ``timestamp`` and the five reading columns."""
     df = _with_envelope(posts, "body", null_means_absent=False, keys=("type",))

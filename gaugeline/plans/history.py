@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions import with_fields
-from gaugeline.operators import filters
+from gaugeline.operators import filters, rollup
 from gaugeline.operators.timeline import runs, with_latest
-from gaugeline.plans.analytics import LOOKBACK_ANCHOR, LOOKBACK_DAYS
-from gaugeline.session import configure
+from gaugeline.plans.analytics import LOOKBACK_ANCHOR, LOOKBACK_DAYS, _duck_num
+from gaugeline.session import configure, written
 from gaugeline.sources.tables import read_metrics, read_typed
 
 BURST_PAUSE = "INTERVAL 1 SECOND"
@@ -62,6 +62,12 @@ def errors_by_endpoint_window(spark: SparkSession, folder: str) -> DataFrame:
     return errors.groupBy("endpoint", F.to_date("timestamp").alias("day")).agg(F.count("*").alias("count"))
 
 
+def hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Write figures of each series, reading and hour to a table of their own, and read them back."""
+    configure(spark)
+    return rollup.with_mean(written(rollup.hourly(read_metrics(spark, folder)), "hourly"))
+
+
 # ---- reference SQL ------------------------------------------------------------
 # DuckDB statements over the same tables that state what the queries return.
 
@@ -93,3 +99,8 @@ ERRORS_BY_ENDPOINT_WINDOW_SQL = (
     "SELECT json_extract_string(data, '$.endpoint') AS endpoint, CAST(timestamp AS DATE) AS day, count(*) AS count "
     "FROM metrics WHERE bucket = 'logs' AND json_extract_string(data, '$.level') = 'error' "
     "AND timestamp > TIMESTAMP '2023-10-03 00:00:00' GROUP BY 1, 2")
+HOURLY_ROLLUP_SQL = (
+    "SELECT bucket, reading, date_trunc('hour', timestamp) AS hour, count(*) AS readings, min(value) AS min, "
+    "max(value) AS max, avg(value) AS avg FROM (" + " UNION ALL ".join(
+        f"SELECT bucket, timestamp, '{k}' AS reading, {_duck_num(k)} AS value FROM metrics" for k in rollup.READINGS)
+    + ") WHERE value IS NOT NULL GROUP BY 1, 2, 3")

@@ -17,8 +17,10 @@ from gaugeline.operators import aggregates
 from gaugeline.operators.derive import with_derived, with_month
 from gaugeline.operators.export import write_json_lines
 from gaugeline.operators.routing import merge_series, metrics_to_typed, routed_readings, split_by_sensor
+from gaugeline.plans.ingest import ingest_plain
 from gaugeline.session import configure, scratch_dir
-from gaugeline.sources.store import read_stored
+from gaugeline.sources.plain import PlainTable
+from gaugeline.sources.store import in_folders, read_stored
 from gaugeline.sources.tables import read_metrics, read_typed
 
 
@@ -29,7 +31,7 @@ def cluster_by_bucket_time(metrics: DataFrame, path: str) -> None:
     over many tasks (co2 alone is about half of all rows), so no single task
     writes a whole bucket, even when many rows share one timestamp.
     """
-    (metrics.repartitionByRange("bucket", "timestamp", "id")
+    (in_folders(metrics).repartitionByRange("bucket", "timestamp", "id")
      .sortWithinPartitions("bucket", "timestamp", "id")
      .write.partitionBy("bucket").parquet(path))
 
@@ -134,16 +136,32 @@ def layout_agreement(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_derived(spark: SparkSession, plain_path: str, target_path: str) -> DataFrame:
     """Rewrite a plain document table with co2, humidity and month columns.
 
-    Rows stored before the derived layout existed get the same values that
-    ``ingest_plain(..., derived=True)`` writes for new rows, because both use
-    the same column expressions. The source table is left unchanged.
+    Rows get the values that ``ingest_plain(..., derived=True)`` writes for new ones, and
+    purged rows are left out. The source table is left unchanged.
     """
     configure(spark)
-    plain = spark.read.schema(schemas.PLAIN).parquet(plain_path)
-    with_month(with_derived(plain)).write.parquet(target_path)
+    PlainTable(spark, plain_path).rows(schemas.DERIVED_COLUMNS).write.parquet(target_path)
     return spark.read.schema(schemas.PLAIN_DERIVED).parquet(target_path)
 
 
+def upgrade_plain_table(spark: SparkSession, path: str, posts: DataFrame, quarantine_path: str,
+                        source: str = "metrics", posts_source: str = "plain_posts") -> DataFrame:
+    """Add co2, humidity and month to a plain table in use, then ingest ``posts`` into it.
+
+    Returns every row of the table with the columns, and where it came from: ``source``
+    and its id there for the rows that the table had, ``posts_source`` and the
+    request for new ones. Nothing is rewritten: rows stored before get their values on reading.
+    """
+    configure(spark)
+    table = PlainTable(spark, path)
+    table.add_columns(schemas.DERIVED_COLUMNS)
+    added = ingest_plain(spark, posts, path, quarantine_path, derived=True, source=posts_source).select("id", "request_id")
+    new = F.col("request_id").isNotNull()
+    return table.rows().join(added, "id", "left").select(
+        F.when(new, posts_source).otherwise(source).alias("source"), F.coalesce("request_id", "id").alias("source_id"),
+        *schemas.PLAIN_DERIVED.fieldNames())
+
+
 # ---- reference SQL ------------------------------------------------------------
 # DuckDB statement over the ``metrics`` view stating what the conversion returns.
 

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeline import schemas
-from gaugeline.operators import generate
+from gaugeline.operators import generate, rollup
 from gaugeline.session import configure
+from gaugeline.plans.analytics import LOOKBACK_ANCHOR, LOOKBACK_DAYS
 from gaugeline.plans.layouts import cluster_by_bucket_time
+from gaugeline.sources.archive import archive, move_old
+from gaugeline.sources.parts import PartTable
 from gaugeline.sources.store import ID_MARK_FOLDER, MetricsStore, highest_id, write_record
 
 
@@ -62,3 +68,37 @@ def compact_metrics(spark: SparkSession, store: MetricsStore, target: MetricsSto
     cluster_by_bucket_time(rows, target.metrics_path)
     write_record(spark, f"{target.metrics_path}/{ID_MARK_FOLDER}", {"max_id": issued, "rows": count})
     return target.metrics()
+
+
+def archive_old_metrics(spark: SparkSession, store: MetricsStore, anchor: str = LOOKBACK_ANCHOR, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Move documents from before the lookback into the archive.
+
+    Returns all documents of both tables with ``place``, ``metrics`` or ``archive``.
+    """
+    configure(spark)
+    cutoff = dt.datetime.fromisoformat(anchor) - dt.timedelta(days=days)
+    move_old(store, cutoff.isoformat(sep=" "))
+    live = store.metrics().withColumn("place", F.lit("metrics"))
+    return live.unionByName(archive(store).rows().withColumn("place", F.lit("archive")))
+
+
+def hourly_table(store: MetricsStore) -> PartTable:
+    """The hourly figures beside the store's metrics. They stay when documents are archived or purged."""
+    return PartTable(store.spark, store.path("hourly"), schemas.HOURLY)
+
+
+def refresh_rollup(spark: SparkSession, store: MetricsStore) -> DataFrame:
+    """Add the documents that came since the last refresh to the hourly figures.
+
+    Only the new documents are read, late ones included. Returns the hours that gained
+    values, with the number ``added`` and the figures over old and new values.
+    """
+    configure(spark)
+    table = hourly_table(store)
+    covered = max((f["through"] for f in table.facts()), default=0)
+    through = highest_id(spark, [store.metrics_path])
+    new = store.metrics().unionByName(archive(store).rows()).where(F.col("id") > covered)
+    record = table.add(rollup.hourly(new), through=through)
+    gained = table.rows([record["part"]] if record else []).select("bucket", "reading", "hour", F.col("readings").alias("added"))
+    columns = ["bucket", "reading", "hour", "added", "readings", "min", "max", "avg"]
+    return rollup.with_mean(rollup.merged(table.rows())).join(gained, ["bucket", "reading", "hour"]).select(*columns)

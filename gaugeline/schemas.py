@@ -26,6 +26,8 @@ PLAIN = _schema(("id", LongType()), ("timestamp", TimestampNTZType()), ("data",
 PLAIN_DERIVED = _schema(("id", LongType()), ("timestamp", TimestampNTZType()), ("data", StringType()),
                         ("co2", DoubleType()), ("humidity", DoubleType()), ("month", StringType()))
 
+DERIVED_COLUMNS = ("co2", "humidity", "month")
+
 # Raw upload bodies as captured by the transport.
 POSTS = _schema(("request_id", LongType()), ("received_at", TimestampNTZType()),
                 ("sender", StringType()), ("body", StringType()))
@@ -60,6 +62,14 @@ TYPED = {SENSOR_TABLES[s]: sensor_schema(s) for s in SENSOR_READINGS}
 QUARANTINE = _schema(("source", StringType()), ("request_id", LongType()), ("reason", StringType()),
                      ("body", StringType()), ("received_at", TimestampNTZType()))
 
+# Figures of one hour that can be added up: the mean is total / readings.
+HOURLY = _schema(("bucket", StringType()), ("reading", StringType()), ("hour", TimestampNTZType()), ("readings", LongType()),
+                 ("min", DoubleType()), ("max", DoubleType()), ("total", DoubleType()))
+
+# One reading a row, whatever layout it came from.
+READINGS = _schema(("source", StringType()), ("source_id", LongType()), ("position", IntegerType()), ("reading", StringType()),
+                   ("timestamp", TimestampNTZType()), ("value", DoubleType()))
+
 # The shared events table used to build stand-in documents.
 EVENTS = _schema(("event_id", LongType()), ("ts", TimestampNTZType()), ("user_id", LongType()),
                  ("event_type", StringType()), ("value", DoubleType()), ("props", StringType()))

@@ -21,9 +21,13 @@ appended; nothing is rewritten in place.
   layout jobs, which read through the mark.
 * **Not-null columns.** Parquet does not enforce ``NOT NULL``; appends check
   the required columns inside the write itself and fail the job on a NULL.
+* **Archive.** Moving old rows away records up to which time and id they have
+  moved; readers of the table no longer see those rows (``sources.archive``).
 * **Bucket names.** Spark stores an empty partition value as its default
   partition, which reads back as NULL. Since stored bucket names are never
-  NULL, the reader maps that back to the empty name.
+  NULL, the reader maps that back to the empty name. Names that can't be folder
+  names, such as very long ones, go to a folder named by their hash, and the
+  exact name is stored beside the rows.
 """
 
 from __future__ import annotations
@@ -31,6 +35,7 @@ from __future__ import annotations
 import datetime
 import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +45,8 @@ from gaugeline import schemas
 
 PURGE_FOLDER = "_purged"
 ID_MARK_FOLDER = "_id_marks"
+MOVED_FOLDER = "_moved"
+MOVED_SCHEMA = "part string, cutoff string, through long"
 ID_MARK_SCHEMA = StructType([StructField("append", StringType(), True), StructField("max_id", LongType(), True),
                              StructField("rows", LongType(), True)])
 PURGE_SCHEMA = StructType([StructField("purged_through", LongType(), True),
@@ -111,14 +118,58 @@ def purge_mark(spark: SparkSession, path: str) -> int | None:
     return row[0]
 
 
+# The folder of a hashed name starts with this sign. A folder name has 255 bytes at
+# most, and escaping makes up to three of one.
+HASHED = "#"
+LONGEST_PLAIN_NAME = 80
+DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def in_folders(df: DataFrame) -> DataFrame:
+    """Documents with ``bucket`` as a folder name, and ``bucket_name`` where that differs from the exact name."""
+    name = F.col("bucket")
+    odd = ((F.octet_length(name) > LONGEST_PLAIN_NAME) | name.startswith(HASHED) | name.contains("\0")
+           | (name == DEFAULT_PARTITION))
+    return df.withColumns({"bucket_name": F.when(odd, name),
+                           "bucket": F.when(odd, F.concat(F.lit(HASHED), F.hex(F.xxhash64(name)))).otherwise(name)})
+
+
+def _exact_buckets(df: DataFrame) -> DataFrame:
+    """Documents with their exact bucket names.
+
+    Plain and hashed names are read apart, so that a filter on the bucket still selects folders.
+    """
+    hashed = F.col("bucket").startswith(HASHED)
+    plain = df.withColumn("bucket", F.coalesce(F.col("bucket"), F.lit(""))).where(~hashed)
+    return plain.unionByName(df.where(hashed).withColumn("bucket", F.col("bucket_name"))).drop("bucket_name")
+
+
+def _moved_rows(spark: SparkSession, path: str) -> Column | None:
+    """Condition for rows that have moved to the archive, or None if none has."""
+    if not path_exists(spark, f"{path}/{MOVED_FOLDER}"):
+        return None
+    moves = spark.read.schema(MOVED_SCHEMA).json(f"{path}/{MOVED_FOLDER}").collect()
+    # A move that reached as far in both time and id makes an earlier one redundant.
+    last: list = []
+    for move in sorted(moves, key=lambda m: (m.cutoff, m.through), reverse=True):
+        if not last or move.through > last[-1].through:
+            last.append(move)
+    return reduce(Column.__or__, [(F.col("timestamp") <= F.lit(m.cutoff).cast("timestamp_ntz")) & (F.col("id") <= m.through)
+                                  for m in last], F.lit(False))
+
+
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a store table: declared schema, rows above the purge mark only."""
-    df = spark.read.schema(schema).parquet(path)
+    """Read a store table: declared schema, without purged and archived rows."""
     if "bucket" in schema.fieldNames():
-        df = df.withColumn("bucket", F.coalesce(F.col("bucket"), F.lit("")))
+        df = _exact_buckets(spark.read.schema(StructType([*schema.fields, StructField("bucket_name", StringType())])).parquet(path))
+    else:
+        df = spark.read.schema(schema).parquet(path)
     mark = purge_mark(spark, path)
     if mark is not None:
         df = df.where(F.col("id") > F.lit(mark))
+    moved = _moved_rows(spark, path) if "timestamp" in schema.fieldNames() else None
+    if moved is not None:
+        df = df.where(~moved)
     return df.select(*schema.fieldNames())
 
 
@@ -185,6 +236,8 @@ def append(df: DataFrame, path: str, schema: StructType, partition_by: tuple[str
             write_record(spark, f"{path}/{ID_MARK_FOLDER}", {"append": token})
             observed = Observation(f"append-{token}")
             out = out.observe(observed, F.max("id").alias("max_id"), F.count(F.lit(1)).alias("rows"))
+    if "bucket" in partition_by:
+        out = in_folders(out)
     writer = out.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -195,11 +248,13 @@ def append(df: DataFrame, path: str, schema: StructType, partition_by: tuple[str
 
 
 def visible_rows(spark: SparkSession, path: str) -> int:
-    """Rows above the latest purge mark.
+    """Rows above the latest purge mark that haven't moved to the archive.
 
     Summed from the append marks when the table has them (no scan); otherwise
     counted from the id column.
     """
+    if path_exists(spark, f"{path}/{MOVED_FOLDER}"):
+        return read_stored(spark, path, StructType([StructField("id", LongType()), StructField("timestamp", TimestampNTZType())])).count()
     old = purge_mark(spark, path)
     marks_path = f"{path}/{ID_MARK_FOLDER}"
     if path_exists(spark, marks_path) and marked_top(spark, marks_path)[1]:
