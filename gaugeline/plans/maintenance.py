@@ -13,8 +13,9 @@ from gaugeline.session import configure
 from gaugeline.plans.analytics import LOOKBACK_ANCHOR, LOOKBACK_DAYS
 from gaugeline.plans.layouts import cluster_by_bucket_time
 from gaugeline.sources.archive import archive, move_old
+from gaugeline.sources.files import write_record
 from gaugeline.sources.parts import PartTable
-from gaugeline.sources.store import ID_MARK_FOLDER, MetricsStore, highest_id, write_record
+from gaugeline.sources.store import ID_MARK_FOLDER, MetricsStore, highest_id
 
 
 def purge_metrics(spark: SparkSession, store: MetricsStore) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeline.sources.store import path_exists, write_record
+from gaugeline.sources.files import path_exists, write_record
 
 
 class PartTable:

@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 
 from gaugeline import schemas
 from gaugeline.functions import month_of_year, num_text
-from gaugeline.sources.store import path_exists, read_stored, write_record
+from gaugeline.sources.files import path_exists, write_record
+from gaugeline.sources.store import read_stored
 
 COLUMN_FOLDER = "_columns"
 

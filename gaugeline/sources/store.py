@@ -21,6 +21,8 @@ appended; nothing is rewritten in place.
   layout jobs, which read through the mark.
 * **Not-null columns.** Parquet does not enforce ``NOT NULL``; appends check
   the required columns inside the write itself and fail the job on a NULL.
+* **Streams.** Each micro-batch of a stream is added by one record and so appears
+  as a whole (``sources.batches``).
 * **Archive.** Moving old rows away records up to which time and id they have
   moved; readers of the table no longer see those rows (``sources.archive``).
 * **Bucket names.** Spark stores an empty partition value as its default
@@ -33,7 +35,6 @@ appended; nothing is rewritten in place.
 from __future__ import annotations
 
 import datetime
-import json
 import uuid
 from functools import reduce
 
@@ -42,6 +43,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from gaugeline import schemas
+from gaugeline.sources import batches
+from gaugeline.sources.files import filesystem, has_data, path_exists, write_record
 
 PURGE_FOLDER = "_purged"
 ID_MARK_FOLDER = "_id_marks"
@@ -53,58 +56,13 @@ PURGE_SCHEMA = StructType([StructField("purged_through", LongType(), True),
                            StructField("purged_at", TimestampNTZType(), True)])
 
 
-def _filesystem(spark: SparkSession, path: str):
-    """Hadoop file system and path object for ``path`` (any scheme the cluster supports)."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _filesystem(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def _has_data(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds anything besides side folders (names starting with '_' or '.')."""
-    fs, hpath = _filesystem(spark, path)
-    if not fs.exists(hpath):
-        return False
-    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
-
-
-def write_record(spark: SparkSession, folder: str, record: dict) -> None:
-    """Add one small JSON-lines file holding ``record`` to ``folder`` (no Spark job).
-
-    Used for side records such as id and purge marks; each write is a new
-    uniquely named file, so concurrent or repeated writes never overwrite.
-    """
-    fs, hpath = _filesystem(spark, f"{folder}/part-{uuid.uuid4().hex}.json")
-    out = fs.create(hpath, False)
-    out.write(bytearray((json.dumps(record) + "\n").encode("utf-8")))
-    out.close()
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (parent folders included)."""
-    fs, hpath = _filesystem(spark, path)
-    fs.create(hpath, True).close()
-
-
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly inside ``path`` (empty if it does not exist)."""
-    fs, hpath = _filesystem(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
-
-
 def create_table(spark: SparkSession, path: str) -> None:
     """Create an empty table folder if it does not exist yet.
 
     Store tables are always read with their declared schema, so an empty
     folder is a valid empty table; no Spark job is needed.
     """
-    fs, hpath = _filesystem(spark, path)
+    fs, hpath = filesystem(spark, path)
     if not fs.exists(hpath):
         fs.mkdirs(hpath)
 
@@ -160,10 +118,14 @@ def _moved_rows(spark: SparkSession, path: str) -> Column | None:
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a store table: declared schema, without purged and archived rows."""
-    if "bucket" in schema.fieldNames():
-        df = _exact_buckets(spark.read.schema(StructType([*schema.fields, StructField("bucket_name", StringType())])).parquet(path))
-    else:
-        df = spark.read.schema(schema).parquet(path)
+    named = "bucket" in schema.fieldNames()
+    stored = StructType([*schema.fields, StructField("bucket_name", StringType())]) if named else schema
+    df = spark.read.schema(stored).parquet(path)
+    if folders := batches.folders(spark, path):
+        arrived = spark.read.schema(stored).option("basePath", f"{path}/{batches.PART_FOLDER}").parquet(*folders)
+        df = df.unionByName(arrived.select(*df.columns))
+    if named:
+        df = _exact_buckets(df)
     mark = purge_mark(spark, path)
     if mark is not None:
         df = df.where(F.col("id") > F.lit(mark))
@@ -181,17 +143,6 @@ def marked_top(spark: SparkSession, marks: str) -> tuple[int | None, bool]:
     return row.top, bool(row.ends)
 
 
-def reserve_ids(spark: SparkSession, paths: list[str], through: int) -> None:
-    """Keep ids up to ``through`` for rows that are about to be written.
-
-    Later appends and purges count them as issued, whether or not the rows arrive.
-    """
-    for path in paths:
-        marks = f"{path}/{ID_MARK_FOLDER}"
-        rows = 0 if path_exists(spark, marks) or not _has_data(spark, path) else visible_rows(spark, path)
-        write_record(spark, marks, {"append": uuid.uuid4().hex, "max_id": through, "rows": rows})
-
-
 def highest_id(spark: SparkSession, paths: list[str]) -> int:
     """Highest id ever issued across ``paths`` (id marks or stored rows, and purge marks); 0 if none."""
     best = 0
@@ -206,7 +157,7 @@ def highest_id(spark: SparkSession, paths: list[str]) -> int:
             stored = spark.read.schema(StructType([StructField("id", LongType(), True)])).parquet(path)
             top = max(top or 0, stored.agg(F.max("id")).first()[0] or 0)
         mark = purge_mark(spark, path)
-        best = max(best, top or 0, mark or 0)
+        best = max(best, top or 0, mark or 0, batches.highest_id(spark, path))
     return best
 
 
@@ -222,16 +173,21 @@ def require_not_null(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*checked)
 
 
+def prepared(df: DataFrame, schema: StructType, not_null: list[str] | None = None, beside: tuple[str, ...] = ()) -> DataFrame:
+    """Rows in the table's column order and types, with the not-null columns enforced, and the columns ``beside``."""
+    out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], *beside)
+    return require_not_null(out, list(not_null if not_null is not None else schema.fieldNames()))
+
+
 def append(df: DataFrame, path: str, schema: StructType, partition_by: tuple[str, ...] = (),
            not_null: list[str] | None = None) -> None:
     """Append rows with the table's column order, enforcing the not-null columns."""
     spark = df.sparkSession
-    out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    out = require_not_null(out, list(not_null if not_null is not None else schema.fieldNames()))
+    out = prepared(df, schema, not_null)
     observed = None
     if "id" in schema.fieldNames():
         # Fresh tables, or tables whose every append recorded its mark, keep marks.
-        if path_exists(spark, f"{path}/{ID_MARK_FOLDER}") or not _has_data(spark, path):
+        if path_exists(spark, f"{path}/{ID_MARK_FOLDER}") or not has_data(spark, path):
             token = uuid.uuid4().hex
             write_record(spark, f"{path}/{ID_MARK_FOLDER}", {"append": token})
             observed = Observation(f"append-{token}")
@@ -253,7 +209,7 @@ def visible_rows(spark: SparkSession, path: str) -> int:
     Summed from the append marks when the table has them (no scan); otherwise
     counted from the id column.
     """
-    if path_exists(spark, f"{path}/{MOVED_FOLDER}"):
+    if path_exists(spark, f"{path}/{MOVED_FOLDER}") or batches.folders(spark, path):
         return read_stored(spark, path, StructType([StructField("id", LongType()), StructField("timestamp", TimestampNTZType())])).count()
     old = purge_mark(spark, path)
     marks_path = f"{path}/{ID_MARK_FOLDER}"
@@ -302,12 +258,16 @@ class MetricsStore:
     def typed_paths(self) -> dict[str, str]:
         return {sensor: self.path(table) for sensor, table in schemas.SENSOR_TABLES.items()}
 
+    @property
+    def plain_path(self) -> str:
+        return self.path("plain")
+
     @property
     def quarantine_path(self) -> str:
         return self.path("quarantine")
 
     def create(self) -> "MetricsStore":
-        for path in (self.metrics_path, *self.typed_paths.values(), self.quarantine_path):
+        for path in (self.metrics_path, self.plain_path, *self.typed_paths.values(), self.quarantine_path):
             create_table(self.spark, path)
         return self
 
@@ -318,7 +278,10 @@ class MetricsStore:
         return read_stored(self.spark, self.typed_paths[sensor], schemas.TYPED[schemas.SENSOR_TABLES[sensor]])
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.schema(schemas.QUARANTINE).parquet(self.quarantine_path)
+        return read_stored(self.spark, self.quarantine_path, schemas.QUARANTINE)
+
+    def plain(self) -> DataFrame:
+        return read_stored(self.spark, self.plain_path, schemas.PLAIN)
 
     def next_metrics_id(self) -> int:
         return highest_id(self.spark, [self.metrics_path]) + 1

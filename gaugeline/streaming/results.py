@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeline.functions import month_of_year, with_fields
 from gaugeline.operators import filters
 from gaugeline.session import configure
-from gaugeline.sources.store import subfolders
+from gaugeline.sources.files import subfolders
 
 CO2_THRESHOLD = 1990.0
 

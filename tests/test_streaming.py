@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from gaugeline import schemas
@@ -11,10 +13,11 @@ from gaugeline.functions import num
 from gaugeline.operators import aggregates
 from gaugeline.plans import ingest
 from gaugeline.session import scratch_dir
-from gaugeline.sources.store import ID_MARK_FOLDER, MetricsStore, write_record
+from gaugeline.sources.files import write_record
+from gaugeline.sources.store import ID_MARK_FOLDER, MetricsStore
 from gaugeline.streaming import ingest as stream_ingest
 from gaugeline.streaming import results
-from gaugeline.streaming.sources import document_stream, upload_stream
+from gaugeline.streaming.sources import document_stream, land_uploads, upload_stream
 
 NOW = dt.datetime(2023, 6, 1, 12, 0)
 ONCE = {"availableNow": True}
@@ -38,18 +41,24 @@ def _write(spark, rows, folder):
     spark.createDataFrame(rows, schemas.POSTS).coalesce(1).write.mode("append").parquet(folder)
 
 
+def _run(spark, store, work, uploads):
+    stream_ingest.start(upload_stream(spark, work + "/arrivals"), store, work + "/ckpt", uploads, trigger=ONCE).awaitTermination()
+
+
+def _requests(spark, uploads):
+    return {(r.request_id, r.position): r for t in uploads.tables for r in stream_ingest.with_requests(spark, t).collect()}
+
+
 def test_stream_ingest_matches_batch_and_survives_restart(spark):
     work = scratch_dir(spark, "test-stream-ingest")
     store = MetricsStore(spark, work + "/store").create()
     store.append_metrics(spark.createDataFrame([(40, NOW, "co2", "{}")], schemas.METRICS))
+    uploads = stream_ingest.bucketed_uploads(store)
     for wave in (WAVE_1, WAVE_2):
         _write(spark, wave, work + "/arrivals")
-        q = stream_ingest.start_bucketed_ingest(upload_stream(spark, work + "/arrivals"), store,
-                                                work + "/ckpt", trigger=ONCE)
-        q.awaitTermination()
-    base = stream_ingest.read_id_base(spark, work + "/ckpt")
-    assert base == 41
-    streamed = stream_ingest.stored_since(store, base).collect()
+        _run(spark, store, work, uploads)
+    streamed = stream_ingest.with_requests(spark, uploads.tables[0]).orderBy("request_id").collect()
+    assert streamed[0].id == 41 and [r.id for r in streamed] == sorted({r.id for r in streamed})
     batch_store = MetricsStore(spark, work + "/batch").create()
     batch = ingest.ingest_bucketed(spark, spark.createDataFrame(WAVE_1 + WAVE_2, schemas.POSTS), batch_store)
     cols = ["request_id", "timestamp", "bucket", "data"]
@@ -59,27 +68,30 @@ def test_stream_ingest_matches_batch_and_survives_restart(spark):
     assert quarantined == {(3, "malformed"), (6, "bad bucket")}
 
 
-def test_replays_and_late_copies_add_nothing(spark):
+def test_replays_add_nothing_and_stops_leave_nothing(spark, monkeypatch):
     work = scratch_dir(spark, "test-stream-replay")
     store = MetricsStore(spark, work + "/store").create()
-    ledger = stream_ingest.Ledger(spark, work + "/ckpt")
-    process = stream_ingest._bucketed_batch(store, 100, "bucketed_posts", ledger)
-    first = spark.createDataFrame(WAVE_1, schemas.POSTS)
-    process(first, 0)
-    process(first, 0)  # Spark runs a finished batch again after a stop
+    uploads = stream_ingest.bucketed_uploads(store)
+    run = lambda rows, number: stream_ingest.store_batch(
+        spark.createDataFrame(rows, schemas.POSTS), number, "made-up-stream", uploads, store.quarantine_path)
+    run(WAVE_1, 0)
+    run(WAVE_1, 0)  # Spark runs a finished batch again after a stop
     assert store.metrics().count() == 3 and store.quarantine().count() == 1
-    # A later batch that carries a copy of request 4 and two new requests.
-    process(spark.createDataFrame(WAVE_2[:3], schemas.POSTS), 1)
-    assert sorted(r.id for r in store.metrics().collect()) == [101, 102, 104, 105]
-    # An attempt that stopped half-way: it wrote request 7 but not its done mark.
-    second = spark.createDataFrame(WAVE_2[3:], schemas.POSTS)
-    ledger.mark(2, "started")
-    store.append_metrics(spark.createDataFrame(
-        [(107, dt.datetime(2022, 12, 1), "location", '{"latitude":46,"longitude":7}')], schemas.METRICS))
-    process(second, 2)
-    ids = [r.id for r in store.metrics().collect()]
-    assert sorted(ids) == [101, 102, 104, 105, 107]
-    assert store.quarantine().count() == 2
+
+    # An attempt that stops after its rows are written, but before they are made visible.
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(stream_ingest.batches, "commit", stop)
+        run(WAVE_2[1:], 1)
+    assert store.metrics().count() == 3 and store.quarantine().count() == 1
+    # A purge before the restart hides only what was there.
+    top = max(r.id for r in store.metrics().collect())
+    assert store.purge_metrics() == 3 and store.metrics().count() == 0
+    run(WAVE_2[1:], 1)
+    assert store.quarantine().count() == 2 and [k for k in sorted(_requests(spark, uploads))] == [(5, 0), (7, 0)]
+    assert min(r.id for r in store.metrics().collect()) > top
 
 
 def test_restart_after_another_writer_and_a_purge(spark):
@@ -88,8 +100,7 @@ def test_restart_after_another_writer_and_a_purge(spark):
 
     def wave(rows):
         _write(spark, rows, work + "/arrivals")
-        stream_ingest.start_bucketed_ingest(upload_stream(spark, work + "/arrivals"), store,
-                                            work + "/ckpt", trigger=ONCE).awaitTermination()
+        _run(spark, store, work, stream_ingest.bucketed_uploads(store))
 
     wave(WAVE_1)
     first = {r.id for r in store.metrics().collect()}
@@ -102,6 +113,24 @@ def test_restart_after_another_writer_and_a_purge(spark):
     assert store.metrics().count() == 1 and store.metrics().first().id > max(ids)
 
 
+def test_arrays_and_typed_uploads(spark):
+    # Made-up uploads: an array with a bad element is refused whole, and a copy of request 2 comes late.
+    arrays = [(1, NOW, "s", '[{"data":1},{"data":2}]'), (2, NOW, "s", '[{"data":3}]'), (3, NOW, "s", '[{"data":4},5]'), (4, NOW, "s", "[]")]
+    typed = [(1, NOW, "s", '{"type":"co2","data":{"co2":1}}'), (2, NOW, "s", '{"type":"location","data":{"longitude":1,"latitude":2}}'),
+             (3, NOW, "s", '{"type":"co3","data":{}}')]
+    work = scratch_dir(spark, "test-stream-kinds")
+    for kind, waves in ((stream_ingest.array_uploads, [arrays[:2], arrays[1:]]), (stream_ingest.typed_uploads, [typed])):
+        store = MetricsStore(spark, f"{work}/{kind.__name__}").create()
+        for rows in waves:
+            _write(spark, rows, f"{store.root}/in/arrivals")
+            _run(spark, store, f"{store.root}/in", kind(store))
+        found = _requests(spark, kind(store))
+        ids = [found[k].id for k in sorted(found)]
+        assert ids == sorted(set(ids)) and store.quarantine().count() == 1
+        assert sorted(found) == ([(1, 0), (1, 1), (2, 0)] if waves[0] is not typed else [(1, 0), (2, 0)])
+    assert (store.typed("co2").count(), store.typed("location").count(), store.next_typed_id() > max(ids)) == (1, 1, True)
+
+
 def test_rows_of_an_append_without_its_mark_are_counted(spark):
     work = scratch_dir(spark, "test-open-append")
     store = MetricsStore(spark, work + "/store").create()
@@ -152,16 +181,14 @@ def test_continuous_results_equal_batch(spark):
         i for i, _, b, d in rows if b == "location" and 6 < float(d.split(":")[1].split(",")[0]) < 10)
 
 
-def test_large_micro_batch_is_split(spark):
-    # Made-up uploads: 25 requests, some delivered twice, split into slices of at most 10.
+def test_landed_uploads_bound_a_micro_batch(spark):
+    # Made-up uploads: 25 requests in files of at most 10.
     rows = [(i, NOW, "s", '{"bucket":"co2","data":{"co2":%d}}' % i) for i in range(1, 26)]
-    rows += rows[:5]
-    batch = spark.createDataFrame(rows, schemas.POSTS)
-    slices = stream_ingest.request_slices(batch, 10)
-    sizes = [s.select("request_id").distinct().count() for s in slices]
-    assert sum(sizes) == 25 and max(sizes) <= 10
-    work = scratch_dir(spark, "test-stream-slices")
+    work = scratch_dir(spark, "test-stream-landing")
+    land_uploads(spark.createDataFrame(rows, schemas.POSTS).coalesce(1), work + "/arrivals", 10)
     store = MetricsStore(spark, work + "/store").create()
-    ledger = stream_ingest.Ledger(spark, work + "/ckpt")
-    stream_ingest._bucketed_batch(store, 1, "bucketed_posts", ledger, limit=10)(batch, 0)
-    assert sorted(r.id for r in store.metrics().collect()) == list(range(2, 27))
+    _run(spark, store, work, stream_ingest.bucketed_uploads(store))
+    assert sorted(json.loads(r.data)["co2"] for r in store.metrics().collect()) == list(range(1, 26))
+    parts = spark.read.json(f"{store.root}/_batches").select("part").collect()
+    sizes = [spark.read.parquet(f"{store.metrics_path}/_arrived/{r.part}").count() for r in parts]
+    assert len(sizes) >= 3 and max(sizes) <= 10
