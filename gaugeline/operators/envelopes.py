@@ -13,7 +13,8 @@ giving the first failing ``reason``; accepted rows carry the parsed fields.
   bad timestamp, unknown type, missing reading.
 
 ``data`` is kept as compact JSON text equal to the sent value (any JSON value,
-null included). Repeated deliveries of one request (same ``request_id``) are
+null included; numbers too large or too long for Spark's types keep their
+digits). Repeated deliveries of one request (same ``request_id``) are
 collapsed first; the same body under a new ``request_id`` is a new request.
 """
 
@@ -59,6 +60,32 @@ def parsed_body(body: Column) -> Column:
     return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
+# A parsed value holds integers of up to 38 digits exactly, and other numbers as
+# doubles. This finds bodies that may have more, such as 1e400.
+_EXTREME = r"[0-9]{39}|[0-9.][eE]\+?[0-9]{3}"
+# The next number outside strings, after what comes before it.
+_NUMBER = r'\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
+_EXACT = "exact number "
+_OWN_MARKS = "__own_marks"
+
+
+def exact_numbers(body: Column) -> Column:
+    """The JSON value of a body with extreme numbers, each number as marked text; NULL for other bodies."""
+    extreme = body.rlike(_EXTREME) & _unmarked(body)
+    return F.when(extreme, F.try_parse_json(F.regexp_replace(body, _NUMBER, f'$1"{_EXACT}$2"')))
+
+
+def _unmarked(body: Column) -> Column:
+    """Whether a sender's own text can't be mistaken for a marked number."""
+    return ~body.contains(_EXACT)
+
+
+def json_text(value: Column) -> Column:
+    """Compact JSON text of a value, with marked numbers as they were sent."""
+    text = F.to_json(value)
+    return F.when(F.col(_OWN_MARKS) & text.contains(_EXACT), F.regexp_replace(text, f'"{_EXACT}([^"]*)"', "$1")).otherwise(text)
+
+
 def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
@@ -106,10 +133,13 @@ _V, _TS, _TS_TEXT, _TS_NULL, _TS_OK, _DATA = "__v", "__ts", "__ts_text", "__ts_n
 def _with_envelope(df: DataFrame, source: str, null_means_absent: bool, keys: tuple[str, ...]) -> DataFrame:
     """Parse ``source`` once and pull out the envelope fields the checks need."""
     df = df.withColumn(_V, parsed_body(F.col(source)) if source == "body" else F.col(source))
+    if source == "body":
+        df = df.withColumn(_OWN_MARKS, _unmarked(F.col(source)))
     fields = {f"__f_{k}": _field(F.col(_V), k) for k in keys}
     fields["__is_object"] = _is_object(F.col(_V))
     fields["__ts_v"] = _field(F.col(_V), "timestamp")
-    fields[_DATA] = _field(F.col(_V), "data")
+    data = _field(F.col(_V), "data")
+    fields[_DATA] = F.coalesce(_field(exact_numbers(F.col(source)), "data"), data) if source == "body" else data
     df = df.withColumns(fields)
     df = df.withColumns({
         _TS_TEXT: _string(F.col("__ts_v")),
@@ -136,7 +166,7 @@ def check_bucketed(posts: DataFrame, now: Column | None = None) -> DataFrame:
         "reason": reason,
         "timestamp": fill_timestamp(F.col(_TS), now),
         "bucket": F.when(F.col("__bucket_is_string"), F.try_variant_get(F.col("__f_bucket"), "$", "string")),
-        "data": F.to_json(F.col(_DATA)),
+        "data": json_text(F.col(_DATA)),
     })
     return _drop_work(df)
 
@@ -149,7 +179,7 @@ def check_plain(posts: DataFrame, now: Column | None = None) -> DataFrame:
     df = df.withColumns({
         "reason": reason,
         "timestamp": fill_timestamp(F.col(_TS), now),
-        "data": F.to_json(F.col(_DATA)),
+        "data": json_text(F.col(_DATA)),
     })
     return _drop_work(df)
 
@@ -168,8 +198,10 @@ def check_array(posts: DataFrame) -> DataFrame:
     The first reason that applies to any element decides; an empty array is
     accepted and yields nothing.
     """
-    df = posts.withColumn("elements", F.try_variant_get(parsed_body(F.col("body")), "$", "array<variant>"))
+    opened = lambda value: F.try_variant_get(value, "$", "array<variant>")
+    df = posts.withColumn("elements", opened(parsed_body(F.col("body"))))
     elements = F.col("elements")
+    df = df.withColumn("elements", F.when(elements.isNotNull(), F.coalesce(opened(exact_numbers(F.col("body"))), elements)))
     df = df.withColumns({
         "__not_object": F.exists(elements, lambda e: ~_is_object(e)),
         "__no_data": F.exists(elements, lambda e: _field(e, "data").isNull()),
@@ -183,12 +215,12 @@ def check_array(posts: DataFrame) -> DataFrame:
 def explode_array(checked: DataFrame, now: Column | None = None) -> DataFrame:
     """One row per element of accepted arrays: ``(request_id, position, timestamp, data)``."""
     accepted = checked.where(F.col("reason").isNull())
-    rows = accepted.select("request_id", "received_at",
+    rows = accepted.select("request_id", "received_at", _unmarked(F.col("body")).alias(_OWN_MARKS),
                            F.posexplode("elements").alias("position", "__element"))
     df = _with_envelope(rows, "__element", null_means_absent=False, keys=())
     return df.select("request_id", F.col("position").cast(schemas.POSITION_TYPE).alias("position"),
                      fill_timestamp(F.col(_TS), now).alias("timestamp"),
-                     F.to_json(F.col(_DATA)).alias("data"))
+                     json_text(F.col(_DATA)).alias("data"))
 
 
 def open_arrays(checked: DataFrame) -> DataFrame:
@@ -196,9 +228,9 @@ def open_arrays(checked: DataFrame) -> DataFrame:
 
     Adds ``position`` and the element's ``timestamp`` and ``data`` to the request's columns.
     """
-    rows = checked.select("*", F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("elements"))).alias("position", "__element"))
+    rows = checked.select("*", _unmarked(F.col("body")).alias(_OWN_MARKS), F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("elements"))).alias("position", "__element"))
     df = _with_envelope(rows.where("reason is not null or position is not null"), "__element", null_means_absent=False, keys=())
-    df = df.withColumns({"timestamp": fill_timestamp(F.col(_TS)), "data": F.to_json(F.col(_DATA))})
+    df = df.withColumns({"timestamp": fill_timestamp(F.col(_TS)), "data": json_text(F.col(_DATA))})
     return _drop_work(df).drop("elements")
 
 
@@ -207,7 +239,7 @@ def check_typed(posts: DataFrame, now: Column | None = None) -> DataFrame:
     df = _with_envelope(posts, "body", null_means_absent=False, keys=("type",))
     df = df.withColumns({
         "__type_is_string": _is_string(F.col("__f_type")),
-        "__data_json": F.to_json(F.col(_DATA)),
+        "__data_json": json_text(F.col(_DATA)),
     })
     df = df.withColumn("type", F.when(F.col("__type_is_string"),
                                       F.try_variant_get(F.col("__f_type"), "$", "string")))

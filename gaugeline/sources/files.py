@@ -37,11 +37,3 @@ def write_record(spark: SparkSession, folder: str, record: dict) -> None:
     out = fs.create(hpath, False)
     out.write(bytearray((json.dumps(record) + "\n").encode("utf-8")))
     out.close()
-
-
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly inside ``path`` (empty if it does not exist)."""
-    fs, hpath = filesystem(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]

@@ -1,12 +1,10 @@
 """Continuously updated results over a stream of stored documents.
 
-Aggregates are Spark streaming aggregations in ``complete`` mode: the running
-counts and sums live in the state store under the checkpoint, so a restart
-neither loses nor double-counts rows. After every micro-batch the complete
-result is written to the result table as one snapshot folder
-``batch_id=N``; ``current`` lists the folders and reads only the newest. A
-rerun micro-batch appends an identical snapshot to its own folder, and rows
-are unique per key within a snapshot, so reading deduplicates by key.
+Aggregates are Spark streaming aggregations: the running counts and sums live in
+the state store under the checkpoint, so a restart neither loses nor
+double-counts rows. Every micro-batch adds the results that changed to the result
+table, as one part that appears as a whole. ``current`` takes the latest result
+of each key. A micro-batch that runs again adds the same results again.
 
 GPS box matches are a stateless filter written with Spark's exactly-once file
 sink.
@@ -17,38 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from gaugeline.functions import month_of_year, with_fields
 from gaugeline.operators import filters
 from gaugeline.session import configure
-from gaugeline.sources.files import subfolders
+from gaugeline.sources.parts import PartTable
 
 CO2_THRESHOLD = 1990.0
-
-
-def _snapshot_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("append").parquet(f"{path}/batch_id={batch_id}")
-    return write
-
-
-def _start_complete(agg: DataFrame, path: str, checkpoint: str, trigger: dict | None,
-                    name: str | None, state_partitions: int) -> StreamingQuery:
-    writer = (agg.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(path))
-              .option("checkpointLocation", checkpoint))
-    if name:
-        writer = writer.queryName(name)
-    writer = writer.trigger(**(trigger or {"processingTime": "5 seconds"}))
-    # The state of a running aggregate has as many partitions as the session's
-    # shuffle partitions when the query first starts, fixed for its lifetime.
-    # Results here have few keys, so size the state to them, not to the data.
-    spark = agg.sparkSession
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+_BATCH = "micro_batch"
 
 
 def co2_high_count(docs: DataFrame) -> DataFrame:
@@ -70,34 +45,27 @@ def errors_by_endpoint(docs: DataFrame, anchor: str = "2024-01-01 00:00:00", day
     return logs.groupBy("endpoint").agg(F.count(F.lit(1)).alias("count"))
 
 
-def start_result(agg: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                 name: str | None = None, state_partitions: int = 4) -> StreamingQuery:
-    """Keep ``agg`` (a streaming aggregation) current in the result table at ``path``.
-
-    ``state_partitions`` sizes the aggregation state; it only applies when the
-    query starts for the first time (a restart keeps the checkpoint's value).
-    """
-    configure(agg.sparkSession)
-    return _start_complete(agg, path, checkpoint, trigger, name, state_partitions)
+def _table(spark: SparkSession, path: str, schema: StructType) -> PartTable:
+    return PartTable(spark, path, StructType([*schema.fields, StructField(_BATCH, LongType())]))
 
 
-def latest_batch(spark: SparkSession, path: str) -> int | None:
-    """Highest ``batch_id=N`` folder of a result table (a file-system listing, no data read)."""
-    ids = [int(name.split("=", 1)[1]) for name in subfolders(spark, path) if name.startswith("batch_id=")]
-    return max(ids) if ids else None
+def start_result(agg: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+                 name: str | None = None) -> StreamingQuery:
+    """Keep ``agg`` (a streaming aggregation) current in the result table at ``path``."""
+    configure(agg.sparkSession)
+    table = _table(agg.sparkSession, path, agg.schema)
+    writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda changed, number: table.add(changed.withColumn(_BATCH, F.lit(number))))
+              .trigger(**(trigger or {"processingTime": "5 seconds"})))
+    return (writer.queryName(name) if name else writer).start()
 
 
 def current(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
-    """The latest complete snapshot of a result table, one row per key.
-
-    Only the newest snapshot folder is read. A micro-batch that ran twice
-    wrote the same snapshot twice, so rows are deduplicated by key.
-    """
-    last = latest_batch(spark, path)
-    if last is None:
-        return spark.createDataFrame([], schema)
-    snapshot = spark.read.schema(schema).parquet(f"{path}/batch_id={last}")
-    return snapshot.dropDuplicates(keys) if keys else snapshot.limit(1)
+    """The latest result of every key; without ``keys`` there is one result."""
+    columns = StructType.fromDDL(schema)
+    latest = _table(spark, path, columns).rows().groupBy(*keys).agg(
+        F.max_by(F.struct(*columns.fieldNames()), _BATCH).alias("result"))
+    return latest.where("result is not null").select("result.*")
 
 
 def start_gps_box(docs: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,

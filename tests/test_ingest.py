@@ -247,3 +247,23 @@ def test_text_after_the_json_value_is_refused(spark):
     for check in (envelopes.check_bucketed, envelopes.check_plain, envelopes.check_typed):
         assert [r.reason for r in check(posts).orderBy("request_id").collect()] == want
     assert [r.reason for r in envelopes.check_array(arrays).orderBy("request_id").collect()] == [None, None, "malformed"]
+
+
+def test_extreme_numbers_are_kept_as_sent(spark):
+    # Made-up payloads with numbers beyond 64-bit and double range, and strings that look like them.
+    digits = "123456789012345678901234567890123456789012345"
+    payloads = ['{"co2":1e400,"n":[%s,-0.5E+999,7],"s":"1e400 \\\\\\" %s"}' % (digits, digits), digits, "-1e500", '"%s"' % digits,
+                '{"co2":1.5,"a":true}', '{"s":"exact number 5","x":2}']
+    exactly = lambda text: json.loads(text, parse_int=str, parse_float=str)
+    bodies = ['{"bucket":"a","data":%s}' % p for p in payloads]
+    rows = envelopes.check_bucketed(_posts(spark, [*bodies, '{"bucket":1e400,"data":1}', '{"bucket":"a","data":1e400} x'])).orderBy("request_id").collect()
+    assert [r.reason for r in rows] == [None] * 6 + ["bad bucket", "malformed"]
+    assert [exactly(r.data) for r in rows[:6]] == [exactly(p) for p in payloads]
+    arrays = envelopes.check_array(_posts(spark, ["[%s]" % ",".join(bodies[:5]), '[{"data":1e400,"timestamp":5}]', "[1e400]"]))
+    assert [r.reason for r in arrays.orderBy("request_id").collect()] == [None, "bad timestamp", "malformed"]
+    for opened in (envelopes.explode_array, envelopes.open_arrays):
+        elements = opened(arrays.where("reason is null")).orderBy("position").collect()
+        assert [exactly(r.data) for r in elements] == [exactly(p) for p in payloads[:5]]
+    typed = _posts(spark, ['{"type":"co2","data":{"co2":%s}}' % n for n in (digits, "1e400")])
+    assert [(r.co2, r.reason) for r in envelopes.check_typed(typed).orderBy("request_id").collect()] == [
+        (float(digits), None), (None, "missing reading")]

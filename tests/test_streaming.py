@@ -192,3 +192,17 @@ def test_landed_uploads_bound_a_micro_batch(spark):
     parts = spark.read.json(f"{store.root}/_batches").select("part").collect()
     sizes = [spark.read.parquet(f"{store.metrics_path}/_arrived/{r.part}").count() for r in parts]
     assert len(sizes) >= 3 and max(sizes) <= 10
+
+
+def test_only_changed_results_are_written(spark):
+    # Made-up log entries: many endpoints first, then a few of them again.
+    logs = lambda numbers, first: [(first + i, NOW.replace(year=2024), "logs", '{"endpoint":"/e%d","level":"error"}' % n)
+                                   for i, n in enumerate(numbers)]
+    work = scratch_dir(spark, "test-stream-changes")
+    for rows in (logs(range(3000), 0), logs([1, 1, 2999], 5000), [(9000, NOW.replace(year=2024), "logs", '{"level":"error"}')]):
+        spark.createDataFrame(rows, schemas.METRICS).coalesce(1).write.mode("append").parquet(work + "/in")
+        results.start_result(results.errors_by_endpoint(document_stream(spark, work + "/in")), work + "/errors", work + "/ckpt",
+                             trigger=ONCE).awaitTermination()
+    found = {r.endpoint: r["count"] for r in results.current(spark, work + "/errors", ["endpoint"], "endpoint string, count bigint").collect()}
+    assert found == {**{f"/e{n}": 1 for n in range(3000)}, "/e1": 3, "/e2999": 2, None: 1}
+    assert sorted(json.loads(r.value)["rows"] for r in spark.read.text(work + "/errors/_parts").collect()) == [1, 2, 3000]
