@@ -6,8 +6,8 @@ sentence is harmless. Fitting the documents' labels this way teaches the
 sentence scores, which then locate the offending sentences. Words also count by
 their stem, the first letters, so that new endings of a known insult are found.
 
-Candidate words come from counts over all labelled documents; the weights are
-fitted on a bounded sample. Null and empty texts have no sentences that offend
+The model is fitted on a bounded sample of labelled documents. Its candidate words
+are all that differ clearly between the sample's toxic and clean documents. Null and empty texts have no sentences that offend
 and get the model's lowest score.
 """
 
@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm.labelled import labelled_sample
-from gaugeline.llm.text import whole_text
+from gaugeline.llm.text import stored, whole_text
 
 _PIECES = re.compile(r"[^\W\d_]+|[.!?\n]")
 _ENDS = frozenset(".!?\n")
@@ -45,7 +45,7 @@ def _features(word: str) -> tuple[str, ...]:
     return (word, f"{word[:_STEM]}*") if len(word) > _STEM else (word,)
 
 
-def sentence_words(text: str, vocabulary: dict[str, float]) -> tuple[list[list[str]], int]:
+def sentence_words(text: str, vocabulary: Container[str]) -> tuple[list[list[str]], int]:
     """Known words and stems of each sentence that has any, and the number of other sentences."""
     found, own, words, others = [], [], 0, 0
     for piece in [*_PIECES.findall(text.lower()), "."]:
@@ -73,32 +73,31 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ["word", "clean", "toxic"])
 
 
-def candidate_words(docs: DataFrame, labels: DataFrame, usable: Column, most: int) -> list[str]:
-    """The ``most`` words that tell labelled toxic documents from clean ones best."""
-    known = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & usable)
-             .select("doc_id", "toxic").dropDuplicates(["doc_id"]))
-    rows = docs.where("text is not null").select("doc_id", "text").join(known, "doc_id").select("toxic", "text")
-    counts = (rows.mapInArrow(_word_counts, "word string, clean long, toxic long")
+def candidate_words(sample: DataFrame, evidence: float) -> list[str]:
+    """Words of a labelled sample whose share of toxic documents is ``evidence`` standard errors off the sample's."""
+    counts = (sample.select(F.col("label").cast("int"), "text").mapInArrow(_word_counts, "word string, clean long, toxic long")
               .groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("clean + toxic >= 3"))
-    total = known.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all")).first()
-    share = (total["toxic"] or 0) / max(total["all"], 1)
+    share = sample.agg(F.avg("label")).first()[0] or 0.0
     seen = F.col("clean") + F.col("toxic")
     surprise = (F.col("toxic") - share * seen) / F.sqrt(seen * share * (1 - share) + 1)
-    return [r.word for r in counts.orderBy(F.abs(surprise).desc(), "word").limit(most).select("word").collect()]
+    # As many words as the sample has at most, whatever the size of the corpus.
+    return [r.word for r in counts.where(F.abs(surprise) >= evidence).select("word").orderBy("word").collect()]
 
 
-def fit_noisy_or(sentences: list[tuple[list[list[str]], int]], labels: list[int], vocabulary: list[str],
+def fit_noisy_or(sizes: list[np.ndarray], words: list[np.ndarray], others: list[int], labels: list[int], vocabulary: list[str],
                  steps: int = 800, penalty: float = 2e-4) -> ToxicityModel:
-    """Gradient ascent on the likelihood of document labels under noisy-or, with an L1 penalty."""
-    index = {w: i for i, w in enumerate(vocabulary)}
-    pairs = [(d, index[w]) for d, (found, _) in enumerate(sentences) for words in found for w in words]
-    if not pairs or len(set(labels)) < 2:
+    """Gradient ascent on the likelihood of document labels under noisy-or, with an L1 penalty.
+
+    Each document has the ``words`` of its sentences one after another, as numbers in the
+    vocabulary, the ``sizes`` of these sentences, and a number of ``others`` without known words.
+    """
+    if not sum(map(len, words)) or len(set(labels)) < 2:
         return ToxicityModel({}, float(np.log((sum(labels) + 0.5) / (len(labels) - sum(labels) + 0.5)))
                              if labels else 0.0)
-    doc_of = np.array([d for d, (found, _) in enumerate(sentences) for _ in found])
-    sent = np.repeat(np.arange(len(doc_of)), [len(w) for found, _ in sentences for w in found])
-    word = np.array([w for _, w in pairs])
-    others, y = np.array([n for _, n in sentences], float), np.array(labels, float)
+    doc_of = np.repeat(np.arange(len(sizes)), [len(x) for x in sizes])
+    each_size = np.concatenate(sizes)
+    sent, word = np.repeat(np.arange(len(each_size)), each_size), np.concatenate(words).astype(np.int64)
+    others, y = np.array(others, float), np.array(labels, float)
     weights, bias, n = np.zeros(len(vocabulary)), -6.0, len(labels)
     mean, square = np.zeros(len(vocabulary) + 1), np.zeros(len(vocabulary) + 1)
     for step in range(1, steps + 1):
@@ -116,22 +115,28 @@ def fit_noisy_or(sentences: list[tuple[list[list[str]], int]], labels: list[int]
     return ToxicityModel({w: float(x) for w, x in zip(vocabulary, weights) if abs(x) > 0.05}, float(bias))
 
 
-def fit(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = 4000, most_words: int = 2000) -> ToxicityModel:
-    """Fit on up to ``per_class`` distinct documents of each label; ``usable`` tells which labels may be used."""
-    vocabulary = candidate_words(docs, labels, usable, most_words)
-    known = dict.fromkeys(vocabulary, 1.0)
+def fit(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = 4000, evidence: float = 1.5) -> ToxicityModel:
+    """Fit on up to ``per_class`` distinct documents of each label; ``usable`` tells which labels may be used.
+
+    The default ``evidence`` lets in words that five toxic documents and no clean one have.
+    """
+    sample = stored(labelled_sample(docs, labels, "toxic", usable, per_class).dropDuplicates(["text"]), "labelled-sample")
+    vocabulary = candidate_words(sample, evidence)
+    known = {w: i for i, w in enumerate(vocabulary)}
 
     def reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [sentence_words(t, known) for t in batch.column(1).to_pylist()]
+            sizes = [np.array([len(s) for s in found], np.int32).tobytes() for found, _ in rows]
+            words = [np.array([known[w] for s in found for w in s], np.int32).tobytes() for found, _ in rows]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([r[0] for r in rows], pa.list_(pa.list_(pa.string()))),
-                 pa.array([r[1] for r in rows], pa.int64())], ["label", "found", "others"])
+                [batch.column(0), pa.array(sizes, pa.binary()), pa.array(words, pa.binary()), pa.array([r[1] for r in rows], pa.int64())],
+                ["label", "sizes", "words", "others"])
 
-    sample = labelled_sample(docs, labels, "toxic", usable, per_class).dropDuplicates(["text"])
     rows = (sample.select(F.col("label").cast("int"), "text")
-            .mapInArrow(reduced, "label int, found array<array<string>>, others long").collect())
-    return fit_noisy_or([(r.found, r.others) for r in rows], [r.label for r in rows], vocabulary)
+            .mapInArrow(reduced, "label int, sizes binary, words binary, others long").collect())
+    numbers = lambda column: [np.frombuffer(r[column], np.int32) for r in rows]
+    return fit_noisy_or(numbers("sizes"), numbers("words"), [r.others for r in rows], [r.label for r in rows], vocabulary)
 
 
 def _document_score(found: list[list[str]], others: int, weights: dict[str, float], bias: float, plain: float) -> float:
