@@ -115,10 +115,11 @@ def fit_noisy_or(sizes: list[np.ndarray], words: list[np.ndarray], others: list[
     return ToxicityModel({w: float(x) for w, x in zip(vocabulary, weights) if abs(x) > 0.05}, float(bias))
 
 
-def fit(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = 4000, evidence: float = 1.5) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = 4000, evidence: float = 2.0) -> ToxicityModel:
     """Fit on up to ``per_class`` distinct documents of each label; ``usable`` tells which labels may be used.
 
-    The default ``evidence`` lets in words that five toxic documents and no clean one have.
+    With as many toxic as clean documents, the default ``evidence`` lets in words that
+    seven toxic documents and no clean one have.
     """
     sample = stored(labelled_sample(docs, labels, "toxic", usable, per_class).dropDuplicates(["text"]), "labelled-sample")
     vocabulary = candidate_words(sample, evidence)
