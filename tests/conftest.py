@@ -44,6 +44,11 @@ def _norm(value, digits: int = 6):
     return value
 
 
+def _same_but_for_rounding(a: tuple, b: tuple, step: float = 1.01e-6) -> bool:
+    """Whether rounded rows are equal up to one step of the last digit."""
+    return all(x == y or (isinstance(x, float) and isinstance(y, float) and abs(x - y) <= step) for x, y in zip(a, b))
+
+
 def rows_of_spark(df, columns=None):
     columns = columns or df.columns
     return Counter(tuple(_norm(r[c]) for c in columns) for r in df.select(*columns).collect())
@@ -71,6 +76,11 @@ def assert_same_rows(df, sql: str, folder: str):
     want = rows_of_duckdb(sql, folder, columns)
     missing = want - got
     extra = got - want
+    # Sums depend on the order of rows, so a mean on the edge of rounding can fall to either side.
+    for row in list(missing.elements()):
+        if twin := next((r for r in extra.elements() if _same_but_for_rounding(row, r)), None):
+            missing -= Counter([row])
+            extra -= Counter([twin])
     assert not missing and not extra, (
         f"{sum(missing.values())} missing, {sum(extra.values())} extra; "
         f"missing e.g. {list(missing)[:3]}, extra e.g. {list(extra)[:3]}")
