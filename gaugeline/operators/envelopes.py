@@ -212,6 +212,11 @@ def check_array(posts: DataFrame) -> DataFrame:
     return _drop_work(df.withColumn("reason", reason))
 
 
+def elements_after(time: Column) -> Column:
+    """How many elements of a checked array have a timestamp later than ``time``."""
+    return F.size(F.filter("elements", lambda e: F.coalesce(_element_ts(e)[1] > time, F.lit(False))))
+
+
 def explode_array(checked: DataFrame, now: Column | None = None) -> DataFrame:
     """One row per element of accepted arrays: ``(request_id, position, timestamp, data)``."""
     accepted = checked.where(F.col("reason").isNull())

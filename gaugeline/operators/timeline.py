@@ -7,12 +7,14 @@ own, and what it needs from the slices before it is carried over from one small
 row for each slice.
 
 * ``with_latest`` gives each row the latest row of another series before it.
+* ``with_previous`` gives each row the row before it.
 * ``runs`` joins neighbouring rows, for instance those less than a pause apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,6 +61,26 @@ def with_latest(rows: DataFrame, others: DataFrame, time: str = "timestamp", tie
     return filled.where("side = 1").select("row.*", F.col("other").alias(name))
 
 
+def _row_before(sliced: DataFrame, order: list[str]) -> DataFrame:
+    """Adds ``before``, the ``order`` columns of the row before in the whole line."""
+    place = F.struct(*order)
+    ends = sliced.groupBy("slice").agg(F.max(place).alias("last"))
+    before = F.coalesce(F.lag(place).over(Window.partitionBy("slice").orderBy(*order)), "carried")
+    return sliced.join(F.broadcast(_carried(ends, "last")), "slice").withColumn("before", before).drop("carried")
+
+
+def _same_keys(keys: list[str]) -> Column:
+    """Whether the row before has equal keys; NULLs count as equal."""
+    return reduce(Column.__and__, [F.col("before")[key].eqNullSafe(F.col(key)) for key in keys], F.col("before").isNotNull())
+
+
+def with_previous(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Adds ``previous``: the ``order`` columns of the row before among rows with equal keys, NULL for the first."""
+    line = _row_before(in_slices(df, [*keys, *order]), [*keys, *order])
+    previous = F.struct(*(F.col("before")[c].alias(c) for c in order))
+    return line.withColumn("previous", F.when(_same_keys(keys), previous)).drop("before", "slice")
+
+
 def runs(df: DataFrame, keys: list[str], opens: Callable[[Column], Column],
          totals: dict[str, tuple[Callable[[Column], Column], Column]], time: str = "timestamp", tie: str = "id") -> DataFrame:
     """``keys``, ``started`` and the ``totals`` of every run of neighbouring rows.
@@ -71,14 +93,9 @@ def runs(df: DataFrame, keys: list[str], opens: Callable[[Column], Column],
     """
     order = [*keys, time, tie]
     sliced = in_slices(df.select(*order, *(c.alias(f"total_{n}") for n, (_, c) in totals.items())), order)
-    place = F.struct(*order)
-    ends = sliced.groupBy("slice").agg(F.max(place).alias("last"))
     within = Window.partitionBy("slice").orderBy(*order)
-    before = F.coalesce(F.lag(place).over(within), "carried")
-    opened = before.isNull() | opens(before[time])
-    for key in keys:
-        opened = opened | ~before[key].eqNullSafe(F.col(key))
-    marked = (sliced.join(F.broadcast(_carried(ends, "last")), "slice").withColumn("opened", F.when(opened, F.col(time)))
+    opened = ~_same_keys(keys) | opens(F.col("before")[time])
+    marked = (_row_before(sliced, order).withColumn("opened", F.when(opened, F.col(time)))
               .withColumn("started", F.last("opened", ignorenulls=True).over(within)))
     # What belongs to a run of an earlier slice has no start yet.
     parts = written(marked.groupBy("slice", *keys, "started").agg(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions import with_fields
 from gaugeline.operators import filters, rollup
 from gaugeline.operators.timeline import runs, with_latest
-from gaugeline.plans.analytics import LOOKBACK_ANCHOR, LOOKBACK_DAYS, _duck_num
+from gaugeline.plans.analytics import CO2_THRESHOLD, LOOKBACK_ANCHOR, LOOKBACK_DAYS, _duck_num
 from gaugeline.session import configure, written
 from gaugeline.sources.tables import read_metrics, read_typed
 
@@ -54,6 +54,26 @@ def log_bursts(spark: SparkSession, folder: str) -> DataFrame:
         "ended": (F.max, F.col("timestamp")), "entries": (F.sum, F.lit(1).cast("long")), "errors": (F.sum, failed)})
 
 
+def co2_high_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which every moment's highest CO2 reading of the co2 series was above the threshold.
+
+    ``back_at`` is the first moment after a period. All moments of a period have the
+    same one, so high moments are grouped by the next moment that isn't high.
+    """
+    configure(spark)
+    readings = with_fields(filters.in_bucket(read_metrics(spark, folder), "co2"), nums=("co2",)).where(F.col("co2").isNotNull())
+    backwards = -F.unix_micros(F.col("timestamp").cast("timestamp"))
+    moments = written(readings.groupBy("timestamp").agg(F.max("co2").alias("co2")).withColumn("backwards", backwards), "moments")
+    high = F.col("co2") > CO2_THRESHOLD
+    ahead = with_latest(moments.where(high), moments.where(~high), time="backwards", tie="timestamp")
+    # The smallest of these is the highest value, and the earliest moment with it.
+    peak = F.min(F.struct((-F.col("co2")).alias("co2"), "timestamp"))
+    periods = ahead.groupBy(F.col("latest.timestamp").alias("back_at")).agg(
+        F.min("timestamp").alias("started"), F.max("timestamp").alias("ended"), F.count("*").alias("moments"), peak.alias("top"))
+    return periods.select("started", "ended", "back_at", "moments", (-F.col("top.co2")).alias("peak"),
+                          F.col("top.timestamp").alias("peak_at"))
+
+
 def errors_by_endpoint_window(spark: SparkSession, folder: str) -> DataFrame:
     """Error log entries for each endpoint and day of the lookback."""
     configure(spark)
@@ -104,3 +124,12 @@ HOURLY_ROLLUP_SQL = (
     "max(value) AS max, avg(value) AS avg FROM (" + " UNION ALL ".join(
         f"SELECT bucket, timestamp, '{k}' AS reading, {_duck_num(k)} AS value FROM metrics" for k in rollup.READINGS)
     + ") WHERE value IS NOT NULL GROUP BY 1, 2, 3")
+CO2_HIGH_PERIODS_SQL = (
+    f"WITH m AS (SELECT timestamp, max({_duck_num('co2')}) AS co2 FROM metrics WHERE bucket = 'co2' "
+    f"AND {_duck_num('co2')} IS NOT NULL GROUP BY 1), "
+    f"n AS (SELECT *, lead(timestamp) OVER (ORDER BY timestamp) AS next, "
+    f"count(*) FILTER (co2 <= {CO2_THRESHOLD}) OVER (ORDER BY timestamp) AS period FROM m) "
+    "SELECT min(timestamp) AS started, max(timestamp) AS ended, "
+    "nullif(max_by(coalesce(next, TIMESTAMP 'infinity'), timestamp), TIMESTAMP 'infinity') AS back_at, count(*) AS moments, max(co2) AS peak, "
+    "min(timestamp) FILTER (co2 = top) AS peak_at "
+    f"FROM (SELECT *, max(co2) OVER (PARTITION BY period) AS top FROM n WHERE co2 > {CO2_THRESHOLD}) GROUP BY period")

@@ -28,7 +28,7 @@ def _at(seconds: float) -> dt.datetime:
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", ["co2_with_position", "climate_map", "log_bursts", "errors_by_endpoint_window"])
+@pytest.mark.parametrize("name", ["co2_with_position", "climate_map", "log_bursts", "errors_by_endpoint_window", "co2_high_periods"])
 def test_queries_match_sql(spark, name, scale):
     folder = data_dir(scale)
     assert_same_rows(getattr(history, name)(spark, folder), getattr(history, f"{name.upper()}_SQL"), folder)
