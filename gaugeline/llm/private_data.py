@@ -4,8 +4,8 @@ Emails, IP addresses, card numbers and phone numbers are found by pattern. They
 are the seeds of a bootstrap: the words just before them make context patterns,
 and every identifier-like string after such words is an instance of a pattern.
 Scores go back and forth between patterns and instances. A pattern is as good as
-the share of its instances that are believed, an instance as good as its best
-pattern. Instances of good patterns that no fixed kind covers are reported as
+the share of its uses that believed instances follow, an instance as good as its
+best pattern. Instances of good patterns that no fixed kind covers are reported as
 ``id``.
 
 Positions count code points, with the end excluded. Spans of one kind never
@@ -33,11 +33,12 @@ class Kind:
 
 
 # Possessive quantifiers match the same strings as plain ones here, without
-# recursion on long texts. The card pattern takes whole runs of digits only and
+# recursion on long texts. Matches start only where a run of characters starts or
+# the last match ended, so long runs are read once. The card pattern takes whole runs of digits only and
 # leaves out runs that are too short or too long.
 KINDS = (
-    Kind("email", r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", "true"),
-    Kind("ip", r"[0-9]++(?:\.[0-9]++){3}", ".",
+    Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", "true"),
+    Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", ".",
          "forall(transform(split(value, '[.]'), p -> trim(LEADING '0' FROM p)), "
          "p -> length(p) <= 3 AND cast(concat('0', right(p, 3)) AS int) <= 255)"),
     Kind("card", r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){15,18}+(?![\x20-]?[0-9])", "",
@@ -47,10 +48,14 @@ KINDS = (
 )
 # Strings of six or more identifier characters with a digit among them.
 IDENTIFIER = r"(?<![A-Za-z0-9+/_.@-])(?=[A-Za-z+/_.@-]*+[0-9])[A-Za-z0-9+/_.@-]{6,}+"
-# The last word before a match, with an equals sign, a colon or quotes after it.
-_CONTEXT = r"([\p{L}_]+)[^\p{L}0-9]*$"
-_CONTEXT_REACH = 40
+# Long strings of letters and digits, such as keys, which nobody writes by hand. They are seeds too.
+_OPAQUE = r"^(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{20,}$"
+# A word with the equals sign, colon, quotes or spaces after it; the second form reads a text from its end.
+_CONTEXT = r"[\p{L}_]++[^\p{L}0-9_]*+"
+_CONTEXT_BACKWARDS = r"^[^\p{L}0-9_]*+[\p{L}_]++"
 _SPANS = "array<struct<start:int,end:int,value:string,context:string>>"
+# Long lists are worked through in blocks, so that the time doesn't grow with the square of their length.
+_BLOCK = 256
 
 
 def _matches(text: str, pattern: str, hint: Column) -> tuple[Column, Column]:
@@ -60,17 +65,24 @@ def _matches(text: str, pattern: str, hint: Column) -> tuple[Column, Column]:
             F.when(hint, F.split(text, pattern, -1)).otherwise(none))
 
 
-def _placed(matches: str, gaps: str) -> Column:
-    """Start, end, value and context of matches, from the lengths of what lies before."""
+def _running_sum(numbers: str) -> Column:
+    """The sums of the first, the first two, ... elements of an array column."""
     return F.expr(f"""
-        aggregate(zip_with({matches}, slice({gaps}, 1, size({matches})), (v, g) -> struct(v AS value, g AS gap)),
-            struct(0 AS at, cast(array() AS {_SPANS}) AS spans),
-            (a, m) -> struct(
-                a.at + length(m.gap) + length(m.value) AS at,
-                concat(a.spans, array(struct(
-                    a.at + length(m.gap) AS start, a.at + length(m.gap) + length(m.value) AS end, m.value AS value,
-                    lower(regexp_extract(right(m.gap, {_CONTEXT_REACH}), r'{_CONTEXT}', 0)) AS context))) AS spans),
-            a -> a.spans)""")
+        flatten(aggregate(sequence(0, cast(size({numbers}) div {_BLOCK} AS int)),
+            struct(0 AS at, cast(array() AS array<array<int>>) AS blocks),
+            (a, b) -> transform(array(aggregate(slice({numbers}, b * {_BLOCK} + 1, {_BLOCK}),
+                    struct(a.at AS at, cast(array() AS array<int>) AS sums),
+                    (c, n) -> struct(c.at + n AS at, concat(c.sums, array(c.at + n)) AS sums))),
+                done -> struct(done.at AS at, concat(a.blocks, array(done.sums)) AS blocks))[0],
+            a -> a.blocks))""")
+
+
+def _placed(matches: str, gaps: str, ends: str) -> Column:
+    """Start, end, value and context of matches."""
+    return F.expr(f"""
+        zip_with(zip_with({matches}, slice({gaps}, 1, size({matches})), (v, g) -> struct(v AS value, g AS gap)), {ends},
+            (m, e) -> struct(e - length(m.value) AS start, e AS end, m.value AS value,
+                             lower(reverse(regexp_extract(reverse(m.gap), r'{_CONTEXT_BACKWARDS}', 0))) AS context))""")
 
 
 def pattern_spans(docs: DataFrame) -> DataFrame:
@@ -82,41 +94,73 @@ def pattern_spans(docs: DataFrame) -> DataFrame:
         hint = F.contains("__text", F.lit(kind.hint)) & (digits if kind.name != "email" else F.lit(True)) if kind.hint else digits
         columns[f"__{kind.name}"], columns[f"__{kind.name}_gaps"] = _matches("__text", kind.pattern, hint)
     columns["__others"], columns["__others_gaps"] = _matches("__text", IDENTIFIER, digits)
-    found = rows.withColumns(columns)
-    placed = found.select("doc_id", F.xxhash64("__text").alias("key"), *(
-        _placed(f"__{k}", f"__{k}_gaps").alias(k) for k in [*(kind.name for kind in KINDS), "others"]))
+    names = [*(kind.name for kind in KINDS), "others"]
+    found = rows.withColumns(columns).withColumns({f"__{k}_lengths": F.expr(
+        f"zip_with(__{k}, slice(__{k}_gaps, 1, size(__{k})), (v, g) -> length(v) + length(g))") for k in names})
+    found = found.withColumns({f"__{k}_ends": _running_sum(f"__{k}_lengths") for k in names})
+    placed = found.select("doc_id", F.xxhash64("__text").alias("key"),
+                          *(_placed(f"__{k}", f"__{k}_gaps", f"__{k}_ends").alias(k) for k in names))
     checked = placed.withColumns({k.name: F.expr(f"filter({k.name}, s -> {k.valid.replace('value', 's.value')})") for k in KINDS})
-    free = " AND ".join(f"NOT exists({k.name}, b -> b.start < s.end AND s.start < b.end)" for k in KINDS)
-    return checked.withColumn("others", F.expr(f"filter(others, s -> s.context != '' AND {free})"))
+    return _uncovered(checked)
+
+
+def _uncovered(spans: DataFrame) -> DataFrame:
+    """Leaves in ``others`` what has a context and doesn't overlap a span of a fixed kind."""
+    taken = ", ".join(f"transform({k.name}, s -> struct(s.start AS start, s.end AS end))" for k in KINDS)
+    blocks = spans.withColumn("taken", F.expr(f"array_sort(concat({taken}))")).withColumn("blocks", F.expr(f"""
+        transform(sequence(0, cast((size(taken) - 1) div {_BLOCK} AS int)), b -> slice(taken, b * {_BLOCK} + 1, {_BLOCK}))"""))
+    reach = blocks.withColumn("blocks", F.expr("""
+        transform(blocks, b -> struct(b AS spans, array_min(b.start) AS start, array_max(b.end) AS end))"""))
+    overlap = "b.start < s.end AND s.start < b.end"
+    return reach.withColumn("others", F.expr(f"""
+        if(size(taken) = 0 OR size(blocks) = 0, filter(others, s -> s.context != ''),
+           filter(others, s -> s.context != '' AND NOT exists(blocks, b -> {overlap} AND exists(b.spans, b -> {overlap}))))
+        """)).drop("taken", "blocks")
 
 
-def context_scores(spans: DataFrame, rounds: int = 3, prior: float = 2.0) -> DataFrame:
+def context_counts(docs: DataFrame) -> DataFrame:
+    """``context, uses``: how often each word with the signs after it is used, whatever follows."""
+    words = F.explode(F.regexp_extract_all(whole_text(), F.lit(_CONTEXT), F.lit(0)))
+    return docs.select(words.alias("word")).groupBy(F.lower("word").alias("context")).agg(F.count("*").alias("uses"))
+
+
+def context_scores(spans: DataFrame, counts: DataFrame, rounds: int = 3, prior: float = 2.0) -> DataFrame:
     """``context, score`` of every context pattern, from the graph of patterns and their instances.
 
-    ``prior`` counts as so many instances that aren't believed, so a pattern needs several.
+    The score is the share of the context's uses that a believed instance follows, so
+    ordinary words after it count against it. ``prior`` counts as so many different
+    instances that aren't believed, so a pattern needs several.
     """
-    def edges(column: str, seed: bool) -> DataFrame:
+    def edges(column: str, seed: Column) -> DataFrame:
         return (spans.select(F.explode(column).alias("s"))
-                .select("s.context", F.xxhash64("s.value").alias("instance"), F.lit(seed).alias("seed")))
-
-    seeds = [edges(k.name, True) for k in KINDS]
-    graph = edges("others", False)
-    for more in seeds:
-        graph = graph.unionByName(more)
-    graph = stored(graph.where("context != ''").groupBy("context", "instance").agg(F.max("seed").alias("seed")), "contexts")
-    belief = graph.withColumn("belief", F.col("seed").cast("double"))
+                .select("s.context", F.xxhash64("s.value").alias("instance"), seed.alias("seed")))
+
+    graph = edges("others", F.col("s.value").rlike(_OPAQUE))
+    for kind in KINDS:
+        graph = graph.unionByName(edges(kind.name, F.lit(True)))
+    graph = stored(graph.where("context != ''").groupBy("context", "instance").agg(
+        F.max("seed").alias("seed"), F.count("*").alias("n")), "contexts")
+    uses = stored(graph.groupBy("context").agg(F.sum("n").alias("n")).join(counts, "context", "left")
+                  .select("context", F.greatest("n", "uses").alias("uses")), "context-uses")
+
+    def scored(belief: DataFrame) -> DataFrame:
+        believed = belief.groupBy("context").agg(F.sum("belief").alias("different"), F.sum(F.col("belief") * F.col("n")).alias("n"))
+        return believed.join(uses, "context").select(
+            "context", (F.col("n") / F.col("uses") * F.col("different") / (F.col("different") + F.lit(prior))).alias("score"))
+
+    belief = graph.withColumn("belief", F.col("seed").cast("int").cast("double"))
     for _ in range(rounds):
-        scores = belief.groupBy("context").agg((F.sum("belief") / (F.count("*") + F.lit(prior))).alias("score"))
-        best = (graph.where("not seed").join(scores, "context").groupBy("instance").agg(F.max("score").alias("best")))
+        best = graph.where("not seed").join(scored(belief), "context").groupBy("instance").agg(F.max("score").alias("best"))
         belief = stored(graph.join(best, "instance", "left").select(
-            "context", "instance", "seed", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("belief")), "beliefs")
-    return belief.groupBy("context").agg((F.sum("belief") / (F.count("*") + F.lit(prior))).alias("score"))
+            "context", "instance", "seed", "n",
+            F.when(F.col("seed"), 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("belief")), "beliefs")
+    return scored(belief)
 
 
 def find_private_data(docs: DataFrame, confidence: float = 0.6) -> DataFrame:
     """``doc_id``, spans of each kind, and ``id``: identifiers after contexts of ``confidence`` or more."""
     spans = stored(pattern_spans(docs), "spans")
-    good = context_scores(spans).where(F.col("score") >= confidence)
+    good = context_scores(spans, context_counts(docs)).where(F.col("score") >= confidence)
     found = (spans.where("size(others) > 0").select("key", "others").distinct()
              .select("key", F.explode("others").alias("s")).join(good, F.col("s.context") == F.col("context"))
              .groupBy("key").agg(F.array_sort(F.collect_list("s")).alias("id")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import re
 from collections import Counter, defaultdict
 
 
@@ -105,3 +106,19 @@ def likelihood(docs: list[tuple[int, str | None]], held_out: set[int], strengths
             total += math.log10(p)
         out[doc_id] = (doc_id in held_out, len(places(text)), sum(seen[w,] > 0 for *_, w in places(text)), seen["all",], base, total)
     return out
+
+
+def _luhn(digits: str) -> bool:
+    return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+
+def fixed_kinds(text: str) -> dict[str, list[tuple[int, int]]]:
+    """Spans of emails, addresses, card and phone numbers."""
+    digits = lambda value: re.sub("[^0-9]", "", value)
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 16 <= len(digits(v)) <= 19 and _luhn(digits(v))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 8 <= len(digits(v)) <= 15),
+    }
+    return {k: [m.span() for m in re.finditer(p, text) if valid(m.group())] for k, (p, valid) in kinds.items()}

@@ -130,6 +130,29 @@ def test_personal_data_and_contexts(spark):
     assert not any(found[i][k] for i in (2, 3, 5, 6) for k in ("email", "ip", "card", "phone"))
 
 
+def test_fixed_kinds_against_plain_patterns(spark):
+    # Made-up strings of the characters that the patterns are about.
+    pick = random.Random(9)
+    parts = [*"019+-. @()_%a:", "4111 1111 1111 1111", "10.0.0.1", "ab@c.de", ".255", "+49 30 1234567", "\U0001f600 é", "00"]
+    texts = ["".join(pick.choices(parts, k=pick.randint(1, 40))) for _ in range(1500)]
+    texts += [" ".join(texts), "mail a@b.cd, " * 3000 + "x_12345 " * 3000, None, ""]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    kinds = [k.name for k in private_data.KINDS]
+    found = {r.doc_id: {k: [(s.start, s.end) for s in r[k]] for k in kinds} for r in private_data.pattern_spans(rows).collect()}
+    assert found == {i: brute.fixed_kinds(t or "") for i, t in enumerate(texts)}
+
+
+def test_contexts_are_told_from_ordinary_words(spark):
+    # Made-up keys. "the" stands before some numbers, but mostly before words.
+    pick = random.Random(4)
+    keys = ["".join(pick.choices("0123456789abcdef", k=40)) for _ in range(12)]
+    texts = [f'the cat and the dog saw the {4111111111110000 + i} token = "{k}" on the mat' for i, k in enumerate(keys)]
+    texts += ['then token = "short77" was the 123456789 end', "a" * 1_000_000 + " me@example.org " + "7" * 1_000_000]
+    rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, context string")
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.id] for r in private_data.find_private_data(rows).collect()}
+    assert found == {**{i: [k] for i, k in enumerate(keys)}, 12: ["short77"], 13: []}
+
+
 def test_language_model_prefers_seen_texts(spark):
     pick = random.Random(5)
     line = "the cat sat on the mat and saw a dog".split()
