@@ -4,7 +4,7 @@ The merge ranks define one encoding for every text. Read byte by byte, the
 encoding of a longer text differs from that of a shorter one only near the end,
 so a transducer can emit tokens once no further byte can change them. Its
 states are the bytes still undecided and the token before them. They are made
-when a text first needs them and kept for the next texts.
+when texts need them for the second time, and kept for the next texts.
 
 A null text counts as empty and has no tokens.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import gc
+import struct
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -161,17 +162,41 @@ class Transducer:
             self.reset()
             gc.collect()
         out, state = [], self.begin
-        for byte in piece:
+        for at, byte in enumerate(piece):
             if (move := state.moves.get(byte)) is None:
+                if byte not in state.moves:
+                    # Rare words take most moves once. The first time, the rest is read without new states.
+                    state.moves[byte] = None
+                    return [self.ranks[t] for t in out + self._finish(state, piece[at:])]
                 move = state.moves[byte] = self._read(state, byte)
             if move[0]:
                 out += move[0]
             state = move[1]
-        rest, at = [], len(state.pending)
+        return [self.ranks[t] for t in out + self._finish(state, b"")]
+
+    def _finish(self, state: _State, rest: bytes) -> list[bytes]:
+        """Tokens of the state's undecided bytes and the ``rest`` of the piece."""
+        text, last, ranks, pairs = state.pending + rest, [*state.last], self.ranks, self.pairs
+        first = 0
+        for end in range(len(state.pending) + 1, len(text) + 1):
+            # No token that ends here or later starts before ``first``.
+            while (token := text[first:end]) not in ranks and token not in self.starts:
+                first += 1
+            start = first
+            while True:
+                if token in ranks:
+                    before = last[start] or state.before
+                    known = pairs.get((before, token)) if before else True
+                    if known or known is None and self._follows(before, token):
+                        break
+                start += 1
+                token = text[start:end]
+            last.append(token)
+        out, at = [], len(text)
         while at:
-            rest.append(state.last[at])
-            at -= len(state.last[at])
-        return [self.ranks[t] for t in out + rest[::-1]]
+            out.append(last[at])
+            at -= len(last[at])
+        return out[::-1]
 
 
 class _Pieces(dict):
@@ -184,7 +209,7 @@ class _Pieces(dict):
         if len(self) > _MOST_PIECES:
             self.clear()
         ids = self.transducer.encode(piece.encode())
-        out = self[piece] = b"".join(i.to_bytes(4, "little") for i in ids)
+        out = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
         return out
 
 
