@@ -2,7 +2,9 @@
 
 Every record is a JSON object. The set of its nested field paths is hashed; the
 hash selects a declarative mapping that turns the layout into canonical turns of
-a role and a text. Records whose paths fit no mapping give null.
+a role and a text. Fields that no mapping needs, such as an id, are ignored; of
+several mappings that fit, the one that uses most fields counts. Records that fit
+no mapping give null.
 
 Turns are written between control strings. Where a text or role holds the first
 characters of a control string, a backslash is put between them, so the output
@@ -76,21 +78,41 @@ _BY_FINGERPRINT = {fingerprint(m.paths()): m for m in LAYOUTS} | {
     fingerprint({f"{m.turns[0]}[]"}): m for m in LAYOUTS if m.turns}
 
 
+_LARGEST_FIRST = sorted(LAYOUTS, key=lambda m: -len(m.paths()))
+
+
+def _is_kept_in(mapping: Mapping, paths: set[str]) -> bool:
+    """Whether the fields of a mapping are there, as values without fields of their own."""
+    needed = mapping.paths()
+    if mapping.turns and f"{mapping.turns[0]}[]" in paths:
+        # An empty list of turns, or elements that aren't turns.
+        return not any(p.startswith(f"{mapping.turns[0]}[]") for p in paths - {f"{mapping.turns[0]}[]"})
+    return needed <= paths and not any(p.startswith((f"{n}.", f"{n}[")) for p in paths for n in needed)
+
+
+def select_mapping(paths: set[str]) -> Mapping | None:
+    """The mapping for a record with these field paths."""
+    known = _BY_FINGERPRINT.get(fingerprint(paths))
+    return known or next((m for m in _LARGEST_FIRST if _is_kept_in(m, paths)), None)
+
+
 def _as_text(value: object) -> str:
     return "" if value is None else value if isinstance(value, str) else json.dumps(value)
 
 
 def canonical_turns(record: object) -> list[dict[str, str]] | None:
     """Turns of one record, or None if its layout is unknown."""
-    mapping = _BY_FINGERPRINT.get(fingerprint(field_paths(record))) if isinstance(record, dict) else None
+    mapping = select_mapping(field_paths(record)) if isinstance(record, dict) else None
     if mapping is None:
         return None
     if mapping.turns:
         name, role, text = mapping.turns
+        if not isinstance(record.get(name), list) or not all(isinstance(t, dict) for t in record[name]):
+            return None
         renamed = dict(mapping.roles)
         return [{"role": renamed.get(_as_text(t.get(role)), _as_text(t.get(role))), "text": _as_text(t.get(text))}
                 for t in record[name]]
-    return [{"role": role, "text": "\n\n".join(x for f in fields if (x := _as_text(record[f])) or len(fields) == 1)}
+    return [{"role": role, "text": "\n\n".join(x for f in fields if (x := _as_text(record.get(f))) or len(fields) == 1)}
             for role, fields in mapping.flat]
 
 

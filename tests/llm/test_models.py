@@ -57,6 +57,18 @@ def _labelled(spark, make):
     return docs, rows
 
 
+def test_chat_records_with_other_fields():
+    # Made-up records.
+    turns = lambda record: (found := chat.canonical_turns(record)) and [(t["role"], t["text"]) for t in found]
+    own = {"id": 7, "meta": {"tags": ["a"]}}
+    assert turns({**own, "messages": [{"role": "user", "content": "q", "name": "x"}]}) == [("user", "q")]
+    assert turns({**own, "instruction": "a", "input": "b", "output": "c"}) == [("user", "a\n\nb"), ("assistant", "c")]
+    assert turns({**own, "prompt": "q", "response": "r"}) == [("user", "q"), ("assistant", "r")]
+    assert turns({**own, "messages": []}) == []
+    for odd in (own, {"messages": ["q"]}, {"messages[]": 1}, {"messages": "q"}, {"prompt": {"x": 1}, "response": "r"}, {}):
+        assert turns(odd) is None
+
+
 def test_toxic_sentences_are_found(spark):
     # Made-up insults stand in for real ones.
     def make(i, prose):
