@@ -182,7 +182,7 @@ def frequent_phrases(docs: DataFrame, longest: int, threshold: int, words: int)
 
 def _inner(words: Column, longest: int) -> Column:
     """All phrases of two words or more that lie inside a longer one."""
-    runs = [F.when(F.size(words) >= width + start, F.array_join(F.slice(words, start, width), " "))
+    runs = [F.when(F.size(words) >= start + width - 1, F.array_join(F.slice(words, start, width), " "))
             for width in range(2, longest) for start in range(1, longest - width + 2)]
     return F.array_compact(F.array(*runs)) if runs else F.array().cast("array<string>")
 

@@ -56,6 +56,14 @@ def test_phrases_equal_plain_counts(spark, monkeypatch, most):
     assert {tuple(r) for r in collocations.top_phrases(docs, most=most).collect()} == plain_phrases(_made_up(), 10, most)
 
 
+def test_phrases_inside_longer_ones_are_left_out(spark):
+    # "b c" ends a longer phrase in most of its occurrences, "d e" begins one.
+    rows = [(1, "en", "a b c. " * 12 + "b c. " * 4 + "d e f. " * 12 + "d e. " * 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    found = {tuple(r) for r in collocations.top_phrases(docs).collect()}
+    assert {r[2] for r in found} == {"a b c", "d e f"} and found == plain_phrases(rows, 10, 2000)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, lang string, text string")
     assert collocations.top_phrases(docs).count() == 0
