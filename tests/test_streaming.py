@@ -194,6 +194,28 @@ def test_landed_uploads_bound_a_micro_batch(spark):
     assert len(sizes) >= 3 and max(sizes) <= 10
 
 
+def test_a_running_stream_reads_records_again_only_after_other_writers(spark, monkeypatch):
+    # Made-up uploads: 25 requests in files of at most 10, so three micro-batches.
+    rows = [(i, NOW, "s", '{"bucket":"co2","data":{"co2":%d}}' % i) for i in range(1, 26)]
+    work = scratch_dir(spark, "test-stream-records")
+    land_uploads(spark.createDataFrame(rows, schemas.POSTS).coalesce(1), work + "/arrivals", 10)
+    store = MetricsStore(spark, work + "/store").create()
+    looked, look = [], stream_ingest.highest_id
+    monkeypatch.setattr(stream_ingest, "highest_id", lambda *a: looked.append(1) or look(*a))
+    uploads = stream_ingest.bucketed_uploads(store)
+    _run(spark, store, work, uploads)
+    assert len(looked) == 1 and store.metrics().count() == 25
+
+    known = stream_ingest.Known()
+    run = lambda part, number: stream_ingest.store_batch(
+        spark.createDataFrame(part, schemas.POSTS), number, "made-up-stream", uploads, store.quarantine_path, known)
+    run(WAVE_1, 0)
+    ingest.ingest_bucketed(spark, spark.createDataFrame(WAVE_1, schemas.POSTS), store)
+    run(WAVE_2, 1)
+    ids = [r.id for r in store.metrics().collect()]
+    assert len(looked) == 3 and len(ids) == len(set(ids)) == 34
+
+
 def test_only_changed_results_are_written(spark):
     # Made-up log entries: many endpoints first, then a few of them again.
     logs = lambda numbers, first: [(first + i, NOW.replace(year=2024), "logs", '{"endpoint":"/e%d","level":"error"}' % n)
