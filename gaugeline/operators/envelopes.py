@@ -55,8 +55,9 @@ def parsed_body(body: Column) -> Column:
     a second value, breaks the array or moves the hash.
     """
     check = F.sha2(body, 256)
-    both = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), check, F.lit('"]')))
-    whole = F.try_variant_get(both, "$[1]", "string") == check
+    text = F.concat(F.lit("["), body, F.lit(',"'), check, F.lit('"]'))
+    both = F.try_parse_json(text)
+    whole = both.isNotNull() & (F.get_json_object(text, "$[1]") == check)
     return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
@@ -108,6 +109,15 @@ def _string(v: Column) -> Column:
     return F.when(_is_string(v), F.try_variant_get(v, "$", "string"))
 
 
+def _string_in(source: str, key: str, v: Column) -> Column:
+    """The text of a field ``v`` that is a string; NULL for other values.
+
+    Turning a variant into text sets up a cast for every row, so text that is only
+    compared or parsed comes from the body itself.
+    """
+    return F.when(_is_string(v), F.get_json_object(F.col("body"), f"$.{key}")) if source == "body" else _string(v)
+
+
 def fill_timestamp(parsed: Column, now: Column | None = None) -> Column:
     """The envelope's time, or the clock when it sent none.
 
@@ -142,7 +152,7 @@ def _with_envelope(df: DataFrame, source: str, null_means_absent: bool, keys: tu
     fields[_DATA] = F.coalesce(_field(exact_numbers(F.col(source)), "data"), data) if source == "body" else data
     df = df.withColumns(fields)
     df = df.withColumns({
-        _TS_TEXT: _string(F.col("__ts_v")),
+        _TS_TEXT: _string_in(source, "timestamp", F.col("__ts_v")),
         _TS_NULL: F.coalesce(F.is_variant_null(F.col("__ts_v")), F.lit(False)),
     })
     df = df.withColumn(_TS, parse_timestamp(F.col(_TS_TEXT)))
@@ -184,12 +194,13 @@ def check_plain(posts: DataFrame, now: Column | None = None) -> DataFrame:
     return _drop_work(df)
 
 
-def _element_ts(e: Column) -> tuple[Column, Column]:
-    """``(ok, value)`` of one array element's timestamp (absent ok, null invalid)."""
-    ts = _field(e, "timestamp")
-    is_null = F.coalesce(F.is_variant_null(ts), F.lit(False))
-    parsed = parse_timestamp(_string(ts))
-    return ts.isNull() | (~is_null & parsed.isNotNull()), parsed
+def _sent_times(elements: Column) -> Column:
+    """The timestamp text of every element: NULL if absent, empty if it isn't a string.
+
+    Parsing reads a text several times, so each is taken out of its element only once.
+    """
+    sent = F.transform(elements, lambda e: _field(e, "timestamp"))
+    return F.transform(sent, lambda ts: F.when(ts.isNotNull(), F.coalesce(_string(ts), F.lit(""))))
 
 
 def check_array(posts: DataFrame) -> DataFrame:
@@ -205,7 +216,7 @@ def check_array(posts: DataFrame) -> DataFrame:
     df = df.withColumns({
         "__not_object": F.exists(elements, lambda e: ~_is_object(e)),
         "__no_data": F.exists(elements, lambda e: _field(e, "data").isNull()),
-        "__bad_ts": F.exists(elements, lambda e: ~_element_ts(e)[0]),
+        "__bad_ts": F.exists(_sent_times(elements), lambda t: t.isNotNull() & parse_timestamp(t).isNull()),
     })
     reason = _first_reason((elements.isNull() | F.col("__not_object"), MALFORMED),
                            (F.col("__no_data"), MISSING_DATA), (F.col("__bad_ts"), BAD_TIMESTAMP))
@@ -214,7 +225,7 @@ def check_array(posts: DataFrame) -> DataFrame:
 
 def elements_after(time: Column) -> Column:
     """How many elements of a checked array have a timestamp later than ``time``."""
-    return F.size(F.filter("elements", lambda e: F.coalesce(_element_ts(e)[1] > time, F.lit(False))))
+    return F.size(F.filter(_sent_times(F.col("elements")), lambda t: F.coalesce(parse_timestamp(t) > time, F.lit(False))))
 
 
 def explode_array(checked: DataFrame, now: Column | None = None) -> DataFrame:
@@ -232,11 +243,15 @@ def open_arrays(checked: DataFrame) -> DataFrame:
     """One row per element of accepted arrays, and one per rejected array with its reason.
 
     Adds ``position`` and the element's ``timestamp`` and ``data`` to the request's columns.
+    Only rejected arrays keep their ``body``, which would else be repeated for every element.
     """
-    rows = checked.select("*", _unmarked(F.col("body")).alias(_OWN_MARKS), F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("elements"))).alias("position", "__element"))
+    refused = F.col("reason").isNotNull()
+    marked = checked.withColumn(_OWN_MARKS, _unmarked(F.col("body"))).withColumn("body", F.when(refused, F.col("body")))
+    rows = marked.select(*(c for c in marked.columns if c != "elements"),
+                         F.posexplode_outer(F.when(~refused, F.col("elements"))).alias("position", "__element"))
     df = _with_envelope(rows.where("reason is not null or position is not null"), "__element", null_means_absent=False, keys=())
     df = df.withColumns({"timestamp": fill_timestamp(F.col(_TS)), "data": json_text(F.col(_DATA))})
-    return _drop_work(df).drop("elements")
+    return _drop_work(df)
 
 
 def check_typed(posts: DataFrame, now: Column | None = None) -> DataFrame:
@@ -246,8 +261,7 @@ def check_typed(posts: DataFrame, now: Column | None = None) -> DataFrame:
         "__type_is_string": _is_string(F.col("__f_type")),
         "__data_json": json_text(F.col(_DATA)),
     })
-    df = df.withColumn("type", F.when(F.col("__type_is_string"),
-                                      F.try_variant_get(F.col("__f_type"), "$", "string")))
+    df = df.withColumn("type", _string_in("body", "type", F.col("__f_type")))
     df = df.select("*", F.json_tuple("__data_json", *schemas.READING_COLUMNS).alias(
         *[f"__raw_{c}" for c in schemas.READING_COLUMNS]))
     type_name = F.col("type")

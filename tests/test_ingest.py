@@ -267,3 +267,16 @@ def test_extreme_numbers_are_kept_as_sent(spark):
     typed = _posts(spark, ['{"type":"co2","data":{"co2":%s}}' % n for n in (digits, "1e400")])
     assert [(r.co2, r.reason) for r in envelopes.check_typed(typed).orderBy("request_id").collect()] == [
         (float(digits), None), (None, "missing reading")]
+
+
+def test_texts_of_array_elements_are_taken_out_once(spark, capsys):
+    # Made-up upload: the second array has a timestamp that is no text, the third one an impossible date.
+    rows = [(1, NOW, "s", '[{"data":1,"timestamp":"2023-01-02T00:00:00Z"},{"data":2}]'), (2, NOW, "s", '[{"data":1,"timestamp":5}]'),
+            (3, NOW, "s", '[{"data":1,"timestamp":"2023-02-30T00:00:00Z"}]'), (4, NOW, "s", '[{"data":1,"timestamp":null}]')]
+    checked = envelopes.check_array(spark.createDataFrame(rows, schemas.POSTS))
+    assert [r.reason for r in checked.orderBy("request_id").collect()] == [None, *["bad timestamp"] * 3]
+    capsys.readouterr()
+    checked.explain(True)
+    assert capsys.readouterr().out.split("== Physical")[0].split("== Optimized")[1].count("variant_get(") < 10
+    opened = envelopes.open_arrays(checked).orderBy("request_id", "position").collect()
+    assert [(r.request_id, r.position, r.body is None) for r in opened] == [(1, 0, True), (1, 1, True), (2, None, False), (3, None, False), (4, None, False)]
