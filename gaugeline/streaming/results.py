@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from gaugeline.functions import month_of_year, with_fields
 from gaugeline.operators import filters
-from gaugeline.session import configure
+from gaugeline.session import configure, start_stateful
 from gaugeline.sources.parts import PartTable
 
 CO2_THRESHOLD = 1990.0
@@ -57,7 +57,7 @@ def start_result(agg: DataFrame, path: str, checkpoint: str, trigger: dict | Non
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(lambda changed, number: table.add(changed.withColumn(_BATCH, F.lit(number))))
               .trigger(**(trigger or {"processingTime": "5 seconds"})))
-    return (writer.queryName(name) if name else writer).start()
+    return start_stateful(agg.sparkSession, writer.queryName(name) if name else writer)
 
 
 def current(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:

@@ -228,3 +228,20 @@ def test_only_changed_results_are_written(spark):
     found = {r.endpoint: r["count"] for r in results.current(spark, work + "/errors", ["endpoint"], "endpoint string, count bigint").collect()}
     assert found == {**{f"/e{n}": 1 for n in range(3000)}, "/e1": 3, "/e2999": 2, None: 1}
     assert sorted(json.loads(r.value)["rows"] for r in spark.read.text(work + "/errors/_parts").collect()) == [1, 2, 3000]
+
+
+def test_small_streams_keep_their_state_in_few_partitions(spark):
+    # Made-up documents.
+    work = scratch_dir(spark, "test-state")
+    spark.createDataFrame([(1, NOW, "co2", '{"co2":2000}')], schemas.METRICS).write.parquet(work + "/arrivals")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        query = results.start_result(results.co2_high_count(document_stream(spark, work + "/arrivals")), work + "/result",
+                                     work + "/checkpoint", trigger=ONCE)
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 16
+    assert results.current(spark, work + "/result", [], "count bigint").first()["count"] == 1
