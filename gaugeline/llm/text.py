@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,6 +45,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_in_buckets(df: DataFrame, label: str, column: str, buckets: int) -> DataFrame:
+    """Like ``stored``, but in buckets by ``column``: joins on it then move only the other table.
+
+    The catalog knows the table only while it is opened; the files stay.
+    """
+    spark, name = df.sparkSession, f"{label}_{uuid.uuid4().hex}"
+    df.write.bucketBy(buckets, column).option("path", scratch_dir(spark, label)).format("parquet").saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1500) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of ``rows`` at most, which bounds what a task holds at once."""
     for batch in batches:

@@ -191,3 +191,16 @@ def test_empty_tables(spark, docs):
                decontaminate.contaminated(docs, bench), private_data.find_private_data(none),
                maxent_lm.score(none, apart)):
         assert df.count() == 0
+
+
+def test_likelihood_moves_counts_and_not_texts(spark):
+    docs = spark.createDataFrame([(i, f"word{i} and more") for i in range(50)], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+    try:
+        rows = maxent_lm.score(docs, F.lit(False))
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan
+    assert rows.count() == 50 and not [t for t in spark.catalog.listTables() if t.name.startswith("bundles")]
