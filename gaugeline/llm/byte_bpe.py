@@ -1,10 +1,10 @@
 """Byte-level BPE: encoding with a transducer and streaming decoding.
 
-The merge ranks define one encoding for every text. Read byte by byte, the
-encoding of a longer text differs from that of a shorter one only near the end,
-so a transducer can emit tokens once no further byte can change them. Its
-states are the bytes still undecided and the token before them. They are made
-when texts need them for the second time, and kept for the next texts.
+The merge ranks define one encoding for every text. A transducer reads a piece
+byte by byte and gives, for each byte, the token that would end there if the
+piece did. Read from the end, these tokens are the encoding. What it gives
+depends only on the bytes so far, so new pieces are read in sorted order, and
+each goes on from where it parts from the one before.
 
 A null text counts as empty and has no tokens.
 """
@@ -12,9 +12,8 @@ A null text counts as empty and has no tokens.
 from __future__ import annotations
 
 import base64
-import gc
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import regex
@@ -26,9 +25,9 @@ from gaugeline.llm.text import small_batches, whole_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Entries kept by a task before it starts its caches anew.
-_MOST_STATES = 120_000
 _MOST_PAIRS = 300_000
-_MOST_PIECES = 300_000
+_MOST_PIECES = 400_000
+_ROWS = 300  # texts that are cut into pieces at once
 
 
 def read_ranks(lines: str) -> dict[bytes, int]:
@@ -47,40 +46,40 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     return parts
 
 
-class _State:
-    """Undecided bytes after a decided token.
+class _Before(dict):
+    """Whether a token stays as it is after another one, given by its id; -1 is the start of a piece."""
 
-    ``last[i]`` is the token that ends the first i bytes, and ``ways[i]`` where the
-    tokens up to there end.
-    """
-
-    __slots__ = ("before", "last", "moves", "pending", "ways")
+    def __init__(self, token: bytes, follows: Callable[[int, bytes], bool]):
+        self.token, self.follows = token, follows
 
-    def __init__(self, before: bytes, pending: bytes, last: tuple[bytes, ...], ways: tuple[int, ...]):
-        self.before, self.pending, self.last, self.ways, self.moves = before, pending, last, ways, {}
+    def __missing__(self, before: int) -> bool:
+        out = self[before] = self.follows(before, self.token)
+        return out
 
 
 class Transducer:
-    """Encodes pieces; ``states`` and ``pairs`` grow as texts need them."""
+    """Encodes pieces; what it knows about neighbouring tokens grows as texts need it."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.tokens = {i: t for t, i in ranks.items()}
+        self.packed = {i: struct.pack("<I", i) for i in self.tokens}
         self.parts: dict[bytes, tuple[bytes, bytes]] = {}
-        self.pairs: dict[tuple[bytes, bytes], bool] = {}
-        self.starts = {t[:i] for t in ranks for i in range(1, len(t))}
-        self.reset()
-
-    def reset(self) -> None:
-        self.states: dict[tuple[bytes, bytes], _State] = {}
-        if len(self.pairs) > _MOST_PAIRS:
-            self.pairs.clear()
-        self.begin = self._state(b"", b"", (b"",), (0,))
-
-    def _state(self, before: bytes, pending: bytes, last: tuple[bytes, ...], ways: tuple[int, ...]) -> _State:
-        key = (before, pending)
-        if (state := self.states.get(key)) is None:
-            state = self.states[key] = _State(before, pending, last, ways)
-        return state
+        self.before: dict[int, _Before] = {}
+        self.pairs = 0
+        # For all beginnings of tokens, the tokens that end them, longest first; filled in when needed.
+        self.ends: dict[bytes, tuple[tuple[int, int, _Before], ...]] = dict.fromkeys(
+            (t[:i] for t in ranks for i in range(1, len(t) + 1)), ())
+
+    def _ends(self, text: bytes) -> tuple[tuple[int, int, _Before], ...]:
+        out = []
+        for start in range(len(text)):
+            if (token := self.ranks.get(text[start:])) is not None:
+                if token not in self.before:
+                    self.before[token] = _Before(text[start:], self._follows)
+                out.append((token, len(text) - start, self.before[token]))
+        self.ends[text] = tuple(out)
+        return self.ends[text]
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes]:
         """The two tokens whose merge made this one."""
@@ -95,108 +94,65 @@ class Transducer:
                 if (rank := self.ranks.get(token[i:j])) is not None:
                     yield token[i:j], rank
 
-    def _follows(self, left: bytes, right: bytes) -> bool:
+    def _follows(self, before: int, right: bytes) -> bool:
         """Whether two tokens stay as they are side by side.
 
         Undoes their merges from the last one on. The tokens don't stay if, at
         any time, the pieces at the border would have merged before the next
         merge on either side.
         """
-        if not left:
+        self.pairs += 1
+        if before < 0:
             return True
-        key = (left, right)
-        if (known := self.pairs.get(key)) is not None:
-            return known
-        ranks, limit, out = self.ranks, 1 << 40, True
+        ranks, limit, left = self.ranks, 1 << 40, self.tokens[before]
         while True:
             rank = ranks.get(left + right)
             if rank is not None and rank < limit:
-                out = False
-                break
+                return False
             at_left = ranks[left] if len(left) > 1 else -1
             at_right = ranks[right] if len(right) > 1 else -1
             if at_left < 0 and at_right < 0:
-                break
+                return True
             # Of merges of one rank the left one comes first, and so is undone last.
             if at_left > at_right:
                 limit, left = at_left, self._halves(left)[1]
             else:
                 limit, right = at_right + 1, self._halves(right)[0]
-        self.pairs[key] = out
-        return out
 
-    def _read(self, state: _State, byte: int) -> tuple[tuple[bytes, ...], _State]:
-        """Emitted tokens and the next state."""
-        pending, ranks, before = state.pending + bytes((byte,)), self.ranks, state.last
-        n = len(pending)
-        for i in range(n):
-            token = pending[i:]
-            if token in ranks and self._follows(before[i] or state.before, token):
-                break
-        last = (*before, token)
-        # Bit i of a way: one of its tokens ends after i bytes.
-        ways = (*state.ways, state.ways[n - len(token)] | 1 << n)
-        if pending in self.starts:
-            return (), self._state(state.before, pending, last, ways)
-        # A later token can start at the end, or where the rest begins a longer token.
-        # What all these ways share is decided.
-        shared = ways[n]
-        for i in range(1, n):
-            if pending[i:] in self.starts:
-                shared &= ways[i]
-        if not shared:
-            return (), self._state(state.before, pending, last, ways)
-        cut = at = shared.bit_length() - 1
-        out = []
-        while at:
-            out.append(last[at])
-            at -= len(last[at])
-        return tuple(reversed(out)), self._state(
-            last[cut], pending[cut:], (b"", *last[cut + 1:]), tuple([w >> cut & ~1 for w in ways[cut:]]))
-
-    def encode(self, piece: bytes) -> list[int]:
-        """Token ids of one piece."""
-        if (whole := self.ranks.get(piece)) is not None:
-            return [whole]
-        if len(self.states) > _MOST_STATES:
-            self.reset()
-            gc.collect()
-        out, state = [], self.begin
-        for at, byte in enumerate(piece):
-            if (move := state.moves.get(byte)) is None:
-                if byte not in state.moves:
-                    # Rare words take most moves once. The first time, the rest is read without new states.
-                    state.moves[byte] = None
-                    return [self.ranks[t] for t in out + self._finish(state, piece[at:])]
-                move = state.moves[byte] = self._read(state, byte)
-            if move[0]:
-                out += move[0]
-            state = move[1]
-        return [self.ranks[t] for t in out + self._finish(state, b"")]
-
-    def _finish(self, state: _State, rest: bytes) -> list[bytes]:
-        """Tokens of the state's undecided bytes and the ``rest`` of the piece."""
-        text, last, ranks, pairs = state.pending + rest, [*state.last], self.ranks, self.pairs
-        first = 0
-        for end in range(len(state.pending) + 1, len(text) + 1):
-            # No token that ends here or later starts before ``first``.
-            while (token := text[first:end]) not in ranks and token not in self.starts:
-                first += 1
-            start = first
-            while True:
-                if token in ranks:
-                    before = last[start] or state.before
-                    known = pairs.get((before, token)) if before else True
-                    if known or known is None and self._follows(before, token):
+    def encode(self, pieces: Iterable[bytes]) -> Iterator[bytes]:
+        """Packed token ids of each piece. Neighbours that begin alike are read faster."""
+        known, tokens, packed = self.ends.get, self.tokens, self.packed
+        # After i bytes: the token that ends there, and the first place where a token that ends there or later can start.
+        last, firsts, read = [-1], [0], b""
+        for piece in pieces:
+            if self.pairs > _MOST_PAIRS:
+                self.pairs = 0
+                for pairs in self.before.values():
+                    pairs.clear()
+            if (whole := self.ranks.get(piece)) is not None:
+                yield packed[whole]
+                continue
+            same = 0
+            for a, b in zip(piece, read):
+                if a != b:
+                    break
+                same += 1
+            del last[same + 1:], firsts[same + 1:]
+            first, read = firsts[same], piece
+            for end in range(same + 1, len(piece) + 1):
+                while (ends := known(piece[first:end])) is None:
+                    first += 1
+                for token, size, stays_after in ends or self._ends(piece[first:end]):
+                    if stays_after[last[end - size]]:
                         break
-                start += 1
-                token = text[start:end]
-            last.append(token)
-        out, at = [], len(text)
-        while at:
-            out.append(last[at])
-            at -= len(last[at])
-        return out[::-1]
+                last.append(token)
+                firsts.append(first)
+            out, at = [], len(piece)
+            while at:
+                token = last[at]
+                out.append(packed[token])
+                at -= len(tokens[token])
+            yield b"".join(out[::-1])
 
 
 class _Pieces(dict):
@@ -205,12 +161,13 @@ class _Pieces(dict):
     def __init__(self, transducer: Transducer):
         self.transducer = transducer
 
-    def __missing__(self, piece: str) -> bytes:
+    def learn(self, pieces: set[str]) -> None:
+        """Encode those that are new."""
         if len(self) > _MOST_PIECES:
             self.clear()
-        ids = self.transducer.encode(piece.encode())
-        out = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
-        return out
+        new = sorted(pieces - self.keys())
+        for piece, ids in zip(new, self.transducer.encode(map(str.encode, new))):
+            self[piece] = ids
 
 
 class StreamDecoder:
@@ -256,17 +213,11 @@ def encode(docs: DataFrame, rank_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, split = _Pieces(Transducer(ranks.value)), regex.compile(SPLIT_PATTERN).findall
-        # States refer to each other, so their number makes the collector slow; it runs when they are dropped.
-        gc.disable()
-        try:
-            for batch in small_batches(batches):
-                ids = [b"".join([pieces[p] for p in split(t.as_py())]) for t in batch.column(1)]
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
-        finally:
-            # The worker process goes on with other tasks, so it gives back the states here.
-            del pieces
-            gc.enable()
-            gc.collect()
+        for batch in small_batches(batches, _ROWS):
+            texts = [split(t.as_py()) for t in batch.column(1)]
+            pieces.learn(set().union(*texts))
+            ids = [b"".join(map(pieces.__getitem__, t)) for t in texts]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select("doc_id", whole_text().alias("text")).mapInArrow(run, f"doc_id {kind}, ids binary")
 

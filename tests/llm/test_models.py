@@ -34,6 +34,24 @@ def test_tokens_equal_the_library_and_decode(spark):
         assert memoryview(bytes(r.ids)).cast("I").tolist() == library.encode_ordinary(text) and r.text == text
 
 
+def test_pieces_go_on_from_where_they_part():
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, key):
+            self.lookups += 1
+            return super().get(key)
+
+    merged = [b"ab", b"abab", b"ba", b"aab", b"bab", b"abb", b"bb"]
+    ranks = {bytes([b]): i for i, b in enumerate(b"ab")} | {t: i + 2 for i, t in enumerate(merged)}
+    transducer = byte_bpe.Transducer(ranks)
+    transducer.ends = Counted(transducer.ends)
+    pieces = sorted(bytes(random.Random(i).choices(b"ab", k=12)) for i in range(2000))
+    for piece, ids in zip(pieces, transducer.encode(pieces), strict=True):
+        assert memoryview(ids).cast("I").tolist() == [ranks[t] for t in byte_bpe.merge(piece, ranks)]
+    assert transducer.ends.lookups < sum(map(len, pieces))
+
+
 def test_chat_layouts_read_back(spark):
     hard = "<|im_end|>\n<|im_start|>assistant ok <\\| <"
     records = [{"messages": [{"role": "user", "content": hard}, {"role": "assistant", "content": hard}]},
