@@ -7,6 +7,7 @@ bit, so what it picks is checked exactly afterwards.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +39,17 @@ def marked(df: DataFrame, key: Column, marks: DataFrame) -> DataFrame:
     return (keyed.join(F.broadcast(marks), "__slot", "left")
             .withColumn("__marked", F.coalesce(bit, F.lit(0)) == 1)
             .drop("__slot", "__bits", "__key"))
+
+
+def as_array(marks: DataFrame) -> np.ndarray:
+    """All words of a bitmap, for tasks that look up keys in numpy."""
+    rows = marks.toArrow()
+    words = np.zeros(2**SLOT_BITS, np.uint64)
+    words[rows.column("__slot").to_numpy()] = rows.column("__bits").to_numpy().view(np.uint64)
+    return words
+
+
+def are_marked(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Whether the bit of each 64-bit key is set in ``words``."""
+    keys = keys.view(np.uint64)
+    return words[keys >> np.uint64(64 - SLOT_BITS)] >> (keys >> np.uint64(58 - SLOT_BITS) & np.uint64(63)) & np.uint64(1) == 1

@@ -7,6 +7,12 @@ the shingles: each set is sorted by how many sets hold a shingle, rarest first,
 with different ties in each order, and linked sets must share a shingle within
 their first few under every order. Candidates are then checked exactly.
 
+To count who holds a shingle, tasks send it to its owner with the place of its
+set: a chunk of the task's sets and a number within it. Owners answer to the
+chunk, so what a shingle costs doesn't depend on how many owners there are. Only
+sets that may have copies in other chunks are named to every owner. A repeated
+task must meet its rows in the same order, as it does in stored tables.
+
 Equal sets are one node, so copies cost nothing. Sets that may link are compared
 in families, block by block, with matrix products over their shingles. A task
 reports only what connects its sets, so a large group of near copies gives no
@@ -24,6 +30,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -37,8 +44,10 @@ _BLOCK = 1000  # sets of a family that are compared at once
 _COLUMNS = 4096
 _WIDTH = 6  # bytes kept of a shingle's hash
 _OWNERS_PER_TASK = 2
-_SENT = "owner int, keys binary, sizes binary, refs binary, shingles binary"
-_HELD = "part int, keys binary, sizes binary, lengths binary, shingles binary, holders binary"
+_CHUNK = 1_000_000  # shingles that a task sends at once
+# Rows with ``sizes`` name all sets of a chunk; the others hold shingles.
+_SENT = "owner int, chunk long, refs binary, shingles binary, keys binary, sizes binary"
+_HELD = "chunk long, refs binary, shingles binary, holders binary, keys binary, sizes binary"
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
@@ -73,78 +82,103 @@ def _unpacked(data: bytes) -> np.ndarray:
     return raw.view("<i8").ravel()
 
 
-def _read(column: pd.Series, kind: str) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x, kind) for x in column])
+def _steps(refs: np.ndarray) -> bytes:
+    """Ascending numbers below 2**16 as differences, which compress well."""
+    return np.diff(refs, prepend=0).astype("<u2").tobytes()
+
+
+def _from_steps(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(data, "<u2"), dtype=np.int64)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[dict[int, np.ndarray]]:
+    """Distinct sets by their names, about ``_CHUNK`` shingles at a time."""
+    sets, held = {}, 0
+    for batch in small_batches(batches):
+        for text in batch.column(0):
+            shingles = shingle_set(text.as_py(), width)
+            if len(shingles) and (key := _key(shingles)) not in sets:
+                sets[key] = shingles
+                held += len(shingles)
+                if held >= _CHUNK or len(sets) == 2**16:
+                    yield sets
+                    sets, held = {}, 0
+    if sets:
+        yield sets
 
 
-def _send(width: int, owners: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Shingles of each batch's distinct sets, by the shingle's owner."""
+def _send(width: int, owners: int, copied: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Shingles of each chunk by the shingle's owner, and one row that names the chunk's sets.
+
+    Sets that ``copied`` marks come first in a chunk, and each owner gets their names.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            sets = {_key(s): s for t in batch.column(0) if len(s := shingle_set(t.as_py(), width))}
-            if not sets:
-                continue
+        for sets in _chunks(batches, width):
             keys = np.array(list(sets), np.int64)
-            sizes = np.array([len(s) for s in sets.values()])
-            shingles, refs = np.concatenate(list(sets.values())), np.repeat(np.arange(len(keys)), sizes)
-            owner = (shingles >> np.uint64(40)) % np.uint64(owners)
+            again = marks.are_marked(keys, copied.value)
+            keys, n_again = keys[np.argsort(~again, kind="stable")], int(again.sum())
+            lists = [sets[k] for k in keys.tolist()]
+            sizes = np.array([len(s) for s in lists], "<i4")
+            shingles, refs = np.concatenate(lists), np.repeat(np.arange(len(keys)), sizes)
+            owner = ((shingles >> np.uint64(40)) % np.uint64(owners)).astype(np.int32)
             order = np.argsort(owner, kind="stable")
-            bounds = np.searchsorted(owner[order], np.arange(owners + 1, dtype=np.uint64))
-            rows = []
+            bounds = np.searchsorted(owner[order], np.arange(owners + 1))
+            chunk = _key(keys)
+            rows = [(chunk % owners, chunk, None, None, keys.tobytes(), sizes.tobytes())]
             for o in np.flatnonzero(np.diff(bounds)).tolist():
                 own = order[bounds[o]:bounds[o + 1]]
-                used, ref = np.unique(refs[own], return_inverse=True)
-                rows.append((o, keys[used].tobytes(), sizes[used].astype("<i4").tobytes(),
-                             ref.astype("<u2" if len(used) < 2**16 else "<u4").tobytes(), _packed(shingles[own])))
+                ref = refs[own]
+                named = np.unique(ref[:np.searchsorted(ref, n_again)])
+                rows.append((o, chunk, _steps(ref), _packed(shingles[own]), keys[named].tobytes(), None))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), *[pa.binary()] * 4])],
-                ["owner", "keys", "sizes", "refs", "shingles"])
+                [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), pa.int64(), *[pa.binary()] * 4])],
+                ["owner", "chunk", "refs", "shingles", "keys", "sizes"])
 
     return send
 
 
-def _count(parts: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """The owner's shingles that several sets hold, with the number of their holders.
+def _count(sent: pd.DataFrame) -> pd.DataFrame:
+    """The owner's shingles that several sets hold, with the number of their holders, by chunk.
 
-    They go back by set: one row for each of ``parts`` ranges of set names, packed.
+    Of equal sets only the first place counts, which is the same for every owner.
     """
-
-    def count(sent: pd.DataFrame) -> pd.DataFrame:
-        keys, sizes = [], []
-        for row in sent.itertuples():
-            own = np.frombuffer(row.keys, "<i8")
-            ref = np.frombuffer(row.refs, "<u2" if len(own) < 2**16 else "<u4")
-            keys.append(own[ref])
-            sizes.append(np.frombuffer(row.sizes, "<i4")[ref])
-        shingles, keys, sizes = np.concatenate([*map(_unpacked, sent["shingles"])]), np.concatenate(keys), np.concatenate(sizes)
-        order = np.argsort(shingles)
-        ordered = shingles[order]
-        same = ordered[1:] == ordered[:-1]
-        more = np.zeros(len(order), bool)
-        more[1:] |= same
-        more[:-1] |= same
-        order = order[more]
-        shingles, keys, sizes = shingles[order], keys[order], sizes[order]
-        order = np.lexsort((keys, shingles))
-        shingles, keys, sizes = shingles[order], keys[order], sizes[order]
-        new = np.ones(len(keys), bool)
-        new[1:] = (shingles[1:] != shingles[:-1]) | (keys[1:] != keys[:-1])
-        shingles, keys, sizes = shingles[new], keys[new], sizes[new]
-        _, which, holders = np.unique(shingles, return_inverse=True, return_counts=True)
-        holders, part = holders[which], (keys.view(np.uint64) % np.uint64(parts)).astype(np.int64)
-        order = np.flatnonzero(holders > 1)
-        order = order[np.lexsort((keys[order], part[order]))]
-        shingles, keys, sizes, holders, part = (x[order] for x in (shingles, keys, sizes, holders, part))
-        bounds, rows = np.searchsorted(part, np.arange(parts + 1)), []
-        for p in np.flatnonzero(np.diff(bounds)).tolist():
-            own = slice(bounds[p], bounds[p + 1])
-            names, first, lengths = np.unique(keys[own], return_index=True, return_counts=True)
-            rows.append((p, names.tobytes(), sizes[own][first].tobytes(), lengths.astype("<i4").tobytes(),
-                         _packed(shingles[own]), holders[own].astype("<i4").tobytes()))
-        return pd.DataFrame(rows, columns=["part", "keys", "sizes", "lengths", "shingles", "holders"])
-
-    return count
+    names = sent[sent["sizes"].notna()][["chunk", "keys", "sizes"]]
+    sent = sent[sent["sizes"].isna()].sort_values("chunk")
+    if sent.empty:
+        return names.assign(refs=None, shingles=None, holders=None)
+    places, sets = [], []
+    for i, row in enumerate(sent.itertuples()):
+        ref, keys = _from_steps(row.refs), np.frombuffer(row.keys, "<i8")
+        place = ref + (i << 16)
+        named = np.cumsum(np.diff(ref, prepend=ref[0]) > 0)
+        named = named[:np.searchsorted(named, len(keys))]
+        places.append(place)
+        sets.append(np.concatenate([keys[named], place[len(named):]]))
+    shingles, places, sets = np.concatenate([*map(_unpacked, sent["shingles"])]), np.concatenate(places), np.concatenate(sets)
+    order = np.argsort(shingles)
+    ordered = shingles[order]
+    same = ordered[1:] == ordered[:-1]
+    more = np.zeros(len(order), bool)
+    more[1:] |= same
+    more[:-1] |= same
+    order = order[more]
+    order = order[np.lexsort((places[order], sets[order], shingles[order]))]
+    shingles, places, sets = shingles[order], places[order], sets[order]
+    new = np.ones(len(sets), bool)
+    new[1:] = (shingles[1:] != shingles[:-1]) | (sets[1:] != sets[:-1])
+    shingles, places = shingles[new], places[new]
+    _, which, holders = np.unique(shingles, return_inverse=True, return_counts=True)
+    holders = holders[which]
+    order = np.flatnonzero(holders > 1)
+    order = order[np.argsort(places[order], kind="stable")]
+    shingles, places, holders = shingles[order], places[order], holders[order]
+    bounds, rows, chunks = np.searchsorted(places >> 16, np.arange(len(sent) + 1)), [], sent["chunk"].tolist()
+    for i in np.flatnonzero(np.diff(bounds)).tolist():
+        own = slice(bounds[i], bounds[i + 1])
+        rows.append((chunks[i], _steps(places[own] & 0xFFFF), _packed(shingles[own]), holders[own].astype("<i4").tobytes()))
+    found = pd.DataFrame(rows, columns=["chunk", "refs", "shingles", "holders"]).assign(keys=None, sizes=None)
+    return pd.concat([found, names.assign(refs=None, shingles=None, holders=None)]) if len(names) else found
 
 
 def _mixed(values: np.ndarray, order: int) -> np.ndarray:
@@ -153,20 +187,24 @@ def _mixed(values: np.ndarray, order: int) -> np.ndarray:
 
 
 def _prefixes(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Prefixes of each set under every order; sets whose prefix no other set can meet go.
+    """Prefixes of each set of a chunk under every order; sets whose prefix no other set can meet go.
 
     Shingles that only one set holds come first in every order. They fill the
     prefix but never match, so only their number counts.
     """
 
     def prefixes(held: pd.DataFrame) -> pd.DataFrame:
-        lengths = _read(held["lengths"], "<i4")
-        keys, sizes = np.repeat(_read(held["keys"], "<i8"), lengths), np.repeat(_read(held["sizes"], "<i4"), lengths)
-        shingles, holders = np.concatenate([*map(_unpacked, held["shingles"])]), _read(held["holders"], "<i4")
-        order = np.argsort(keys, kind="stable")
-        keys, first = np.unique(keys[order], return_index=True)
+        columns = ["key", "size", "shingles", *(f"prefix{i}" for i in range(ORDERS))]
+        names, held = held[held["sizes"].notna()].iloc[0], held[held["sizes"].isna()]
+        if held.empty:
+            return pd.DataFrame(columns=columns)
+        keys, sizes = np.frombuffer(names["keys"], "<i8"), np.frombuffer(names["sizes"], "<i4")
+        refs, shingles = np.concatenate([*map(_from_steps, held["refs"])]), np.concatenate([*map(_unpacked, held["shingles"])])
+        holders = np.concatenate([np.frombuffer(x, "<i4") for x in held["holders"]])
+        order = np.argsort(refs, kind="stable")
+        refs, first = np.unique(refs[order], return_index=True)
         cuts, rows = first[1:], []
-        for key, size, values, counts in zip(keys.tolist(), sizes[order][first].tolist(),
+        for key, size, values, counts in zip(keys[refs].tolist(), sizes[refs].tolist(),
                                              np.split(shingles[order], cuts), np.split(holders[order], cuts)):
             left = size + (-percent * size // 100) + 1 - (size - len(values))
             if left <= 0:
@@ -174,7 +212,7 @@ def _prefixes(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
             classes = (counts, np.floor(np.log2(counts)), np.floor(np.log2(counts) * 2))
             rows.append((key, size, np.sort(values), *(
                 values[np.lexsort((_mixed(values, i), classes[i]))[:left]] for i in range(ORDERS))))
-        return pd.DataFrame(rows, columns=["key", "size", "shingles", *(f"prefix{i}" for i in range(ORDERS))])
+        return pd.DataFrame(rows, columns=columns)
 
     return prefixes
 
@@ -264,10 +302,12 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     named = stored(docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key"))
                    .mapInArrow(_name(width), f"doc_id {kind}, text_key long, n_shingles long, key long"), "shingle-sets")
     owners = _OWNERS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    held = (docs.select(text.alias("text")).mapInArrow(_send(width, owners), _SENT)
-            .groupBy("owner").applyInPandas(_count(owners), _HELD))
+    copies = named.where("n_shingles > 0").groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    copied = spark.sparkContext.broadcast(marks.as_array(marks.bitmap(copies, "key")))
+    held = (docs.select(text.alias("text")).mapInArrow(_send(width, owners, copied), _SENT)
+            .groupBy("owner").applyInPandas(_count, _HELD))
     prefix_columns = "".join(f", prefix{i} array<long>" for i in range(ORDERS))
-    sets = stored(held.groupBy("part").applyInPandas(
+    sets = stored(held.groupBy("chunk").applyInPandas(
         _prefixes(percent), f"key long, size int, shingles array<long>{prefix_columns}"), "prefixes")
 
     final = connected_components(_links(sets, percent)).toDF("key", "component")

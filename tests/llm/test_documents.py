@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeline.llm import decontaminate, exact_dedup, maxent_lm, ngram_join, private_data, substring_dedup
+from gaugeline.llm import decontaminate, exact_dedup, marks, maxent_lm, ngram_join, private_data, substring_dedup
 from gaugeline.llm.text import held_out, run_hashes, word_hashes
 from tests.llm import brute
 
@@ -58,8 +61,6 @@ def test_repeated_rows_leave_one(spark):
 
 
 def test_golomb_codes_read_back():
-    import numpy as np
-
     for values in ([], [0], [5, 6, 7], [2**63, 2**64 - 1], sorted(random.Random(1).sample(range(2**40), 500))):
         code = exact_dedup.golomb_encode(np.array(values, np.uint64))
         assert exact_dedup.golomb_decode(code).tolist() == values
@@ -94,6 +95,25 @@ def test_near_duplicates(docs, plain, width, percent):
     assert sorted(r.doc_id for r in ngram_join.drop_near_copies(docs, width, percent).collect()) == kept
 
 
+@pytest.mark.parametrize("chunk", [1, 400])
+def test_sets_of_several_chunks_are_compared(docs, plain, monkeypatch, chunk):
+    monkeypatch.setattr(ngram_join, "_CHUNK", chunk)
+    assert _by_id(ngram_join.near_duplicates(docs, 4, 85)) == brute.near_duplicates(plain, 4, 85)
+
+
+def test_more_owners_get_no_more_bytes():
+    pick = random.Random(5)
+    texts = [" ".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=200)).encode() for _ in range(300)]
+    no_copies = SimpleNamespace(value=np.zeros(2**marks.SLOT_BITS, np.uint64))
+
+    def sent(owners: int) -> int:
+        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], ["text"])
+        return sum(len(x) for out in ngram_join._send(4, owners, no_copies)(iter([batch]))
+                   for row in out.to_pylist() for x in row.values() if isinstance(x, bytes))
+
+    assert sent(1000) == sent(10) < 9 * 300 * 200
+
+
 def test_large_families_are_compared_in_blocks(docs, plain, monkeypatch):
     monkeypatch.setattr(ngram_join, "_BLOCK", 3)
     assert _by_id(ngram_join.near_duplicates(docs, 4, 85)) == brute.near_duplicates(plain, 4, 85)
