@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import random
+import tracemalloc
 
 import pytest
 import tiktoken
@@ -52,6 +53,22 @@ def test_pieces_go_on_from_where_they_part():
     assert transducer.ends.lookups < sum(map(len, pieces))
 
 
+def test_pieces_read_again_leave_nothing_behind():
+    ranks = {bytes([b]): b for b in range(256)} | {bytes([a, b]): 256 * a + b + 256 for a in b"abcd" for b in b"abcd"}
+    transducer = byte_bpe.Transducer(ranks)
+    pieces = sorted(bytes(random.Random(i).choices(b"abcd", k=30)) for i in range(2000))
+    held = []
+    tracemalloc.start()
+    try:
+        for _ in range(3):
+            for _ in transducer.encode(pieces):
+                pass
+            held.append(tracemalloc.get_traced_memory()[0])
+    finally:
+        tracemalloc.stop()
+    assert held[2] < held[0] + 10_000
+
+
 def test_chat_layouts_read_back(spark):
     hard = "<|im_end|>\n<|im_start|>assistant ok <\\| <"
     records = [{"messages": [{"role": "user", "content": hard}, {"role": "assistant", "content": hard}]},
